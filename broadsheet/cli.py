@@ -80,5 +80,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     try:
         _run(**vars(parser.parse_args(argv)))
-    except AnalysisException as error:
-        parser.exit(1, f"{parser.prog}: error: {error.getMessage()}\n")
+    except (AnalysisException, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

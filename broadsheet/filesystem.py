@@ -1,5 +1,9 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +46,18 @@ class Location:
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which is renamed to ``path`` if the block succeeds.
+
+    Readers thus see all of the output or none. Raises ``FileExistsError`` if ``path`` exists, before or after.
+    """
+    target = Location(spark, path)
+    if target.exists():
+        raise FileExistsError(f"{path} exists already")
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+    yield draft
+    Location(spark, draft).rename_to(target)

@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
+_TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\Z)
             | (/?[a-z][^\s/>]*+)(?:({_TAG_BODY})>|.*)

@@ -1,7 +1,6 @@
 """Jobs on JSON exports of the article corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadsheet.functions.text import tokens_word
 from broadsheet.operators import reports
@@ -39,7 +38,11 @@ def chart_corpus(spark: SparkSession, export: str) -> DataFrame:
 
 
 def report_collection(
-    spark: SparkSession, export: str, path_year: int = 2022, busy_threshold: int = BUSY_COMMENTS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    export: str,
+    path_year: int = 2022,
+    busy_threshold: int = BUSY_COMMENTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Report on the JSON Lines export of a document collection."""
     articles = read_collection(spark, export, TABLES["articles"]).drop("content", "original_created_date")

@@ -23,10 +23,11 @@ def build_corpus(spark: SparkSession, pages: str, output: str, records_per_file:
     version = corpus.next_version()
     runs = [corpus.path(number) for number in range(version + 1)]
     seen = PARQUET.read(spark, [f"{run}/seen" for run in runs[:-1]], "url string") if version else None
-    articles = crawl.listed_articles(read_table(spark, pages, "crawl_pages", spread=True), seen)
+    fetches = read_table(spark, pages, "crawl_pages", spread=True)
     with corpus.publish(version) as draft:
-        write_json_batches(articles.select("url", "fetch_id", *ARTICLE_FIELDS), f"{draft}/articles", records_per_file)
-        PARQUET.write(JSON_LINES.read(spark, f"{draft}/articles", "url string"), f"{draft}/seen")
+        chosen = materialize(crawl.listed_fetches(fetches, seen), f"{draft}/seen")
+        articles = crawl.extract_chosen(fetches, chosen).select("url", "fetch_id", *ARTICLE_FIELDS)
+        write_json_batches(articles, f"{draft}/articles", records_per_file)
     return JSON_LINES.read(spark, [f"{run}/articles" for run in runs], CRAWLED_ARTICLE)
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import requests
-from broadsheet.operators.graph_writes import assign_properties, graph_label_by_total
-from broadsheet.operators.keyed import lookup
+from broadsheet.operators.graph_writes import assign_properties, graph_label_by_total, highest_edge_id
 from broadsheet.operators.movies import ACTED_IN, VIEWED, movie, person
 from broadsheet.sources.graph_store import GraphVersion, load_graph
 from broadsheet.sources.tables import load_table
@@ -23,16 +22,21 @@ def _queued(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     return requests.of_kind(load_table(spark, tables, "graph_requests"), kind)
 
 
+def _attach(receipts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the row that each receipt points to. Null keys bypass the join, which would send them to one task."""
+    return receipts.join(table, key).unionByName(receipts.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def add_movies(spark: SparkSession, tables: str, store: str) -> DataFrame:
     """Add the requested movies, each with an acting edge, and report what was stored for each request."""
     stored = GraphVersion(load_graph(spark, tables), store)
     creates = requests.unapplied(_queued(spark, tables, requests.CREATE), stored.receipts)
-    added, receipts = requests.create_movies(stored.graph, creates)
+    added, receipts = requests.create_movies(requests.as_seen_by(creates, stored.graph), creates)
     stored = stored.update(whole=True, nodes=added.nodes, edges=added.edges, receipts=receipts)
     return (
         requests.of_kind(stored.receipts, requests.CREATE)
-        .transform(lookup, stored.graph.nodes.select("node_id", "title", "released", "tagline"), "node_id")
-        .transform(lookup, stored.graph.edges.select("edge_id", "src", "earnings", "role_names"), "edge_id")
+        .transform(_attach, stored.graph.nodes.select("node_id", "title", "released", "tagline"), "node_id")
+        .transform(_attach, stored.graph.edges.select("edge_id", "src", "earnings", "role_names"), "edge_id")
         .select("request_id", "status", "node_id", "title", "released", "tagline", "src", "earnings", "role_names")
     )
 
@@ -46,8 +50,8 @@ def merge_views(spark: SparkSession, tables: str, store: str) -> DataFrame:
     queued = _queued(spark, tables, requests.VIEW).select("request_id", "request_kind", "person_id", "movie_id")
     changed, receipts = requests.count_views(before.graph, requests.unapplied(queued, before.receipts))
     after = before.update(whole=True, edges=changed, receipts=receipts)
-    old_ids = before.graph.edges_of(VIEWED).select("edge_id", F.col("edge_id").alias("old_edge_id"))
-    return after.graph.edges_of(VIEWED).join(old_ids, "edge_id", "left").select("src", "dst", "old_edge_id", "view_count")
+    old_edge_id = F.when(F.col("edge_id") <= highest_edge_id(before.graph), F.col("edge_id"))
+    return after.graph.edges_of(VIEWED).select("src", "dst", old_edge_id.alias("old_edge_id"), "view_count")
 
 
 def set_properties(spark: SparkSession, tables: str, store: str) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.filesystem import drafted
 from broadsheet.functions.numbers import is_finite
 from broadsheet.ml.classification import MIN_ACCURACY, classify_with_fallback, fit_logistic
 from broadsheet.ml.features import Features
@@ -48,14 +49,16 @@ def predict_delays(
     multiline: bool = False,
 ) -> DataFrame:
     """Predict late arrivals by logistic regression, or by boosted trees if its held-out accuracy is too low."""
-    split = train_test_split(usable_flights(read_flights(spark, flights, multiline)), "flight_id", seed=seed)
+    usable = usable_flights(read_flights(spark, flights, multiline))
+    split = materialize(train_test_split(usable, "flight_id", seed=seed))
     predicted = classify_with_fallback(split, DELAY_FEATURES, "flight_id", min_accuracy)
     return predicted.select("flight_id", "label", "is_test", "prediction", "model", "accuracy")
 
 
 def save_delay_model(flights: DataFrame, model: str) -> None:
     """Fit the logistic delay model on all usable flights and save it, with its category codes, to a new folder."""
-    fit_logistic(usable_flights(flights), DELAY_FEATURES, "flight_id").save(model)
+    with drafted(flights.sparkSession, model) as draft:
+        fit_logistic(materialize(usable_flights(flights)), DELAY_FEATURES, "flight_id").save(draft)
 
 
 def train_delay_model(spark: SparkSession, model: str, flights: list[str]) -> None:

@@ -37,7 +37,9 @@ def split_folds(spark: SparkSession, ratings: str, output: str, folds: int = FOL
     write_folds(with_ids(read_ratings(spark, ratings), "line_no"), output, folds)
 
 
-def split_by_user(spark: SparkSession, ratings: str, output: str, start: int = 1, stop: int = 10, limit: int = 0) -> None:
+def split_by_user(
+    spark: SparkSession, ratings: str, output: str, start: int = 1, stop: int = 10, limit: int = 0
+) -> None:
     """Write each user's ratings number ``start`` to ``stop`` as a test set, and the rest as a training set.
 
     A positive ``limit`` ends the test set after that many lines of the input; 0 or less means no limit.

@@ -14,7 +14,9 @@ AVERAGE_FRIENDS = """
 """
 
 
-def station_temperatures(spark: SparkSession, readings: str, lowest: bool = False, multiline: bool = False) -> DataFrame:
+def station_temperatures(
+    spark: SparkSession, readings: str, lowest: bool = False, multiline: bool = False
+) -> DataFrame:
     """Find each station's highest, or lowest, temperature in headerless lines of station, day, kind and value."""
     table = read_delimited(spark, readings, TABLES["weather_readings"], multiline=multiline)
     return station_extreme(table, DAILY_LOW, "min") if lowest else station_extreme(table, DAILY_HIGH, "max")

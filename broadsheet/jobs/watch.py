@@ -22,6 +22,7 @@ POLL = "1 second"
 FEED_JOBS = {
     "monitor": ArticleMonitor,
     "decode": feed.DecodeFeed,
+    "titles": feed.ArticleTitles,
     "busy": feed.BusyArticles,
     "out-of-order": feed.OutOfOrderArticles,
     "late": feed.LateArticles,
@@ -58,7 +59,9 @@ def watch_word_windows(
     return _run(job(spark, output), stream_table(spark, tables, "text_lines"), poll, once)
 
 
-def watch_socket(spark: SparkSession, output: str, host: str = "localhost", port: int = 9999, poll: str = POLL) -> DataFrame:
+def watch_socket(
+    spark: SparkSession, output: str, host: str = "localhost", port: int = 9999, poll: str = POLL
+) -> DataFrame:
     """Count the words that a TCP peer sends in sliding windows of wall-clock time, and print the counts."""
     return words.SlidingWordCounts(spark, output).run(with_receipt_time(stream_socket(spark, host, port)), poll)
 
@@ -84,7 +87,9 @@ def watch_topic(
     return _run(FEED_JOBS[job](spark, output), kafka_messages(stream_kafka(spark, servers, topic, offsets)), poll, once)
 
 
-def watch_graph_requests(spark: SparkSession, tables: str, output: str, poll: str = POLL, once: bool = False) -> DataFrame:
+def watch_graph_requests(
+    spark: SparkSession, tables: str, output: str, poll: str = POLL, once: bool = False
+) -> DataFrame:
     """Apply the new movies and views of a growing ``graph_requests`` table to the graph beside it."""
     job = GraphUpdates(spark, output, load_graph(spark, tables))
     return _run(job, stream_table(spark, tables, "graph_requests"), poll, once)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.session import shuffle_partitions
+from broadsheet.workspace import checkpointed
 
 _MIN_ROWS_PER_TASK = 25_000
 
 
 def training_set(rows: DataFrame, encoder: PipelineModel, row_id: str, label: str) -> DataFrame:
-    """``features`` and ``label`` of the rows, laid out by their ids alone.
+    """A checkpoint of the rows' ``features`` and ``label``, laid out by their ids alone.
 
     Estimators sample within partitions, so this layout makes a model independent of how the input files were
     cut. Few rows get few partitions, because estimators start a job for every iteration.
     """
     tasks = max(1, min(ceil(rows.count() / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession)))
     laid_out = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
-    return encoder.transform(laid_out).select("features", F.col(label).alias("label"))
+    return checkpointed(encoder.transform(laid_out).select("features", F.col(label).alias("label")))

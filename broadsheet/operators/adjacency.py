@@ -46,8 +46,9 @@ def parse_names(lines: DataFrame) -> DataFrame:
 def most_connected(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """The hero with the most connections, under the first name given, if any; the smallest id wins a tie."""
     best = degrees.orderBy(F.desc("connections"), "hero_id").limit(1)
-    first_names = names.groupBy("hero_id").agg(F.min_by("hero_name", "name_line_id").alias("hero_name"))
-    return best.join(first_names, "hero_id", "left").select("hero_id", "hero_name", "connections")
+    own_names = names.join(F.broadcast(best), "hero_id", "left_semi")
+    first_name = own_names.groupBy("hero_id").agg(F.min_by("hero_name", "name_line_id").alias("hero_name"))
+    return best.join(first_name, "hero_id", "left").select("hero_id", "hero_name", "connections")
 
 
 def vertices_with_degree(degrees: DataFrame, names: DataFrame, degree: Column | int = 1) -> DataFrame:

@@ -19,6 +19,7 @@ from broadsheet.sources.tables import union_all
 from broadsheet.workspace import materialize
 
 PAGES_PER_CRAWL_ROUND = 10
+MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -107,21 +108,38 @@ def new_links(urls: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def first_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The earliest successful article fetch of each of ``urls``.
-
-    The choice is made on ids alone, so the pages of a much refetched url never meet in one task.
-    """
-    fetched = article_fetches(pages).where(_succeeded())
-    earliest = fetched.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
-    return fetched.join(earliest.join(urls, "url").select("fetch_id"), "fetch_id", "left_semi")
+    """The ``url`` and ``fetch_id`` of the earliest successful article fetch of each of ``urls``."""
+    earliest = article_fetches(pages).where(_succeeded()).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+    return earliest.join(urls, "url")
 
 
-def listed_articles(
+def listed_fetches(
     pages: DataFrame, seen: DataFrame | None = None, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:
-    """One article per link that an archive page lists and that was fetched, except the urls in ``seen``."""
+    """The :func:`first_fetches` of the links that archive pages list, except the urls in ``seen``."""
     urls = distinct_links(extract_links(pages, profile))
-    return extract_articles(first_fetches(pages, urls if seen is None else new_links(urls, seen)), profile)
+    return first_fetches(pages, urls if seen is None else new_links(urls, seen))
+
+
+def extract_chosen(
+    pages: DataFrame, chosen: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """The articles of the fetches in ``chosen``, a stored table of distinct ids. Their HTML is never shuffled.
+
+    Up to ``max_broadcast`` ids are sent to the pages, so that no other page is parsed. Beyond that, all pages
+    in the range of the ids are parsed where they lie, and the much smaller records are joined.
+    """
+    ids = chosen.select("fetch_id")
+    size, lowest, highest = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
+    candidates = pages.where(F.col("fetch_id").between(lowest, highest))
+    if size <= max_broadcast:
+        return extract_articles(candidates.join(F.broadcast(ids), "fetch_id", "left_semi"), profile)
+    return extract_articles(candidates, profile).join(ids.hint("shuffle_merge"), "fetch_id")
+
+
+def listed_articles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One article per link that an archive page lists and that was fetched successfully."""
+    return extract_chosen(pages, materialize(listed_fetches(pages, profile=profile).select("fetch_id")), profile)
 
 
 def frontier(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

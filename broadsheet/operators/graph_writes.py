@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.graph import Graph, outgoing_aggregates
-from broadsheet.operators.sequence import with_position
-from broadsheet.workspace import materialize
+from broadsheet.operators.sequence import with_serial_number
+from broadsheet.workspace import materialize, sized_for_join
+
+
+def highest_edge_id(graph: Graph) -> int:
+    """New edges get the ids above this one."""
+    return graph.edges.agg(F.max("edge_id")).first()[0] or 0
 
 
 def _with_unused_edge_ids(graph: Graph, links: DataFrame) -> DataFrame:
-    highest = F.coalesce(graph.edges.agg(F.max("edge_id")).scalar(), F.lit(0))
-    return with_position(links, links.columns, "edge_id").withColumn("edge_id", F.col("edge_id") + highest)
+    return with_serial_number(links, "edge_id").withColumn("edge_id", F.col("edge_id") + highest_edge_id(graph))
 
 
 def graph_create(graph: Graph, nodes: DataFrame, links: DataFrame, source: Column) -> Graph:
@@ -60,7 +64,8 @@ def graph_label_by_total(
     """The ``source`` nodes whose edges to ``target`` nodes sum to a ``total`` above ``threshold``, labelled."""
     totals = outgoing_aggregates(graph, graph.edges_of(edge_type), target, [F.sum(value).alias("total")])
     chosen = graph.nodes.where(source).join(totals.where(F.col("total") > threshold), "node_id")
-    return graph_set_property(chosen, ~F.exists("labels", lambda old: old.eqNullSafe(label)), "labels", F.array_append("labels", label))
+    lacks_label = F.array_position("labels", label) == 0
+    return graph_set_property(chosen, lacks_label, "labels", F.array_append("labels", label))
 
 
 def graph_merge_counter(graph: Graph, hits: DataFrame, edge_type: str, counter: str) -> DataFrame:
@@ -69,7 +74,7 @@ def graph_merge_counter(graph: Graph, hits: DataFrame, edge_type: str, counter:
     Every existing edge of the pair grows, and a null count stays null. A pair without an edge gets one.
     Use ``graph.between`` first to leave out hits whose ends do not exist.
     """
-    totals = materialize(hits.groupBy("src", "dst").agg(F.count("*").alias("_hits")))
+    totals = sized_for_join(hits.groupBy("src", "dst").agg(F.count("*").alias("_hits")), graph.edges)
     grown = materialize(
         graph.edges_of(edge_type)
         .join(totals, ["src", "dst"])

@@ -33,9 +33,3 @@ def upsert(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the rows of ``table`` that share a key with ``changes``, and add the other changes."""
     unchanged = table.join(changes.select(*keys), keys, "left_anti").select(*table.columns)
     return unchanged.unionByName(changes, allowMissingColumns=True)
-
-
-def lookup(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left join for a key that is often null. Those rows bypass the shuffle, which would send them to one task."""
-    keyed = df.where(F.col(key).isNotNull()).join(table, key, "left")
-    return keyed.unionByName(df.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -36,8 +36,8 @@ def graph_contact_max(graph: Graph, anchor: Column, contact: Column, fee: Column
     ``contact`` is a node pattern and ``fee`` a condition on acting edges. Namesakes born in the same year
     share a row, which holds their largest such fee as ``max_earnings``.
     """
-    matches = graph_neighbors(graph, anchor, HAS_CONTACT, contact, "in")
-    contacts = sized_for_join(matches.select("neighbor.*").select("node_id", "full_name", "born").distinct(), graph.edges)
+    matches = graph_neighbors(graph, anchor, HAS_CONTACT, contact, "in").select("neighbor.*")
+    contacts = sized_for_join(matches.select("node_id", "full_name", "born").distinct(), graph.edges)
     fees = graph.edges_of(ACTED_IN).where(fee).join(contacts, F.col("src") == F.col("node_id"))
     paid = fees.join(graph.node_ids(movie(), "dst"), "dst", "left_semi")
     best = paid.groupBy("full_name", "born").agg(F.max("earnings").alias("max_earnings"))

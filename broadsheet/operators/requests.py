@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.operators.graph import Graph
 from broadsheet.operators.graph_writes import graph_create, graph_merge_counter
 from broadsheet.operators.movies import ACTED_IN, MOVIE, VIEWED, movie, person
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, narrowed, sized_for_join
 
 CREATE, SET, VIEW = "create", "set", "view"
 COUNTED = "counted"
@@ -22,7 +22,14 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 
 def unapplied(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """One copy of each request that has no receipt yet. Deliveries of one request are equal in all columns."""
-    return requests.distinct().join(receipts.select("request_id"), "request_id", "left_anti")
+    applied = narrowed(receipts.select("request_id"), requests.select("request_id"))
+    return requests.distinct().join(applied, "request_id", "left_anti")
+
+
+def as_seen_by(requests: DataFrame, graph: Graph) -> Graph:
+    """The graph, with a large node table cut down to the nodes that the requests name."""
+    named = requests.select(F.explode(F.array("person_id", "movie_id")).alias("node_id"))
+    return Graph(narrowed(graph.nodes, named), graph.edges)
 
 
 def create_movies(graph: Graph, creates: DataFrame) -> tuple[Graph, DataFrame]:
@@ -46,8 +53,10 @@ def create_movies(graph: Graph, creates: DataFrame) -> tuple[Graph, DataFrame]:
     )
     added = graph_create(graph, nodes, links, person())
     status = F.when(F.col("node_id").isNull(), "rejected").when(F.col("edge_id").isNull(), "node_only")
-    receipts = decided.join(added.edges.select("request_id", "edge_id"), "request_id", "left").select(
-        "request_id", "request_kind", status.otherwise("node_and_edge").alias("status"), "person_id", "movie_id", "node_id", "edge_id"
+    receipts = (
+        decided.join(added.edges.select("request_id", "edge_id"), "request_id", "left")
+        .withColumn("status", status.otherwise("node_and_edge"))
+        .select("request_id", "request_kind", "status", "person_id", "movie_id", "node_id", "edge_id")
     )
     return Graph(added.nodes, added.edges.drop("request_id")), receipts
 
@@ -58,13 +67,15 @@ def count_views(graph: Graph, views: DataFrame, created: DataFrame | None = None
     A view is ``counted`` if its person and its movie exist, else ``skipped``. ``created`` holds the receipts of
     movies added from the same queue; a view that was queued before its movie is skipped too.
     """
-    hits = views.select("request_id", F.col("person_id").alias("src"), F.col("movie_id").alias("dst"))
-    hits = graph.between(hits, person(), movie())
+    people = graph.node_ids(person(), "person_id").withColumn("is_person", F.lit(True))
+    movies = graph.node_ids(movie(), "movie_id").withColumn("is_movie", F.lit(True))
+    counts = F.col("is_person") & F.col("is_movie")
     if created is not None:
-        births = created.select("node_id", F.col("request_id").alias("created_by"))
-        too_early = (F.col("dst") == F.col("node_id")) & (F.col("request_id") < F.col("created_by"))
-        hits = hits.join(births, too_early, "left_anti")
-    hits = materialize(hits)
-    outcomes = views.join(hits.select("request_id", F.lit(COUNTED).alias("status")), "request_id", "left")
-    receipts = outcomes.select("request_id", "request_kind", "status", "person_id", "movie_id")
-    return graph_merge_counter(graph, hits, VIEWED, "view_count"), receipts.fillna("skipped", "status")
+        births = created.selectExpr("node_id AS movie_id", "request_id AS created_by")
+        movies = sized_for_join(movies.join(births, "movie_id", "left"), views)
+        counts &= F.col("created_by").isNull() | (F.col("created_by") < F.col("request_id"))
+    status = F.when(counts, COUNTED).otherwise("skipped").alias("status")
+    checked = views.join(people, "person_id", "left").join(movies, "movie_id", "left")
+    receipts = materialize(checked.select("request_id", "request_kind", status, "person_id", "movie_id"))
+    hits = receipts.where(F.col("status") == COUNTED).selectExpr("person_id AS src", "movie_id AS dst")
+    return graph_merge_counter(graph, hits, VIEWED, "view_count"), receipts

@@ -25,8 +25,12 @@ def _rows_before(keys: Sequence[str], order: str):
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 by ``order``, which must tell any two rows apart."""
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_marked_rows(materialize(mark_rows(ranges, F.spark_partition_id())), name)
+    return with_serial_number(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def with_serial_number(df: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 as they lie, without a shuffle. They are stored first, which pins the numbers."""
+    return number_marked_rows(materialize(mark_rows(df, F.spark_partition_id())), name)
 
 
 def mark_rows(df: DataFrame, block: Column) -> DataFrame:

@@ -47,7 +47,8 @@ def approx_frequent_values(df: DataFrame, value: str, one_in: int = 1000) -> Dat
     partial = values.groupBy("merge_task").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, where merging no sketches would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     leaders = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_rows")

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import sum_or_zero
 from broadsheet.operators.sequence import with_sequence_number
-from broadsheet.workspace import cached, materialize, scratch_path, scratch_scope, sized_for_join
+from broadsheet.workspace import cached, is_large, materialize, scratch_path, scratch_scope, sized_for_join
 
 PAGE_RANK_ITERATIONS = 20
 PAGE_RANK_DAMPING = 0.85
 LINK_BLOCK_SIZE = 1024
 
+_FIRST_PRUNING = 8
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -28,7 +30,8 @@ def link_blocks(links: DataFrame, size: int) -> DataFrame:
     """Distinct links as ``src, block, targets``: at most ``size`` targets per row, lower ids in lower blocks."""
     numbered = with_sequence_number(links, "number", "dst", ["src"])
     block = F.expr(f"(number - 1) div {size}").alias("block")
-    return numbered.groupBy("src", block).agg(F.collect_list("dst").alias("targets"))
+    blocks = numbered.select("src", block, "dst").repartition("src", "block")
+    return blocks.groupBy("src", "block").agg(F.collect_list("dst").alias("targets"))
 
 
 def hop_distances(sources: DataFrame, legs: Sequence[DataFrame]) -> DataFrame:
@@ -36,21 +39,33 @@ def hop_distances(sources: DataFrame, legs: Sequence[DataFrame]) -> DataFrame:
 
     One hop follows a link from each table of ``legs`` in turn, and must be possible in both directions.
     A hop then ends in the level before, the same level or the next, so older levels are never read again.
-    While a level is small it is broadcast, and the links are scanned but not shuffled.
+    While a level is small it is broadcast, and the links are scanned but not shuffled. After 8, 16, 32, ...
+    hops the explored links are dropped, so that a long tail does not rescan the whole network.
     """
     spark = sources.sparkSession
     folder = scratch_path(spark, "levels")
+    levels = spark.read.schema("vertex bigint, hops int")
     reached, previous = sources, sources.limit(0)
     with scratch_scope(spark):
         for hops in count():
             level = materialize(reached, f"{folder}/hops={hops}")
             if level.isEmpty():
                 break
+            if hops >= _FIRST_PRUNING and hops.bit_count() == 1 and is_large(legs[0]):
+                legs = _unexplored(legs, levels.parquet(folder), hops)
             reached = _follow(level, legs[0])
             for leg in legs[1:]:
                 reached = _follow(sized_for_join(reached, leg), leg)
             reached, previous = reached.join(level.union(previous), "vertex", "left_anti"), level
-    return spark.read.schema("vertex bigint, hops int").parquet(folder)
+    return levels.parquet(folder)
+
+
+def _unexplored(legs: Sequence[DataFrame], visited: DataFrame, hops: int) -> list[DataFrame]:
+    """The legs without the links that start behind the current level or end at a visited vertex."""
+    legs = list(legs)
+    legs[0] = legs[0].join(visited.where(F.col("hops") < hops).selectExpr("vertex AS src"), "src", "left_anti")
+    legs[-1] = legs[-1].join(visited.selectExpr("vertex AS dst"), "dst", "left_anti")
+    return [materialize(leg) for leg in legs]
 
 
 def _follow(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,39 +82,41 @@ def degrees_of_separation(links: DataFrame, origin: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``vertex`` of an undirected network with the smallest id and the size of its component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex joins whichever of itself and its
-    neighbours has the lowest hash, and the links between these groups form the next, smaller network.
-    That takes a logarithmic number of iterations, however long the network's paths are.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex joins a nearby leader, and the
+    links between leaders form the next, smaller network. The number of iterations is logarithmic, however long
+    the network's paths are.
     """
     spark = links.sparkSession
     result_path = scratch_path(spark, "components")
     with scratch_scope(spark):
-        contractions = []
-        links = materialize(_undirected(links))
+        links, contractions = materialize(_undirected(links)), []
         while not (contractions and links.isEmpty()):
-            leaders = materialize(_choose_leaders(links, seed=len(contractions)))
-            contractions.append(leaders)
-            links = materialize(_contract(links, leaders))
+            contractions.append(materialize(_choose_leaders(links, seed=len(contractions))))
+            links = materialize(_contract(links, contractions[-1]))
         groups = contractions.pop()
         for leaders in reversed(contractions):
             merged = leaders.join(groups.toDF("leader", "final"), "leader", "left")
             groups = merged.select("vertex", F.coalesce("final", "leader").alias("leader"))
         groups = materialize(groups, result_path)
-    components = groups.groupBy("leader").agg(F.min("vertex").alias("component_id"), F.count("*").alias("component_size"))
+    components = groups.groupBy("leader").agg(
+        F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
+    )
     return groups.join(sized_for_join(components, groups), "leader").drop("leader")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    return links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    return links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def rank(column: str):
-        return F.xxhash64(F.lit(seed), column)
-
-    candidate = F.when(rank("src") < rank("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = links.select(candidate.alias("candidate"), F.explode(F.array("src", "dst")).alias("vertex"))
-    return offers.groupBy("vertex").agg(F.min_by("candidate", rank("candidate")).alias("leader"))
+    """Each vertex chooses its neighbour of lowest hash; the lower of that one and that one's choice leads it."""
+    choice = F.expr(f"coalesce(min_by(dst, xxhash64({seed}, dst)) FILTER (WHERE dst <> src), src)")
+    choices = sized_for_join(both_ways(links).groupBy("src").agg(choice.alias("choice")), links)
+    return (
+        choices.toDF("vertex", "near")
+        .join(choices.toDF("near", "far"), "near")
+        .selectExpr("vertex", f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far) AS leader")
+    )
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -122,7 +139,10 @@ def page_rank(
     """
     spark = vertices.sparkSession
     result_path = scratch_path(spark, "ranks")
-    with scratch_scope(spark), cached(link_blocks(materialize(links), block_size)) as blocks:
+    with (
+        scratch_scope(spark),
+        cached(link_blocks(materialize(links), block_size).sortWithinPartitions("src", "block")) as blocks,
+    ):
         degrees = blocks.groupBy(F.col("src").alias("vertex")).agg(F.sum(F.array_size("targets")).alias("degree"))
         degrees = materialize(vertices.join(degrees, "vertex", "left"))
         total = max(degrees.count(), 1)

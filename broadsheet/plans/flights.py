@@ -12,7 +12,7 @@ from broadsheet.operators.ranking import train_test_split
 from broadsheet.operators.sketches import approx_quantiles_by_key
 from broadsheet.sources.tables import load_table, stream_table
 from broadsheet.streaming.scoring import FlightScoring
-from broadsheet.workspace import scratch_path
+from broadsheet.workspace import materialize, scratch_path
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 FIRST_SCORED_YEAR = 2008
@@ -93,9 +93,11 @@ def flight_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_delay_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict late arrivals with 50 boosted trees, and give their accuracy on held-out flights."""
-    split = train_test_split(usable_flights(_flights(spark, tables_dir)), "flight_id")
+    split = materialize(train_test_split(usable_flights(_flights(spark, tables_dir)), "flight_id"))
     predicted, accuracy = classify(split, DELAY_FEATURES, "flight_id", fit_boosted_trees)
-    return predicted.select("flight_id", "label", "is_test", "prediction", F.lit(accuracy).cast("double").alias("accuracy"))
+    return predicted.select(
+        "flight_id", "label", "is_test", "prediction", F.lit(accuracy).cast("double").alias("accuracy")
+    )
 
 
 def stream_flight_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,8 +80,8 @@ FROM people
 
 def shared_movies(spark: SparkSession, tables_dir: str, first: str = ACTOR, second: str = COSTAR) -> DataFrame:
     """The movies in which two named actors both played, once per pair of acting edges."""
-    graph = load_graph(spark, tables_dir)
-    shared = patterns.graph_common_neighbors(graph, person(full_name=first), person(full_name=second), ACTED_IN, movie())
+    actors = person(full_name=first), person(full_name=second)
+    shared = patterns.graph_common_neighbors(load_graph(spark, tables_dir), *actors, ACTED_IN, movie())
     return shared.selectExpr("dst AS movie_id", "first_edge_id", "second_edge_id", "neighbor.title")
 
 

@@ -71,6 +71,14 @@ FROM article_feed LEFT JOIN valid USING (partition_id, msg_offset)
 VALID_ARTICLES_SQL = f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE is_valid"
 
 
+def stream_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the title of each arriving article, and return the log of what was printed."""
+    return _catch_up(feed.ArticleTitles, spark, tables_dir, "article_feed")
+
+
+ARTICLE_TITLES_SQL = f"SELECT partition_id, msg_offset, title FROM ({VALID_ARTICLES_SQL})"
+
+
 def stream_busy_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The arriving articles with more than 100 comments, as read back from their CSV folder."""
     return _catch_up(feed.BusyArticles, spark, tables_dir, "article_feed")
@@ -116,8 +124,8 @@ def stream_keyword_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 KEYWORD_WINDOWS_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, count(title) AS article_count,
        count(*) FILTER (contains(content, 'válka')) AS war_mentions
-FROM (SELECT title, content,
-             time_bucket(INTERVAL 10 SECOND, formatted_created_date) - to_seconds(unnest(range(0, 60, 10))) AS window_start
+FROM (SELECT title, content, time_bucket(INTERVAL 10 SECOND, formatted_created_date)
+                             - to_seconds(unnest(range(0, 60, 10))) AS window_start
       FROM ({VALID_ARTICLES_SQL}) WHERE formatted_created_date IS NOT NULL)
 GROUP BY ALL
 """

@@ -6,6 +6,17 @@ from broadsheet.operators import weather
 from broadsheet.sources.tables import load_table
 
 
+def station_min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest temperature measured at each station."""
+    return weather.station_extreme(load_table(spark, tables_dir, "weather_readings"), weather.DAILY_LOW, "min")
+
+
+STATION_MINIMA_SQL = """
+SELECT station_id, min(tenths) * 0.1::DOUBLE AS min_celsius FROM weather_readings
+WHERE station_id IS NOT NULL AND tenths IS NOT NULL AND contains(kind, 'TMIN') GROUP BY station_id
+"""
+
+
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lowest and highest temperature of each station in each year."""
     return weather.station_yearly_extremes(load_table(spark, tables_dir, "weather_readings"))

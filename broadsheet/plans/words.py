@@ -68,7 +68,8 @@ WHERE pub_year IS NOT NULL AND length(word) >= 6 GROUP BY pub_year, word QUALIFY
 def approx_vocabulary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's words, and estimates of its vocabulary and of the vocabulary up to that year."""
     words = words_of(_yearly_texts(spark, tables_dir), "content", text.tokens_word, keep=["pub_year"])
-    return approx_distinct_growth(words, "pub_year", "word").toDF("pub_year", "words", "vocabulary", "vocabulary_so_far")
+    growth = approx_distinct_growth(words, "pub_year", "word")
+    return growth.toDF("pub_year", "words", "vocabulary", "vocabulary_so_far")
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:

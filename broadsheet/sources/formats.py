@@ -36,7 +36,7 @@ def delimited(sep: str = ",", multiline: bool = False) -> FileFormat:
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
     # Spark also reads "" as null unless null has another name; U+FFFF never stands for a character.
-    reading = {"nullValue": "￿"} | ({"multiLine": True, "lineSep": "\n"} if multiline else {})
+    reading = {"nullValue": "\uffff"} | ({"multiLine": True, "lineSep": "\n"} if multiline else {})
     return FileFormat("csv", dialect | writing, dialect | reading)
 
 

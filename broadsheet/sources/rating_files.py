@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.filesystem import drafted
 from broadsheet.sources.formats import TSV
 from broadsheet.sources.schemas import RATING_RECORD
+from broadsheet.sources.text_files import write_text_parts
+from broadsheet.workspace import cached
 
 _SET_ORDER = ["user_id", "movie_id", "line_no"]
 _SET_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "line_no"]
@@ -20,14 +23,17 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output: str) -
     """Write ``split=<name>/role=test`` and ``role=train`` for each named test condition, to a new folder.
 
     Lines keep the input's layout, followed by ``line_no``. A set's part files, taken in name order, are sorted
-    by user and movie. One range shuffle serves all sets.
+    by user and movie. The ratings are sorted and formatted once for all sets.
     """
-    memberships = [
-        F.struct(F.lit(name).alias("split"), F.when(is_test, "test").otherwise("train").alias("role"))
-        for name, is_test in tests.items()
-    ]
-    sets = ratings.repartitionByRange(*_SET_ORDER).select(*_SET_COLUMNS, F.inline(F.array(*memberships)))
-    TSV.write(sets.sortWithinPartitions("split", "role", *_SET_ORDER), output, ["split", "role"])
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _SET_COLUMNS)
+    ordered = ratings.orderBy(*_SET_ORDER).select(
+        F.concat_ws("\t", *fields).alias("line"), *(test.alias(f"test_{i}") for i, test in enumerate(tests.values()))
+    )
+    with drafted(ratings.sparkSession, output) as draft, cached(ordered):
+        for i, name in enumerate(tests):
+            for role, is_test in (("test", True), ("train", False)):
+                chosen = ordered.where(F.col(f"test_{i}") == is_test)
+                write_text_parts(chosen, f"{draft}/split={name}/role={role}", "line")
 
 
 def read_splits(spark: SparkSession, path: str, role: str) -> DataFrame:

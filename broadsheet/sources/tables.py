@@ -11,6 +11,7 @@ from broadsheet.sources.schemas import TABLES
 
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES = 128 * 1024
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,9 +43,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, spread: bool =
 
 def _spread(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     files, size = Location(spark, path).usage()
-    return table.repartition(cores) if files < cores and size < cores * _ROW_GROUP_BYTES else table
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return table.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else table
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -4,15 +4,14 @@ A version is written under a hidden name and then renamed to ``version=N``. Like
 checkpoints, this needs a file system whose renames are atomic. Nothing is ever overwritten or deleted.
 """
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.filesystem import Location
+from broadsheet.filesystem import Location, drafted
 from broadsheet.operators.keyed import latest_per_key, upsert
 from broadsheet.sources.formats import PARQUET, FileFormat
 from broadsheet.sources.tables import empty_table
@@ -41,15 +40,9 @@ class VersionedFolder:
     def has(self, version: int) -> bool:
         return Location(self.spark, self.path(version)).exists()
 
-    @contextmanager
-    def publish(self, version: int) -> Iterator[str]:
-        """Yield a path to write to; it becomes ``version`` if the block succeeds.
-
-        Raises ``FileExistsError`` if another writer has published that version in the meantime.
-        """
-        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-        yield draft
-        Location(self.spark, draft).rename_to(Location(self.spark, self.path(version)))
+    def publish(self, version: int) -> AbstractContextManager[str]:
+        """Yield a path to write to; it becomes ``version`` unless the block fails or another writer is first."""
+        return drafted(self.spark, self.path(version))
 
 
 class AppendTable(VersionedFolder):

@@ -20,7 +20,7 @@ from broadsheet.operators.sequence import behind_watermark, out_of_order
 from broadsheet.sources.formats import CSV, PARQUET, FileFormat
 from broadsheet.sources.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
 from broadsheet.sources.versions import AppendTable, KeyedTable
-from broadsheet.streaming.job import FileSinkJob, PerBatchJob
+from broadsheet.streaming.job import FileSinkJob, PerBatchJob, print_on_executors
 from broadsheet.streaming.watermarks import with_lateness, with_zoneless_windows
 from broadsheet.workspace import cached
 
@@ -58,6 +58,25 @@ class DecodeFeed(FileSinkJob):
         return super().result().where("status = 'quarantined'").select(*MESSAGE_KEY, "payload")
 
 
+class ArticleTitles(PerBatchJob):
+    """Print the title of every arriving article where it is decoded, and keep a log of the titles."""
+
+    @property
+    def _log(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/titles", f"{POSITION_SCHEMA}, title string")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return messages.valid_articles(stream).select(*MESSAGE_KEY, "title")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._log.has(batch_id):
+            print_on_executors(batch, "title")
+            self._log.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._log.read()
+
+
 @dataclass
 class BusyArticles(FileSinkJob):
     """The articles with more than ``threshold`` comments, as CSV."""

@@ -37,8 +37,9 @@ class GraphUpdates(PerBatchJob):
         fresh = materialize(requests.unapplied(batch, stored.receipts))
         if fresh.isEmpty():
             return
-        added, created = requests.create_movies(stored.graph, requests.of_kind(fresh, requests.CREATE))
-        grown = with_additions(stored.graph, added)
+        graph = requests.as_seen_by(fresh, stored.graph)
+        added, created = requests.create_movies(graph, requests.of_kind(fresh, requests.CREATE))
+        grown = with_additions(graph, added)
         viewing_edges, viewed = requests.count_views(grown, requests.of_kind(fresh, requests.VIEW), created)
         stored.update(
             nodes=added.nodes,

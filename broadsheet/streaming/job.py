@@ -91,9 +91,12 @@ class PerBatchJob(StreamJob):
                 self.write_batch(batch, batch_id)
 
 
-def stream_to_console(stream: DataFrame, mode: str = "append", rows: int = 20, poll: str | None = None) -> StreamingQuery:
+def stream_to_console(
+    stream: DataFrame, mode: str = "append", rows: int = 20, poll: str | None = None
+) -> StreamingQuery:
     """Print the first ``rows`` of each batch untruncated. The console sink gathers whole batches: keep them small."""
-    return start_query(stream.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=rows), poll)
+    writer = stream.writeStream.outputMode(mode).format("console")
+    return start_query(writer.options(truncate=False, numRows=rows), poll)
 
 
 def print_on_executors(df: DataFrame, column: str) -> None:

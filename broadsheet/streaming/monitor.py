@@ -12,8 +12,8 @@ from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED
 from broadsheet.sources.formats import CSV
 from broadsheet.sources.tables import union_all
 from broadsheet.sources.versions import AppendTable
-from broadsheet.streaming.feed import BUSY_SCHEMA, POSITION_SCHEMA, OutOfOrderArticles, window_table
-from broadsheet.streaming.job import PerBatchJob, print_on_executors
+from broadsheet.streaming.feed import BUSY_SCHEMA, ArticleTitles, OutOfOrderArticles, window_table
+from broadsheet.streaming.job import PerBatchJob
 
 
 @dataclass
@@ -25,10 +25,9 @@ class ArticleMonitor(PerBatchJob):
 
     keyword: str = messages.KEYWORD
     busy_threshold: int = BUSY_COMMENTS
-    print_titles: bool = True
 
     def __post_init__(self) -> None:
-        self.titles = AppendTable(self.spark, f"{self.folder}/titles", f"{POSITION_SCHEMA}, title string")
+        self.titles = ArticleTitles(self.spark, self.folder)
         self.busy = AppendTable(self.spark, f"{self.folder}/busy", BUSY_SCHEMA, CSV)
         self.out_of_order = OutOfOrderArticles(self.spark, self.folder)
         self.windows = window_table(self)
@@ -38,9 +37,7 @@ class ArticleMonitor(PerBatchJob):
         return articles.select(*messages.MESSAGE_KEY, "title", PUBLISHED, "discussion_count", "mentioned")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.print_titles and not self.titles.has(batch_id):
-            print_on_executors(batch, "title")
-        self.titles.append(batch, batch_id)
+        self.titles.write_batch(batch, batch_id)
         self.busy.append(messages.busy_articles(batch, self.busy_threshold), batch_id)
         self.out_of_order.write_batch(batch, batch_id)
         self.windows.merge(messages.keyword_windows(batch), batch_id, _add_up_windows)
@@ -51,7 +48,7 @@ class ArticleMonitor(PerBatchJob):
         The figures are non-null titles, comments, seconds out of order, and keyword mentions.
         """
         outputs = {
-            "titles": (self.titles.read(), F.col("title").isNotNull().cast("int")),
+            "titles": (self.titles.result(), F.col("title").isNotNull().cast("int")),
             "busy": (self.busy.read(), F.col("discussion_count")),
             "out_of_order": (self.out_of_order.result(), seconds_between(F.col(PUBLISHED), F.col("prev_date"))),
             "windows": (self.windows.read(), F.col("mentions")),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CHEAP_SHUFFLE_BYTES = 64 * 1024 * 1024
+LARGE_TABLE_SETTING = "spark.broadsheet.largeTableBytes"
+DEFAULT_LARGE_TABLE_BYTES = 64 * 1024 * 1024
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -54,14 +55,34 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for when the partitions and the order of their rows must stay as they are."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether, by the planner's estimate, sparing ``table`` a shuffle is worth an extra job."""
+    limit = int(table.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES)))
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit
+
+
 def sized_for_join(selection: DataFrame, table: DataFrame) -> DataFrame:
     """Prepare a ``selection`` that may turn out small for a join with a large ``table``.
 
     The planner cannot tell how much a filter removes, so it would shuffle the table. Storing the
     selection reveals its real size, and the planner then broadcasts it only if that is small enough.
     """
-    table_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return materialize(selection) if table_bytes > CHEAP_SHUFFLE_BYTES else selection
+    return materialize(selection) if is_large(table) else selection
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A stand-in for ``table`` that has at least the rows matching ``keys``, so that later joins move little."""
+    if not is_large(table):
+        return table
+    return materialize(table.join(materialize(keys.distinct()), keys.columns, "left_semi"))
 
 
 @contextmanager
