@@ -38,6 +38,13 @@ def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def read_records(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
