@@ -7,10 +7,10 @@ from broadsheet.operators import reports
 from broadsheet.operators.corpus import BUSY_COMMENTS, LONG_WORD_LENGTH
 from broadsheet.operators.ranking import DEFAULT_SEED
 from broadsheet.operators.words import top_words
+from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
 from broadsheet.sources.article_store import ArticleStore
 from broadsheet.sources.json_audit import audit_json_files
 from broadsheet.sources.json_files import read_collection, read_concatenated_json, read_json_array, to_json_messages
-from broadsheet.sources.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
 from broadsheet.sources.tables import read_table
 from broadsheet.sources.text_files import with_ids, write_text_parts
 from broadsheet.workspace import materialize

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import crawl
+from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
 from broadsheet.sources.formats import JSON_LINES, PARQUET
 from broadsheet.sources.json_files import RECORDS_PER_FILE, write_json_batches
-from broadsheet.sources.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
 from broadsheet.sources.tables import read_table
 from broadsheet.sources.versions import VersionedFolder
 from broadsheet.workspace import materialize

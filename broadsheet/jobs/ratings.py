@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from broadsheet.operators.keyed import value_histogram
 from broadsheet.operators.ratings import TOP_SCORE, top_rated_items
 from broadsheet.operators.splits import kfold_split, per_key_holdout
+from broadsheet.schemas import MOVIE_RECORD
 from broadsheet.sources.rating_files import read_ratings, write_splits
-from broadsheet.sources.schemas import MOVIE_RECORD
 from broadsheet.sources.text_files import read_delimited, with_ids
 
 FOLDS = 5

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators.keyed import total_by_key
 from broadsheet.operators.weather import DAILY_HIGH, DAILY_LOW, station_extreme
-from broadsheet.sources.schemas import PURCHASE_RECORD, TABLES
+from broadsheet.schemas import PURCHASE_RECORD, TABLES
 from broadsheet.sources.tables import sql_over
 from broadsheet.sources.text_files import read_csv_inferred, read_delimited
 

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import is_finite
+from broadsheet.operators.sequence import with_position
 from broadsheet.sources.tables import from_values
 
 # A model carries its category codes to every task, so their number is checked before they are fetched.
@@ -30,26 +31,29 @@ class Features:
         return complete
 
 
+def _category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = df.unpivot([], list(columns), "feature", "category_value").dropna()
+    return values.groupBy("feature", "category_value").agg(F.count("*").alias("rows"))
+
+
 def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature`` column and non-null ``category_value``, its ``rows`` and its ``category_index``.
 
     Indexes run from 0, most frequent first and ties in code point order. One pass counts all columns.
     """
-    values = df.unpivot([], list(columns), "feature", "category_value").dropna()
-    counts = values.groupBy("feature", "category_value").agg(F.count("*").alias("rows"))
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("rows"), "category_value")
-    return counts.withColumn("category_index", F.row_number().over(by_frequency) - 1)
+    ranked = with_position(_category_counts(df, columns), ["feature", F.desc("rows"), "category_value"])
+    starts = ranked.groupBy("feature").agg(F.min("position").alias("start"))
+    index = (F.col("position") - F.col("start")).cast("int").alias("category_index")
+    return ranked.join(F.broadcast(starts), "feature").select("feature", "category_value", "rows", index)
 
 
 def learn_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values in the order of :func:`index_categories`."""
-    categories = {name: [] for name in columns}
-    codes = index_categories(df, columns).limit(MAX_CATEGORY_CODES + 1).collect() if columns else []
-    if len(codes) > MAX_CATEGORY_CODES:
+    """Each column's values in the order of :func:`index_categories`, for a model to carry."""
+    counts = _category_counts(df, columns).take(MAX_CATEGORY_CODES + 1) if columns else []
+    if len(counts) > MAX_CATEGORY_CODES:
         raise ValueError(f"{', '.join(columns)} have more than {MAX_CATEGORY_CODES} values to encode")
-    for code in sorted(codes, key=lambda code: code.category_index):
-        categories[code.feature].append(code.category_value)
-    return categories
+    counts.sort(key=lambda row: (-row.rows, row.category_value))
+    return {name: [row.category_value for row in counts if row.feature == name] for name in columns}
 
 
 def fit_encoder(df: DataFrame, features: Features, one_hot: bool = True) -> PipelineModel:

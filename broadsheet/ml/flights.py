@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from broadsheet.ml.features import Features
 from broadsheet.operators.flights import label_delays
 
+# What is known of a flight before it leaves, in the order of the feature vector.
 DELAY_FEATURES = Features(
     columns=(
         "flight_year",

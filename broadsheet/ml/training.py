@@ -18,6 +18,9 @@ def training_set(rows: DataFrame, encoder: PipelineModel, row_id: str, label: st
     Estimators sample within partitions, so this layout makes a model independent of how the input files were
     cut. Few rows get few partitions, because estimators start a job for every iteration.
     """
-    tasks = max(1, min(ceil(rows.count() / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession)))
+    size = rows.count()
+    if not size:
+        raise ValueError("there are no usable rows to train on")
+    tasks = min(ceil(size / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
     laid_out = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
     return checkpointed(encoder.transform(laid_out).select("features", F.col(label).alias("label")))

@@ -15,7 +15,7 @@ from broadsheet.functions.markup import Pick, Selector, pick_from_html
 from broadsheet.functions.numbers import first_number
 from broadsheet.functions.text import collapse_white_space
 from broadsheet.operators.sequence import with_running
-from broadsheet.sources.tables import union_all
+from broadsheet.operators.stacking import union_all
 from broadsheet.workspace import materialize
 
 PAGES_PER_CRAWL_ROUND = 10

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import parse_iso_time
 from broadsheet.functions.json_text import parse_json_object
 from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED, is_busy
-from broadsheet.sources.schemas import ARTICLE_FIELDS
+from broadsheet.schemas import ARTICLE_FIELDS
 
+# The monitored keyword, Czech for "war", and the windows in which it is counted.
 KEYWORD = "válka"
 WINDOW_LENGTH = "60 seconds"
 WINDOW_SLIDE = "10 seconds"

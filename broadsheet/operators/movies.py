@@ -7,8 +7,10 @@ from broadsheet.functions.numbers import sum_or_zero
 from broadsheet.operators.graph import Graph, graph_neighbors, has_label
 from broadsheet.operators.ratings import rating_totals
 from broadsheet.operators.traversal import hop_distances, link_blocks, page_rank
+from broadsheet.session import shuffle_partitions
 from broadsheet.workspace import materialize, sized_for_join
 
+# The node labels and edge types of the movie graph; case matters.
 PERSON = "Person"
 MOVIE = "Movie"
 ACTED_IN = "ACTED_IN"
@@ -61,7 +63,8 @@ def costar_pairs(graph: Graph, block_size: int = CAST_BLOCK_SIZE) -> DataFrame:
     lower = blocks.select("src", F.col("block").alias("lower_block"), F.col("targets").alias("lower_cast"))
     upper = blocks.join(years, "src").withColumn("lower_block", F.explode(F.sequence(F.lit(0), "block")))
     pairs = (
-        upper.join(lower.hint("shuffle_merge"), ["src", "lower_block"])
+        upper.join(lower, ["src", "lower_block"])
+        .repartition(shuffle_partitions(blocks.sparkSession), "src", "block", "lower_block")
         .withColumn("person_a", F.explode("lower_cast"))
         .withColumn("person_b", F.explode("targets"))
         .where(F.col("person_a") < F.col("person_b"))

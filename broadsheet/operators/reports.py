@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import whole_seconds_text
 from broadsheet.operators import corpus
 from broadsheet.operators.ranking import DEFAULT_SEED, sample_rows
-from broadsheet.sources.tables import union_all
+from broadsheet.operators.stacking import union_all
 
 
 class _Layout:

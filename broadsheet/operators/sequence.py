@@ -3,15 +3,15 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from broadsheet.session import shuffle_partitions
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, sized_for_join
 
 # A key with more rows than this setting allows is cut into slices that different tasks work on.
 SLICE_ROWS_SETTING = "spark.broadsheet.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 50_000
 
 MARKS = ("_block", "_serial")
 
@@ -19,7 +19,7 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 
-def _rows_before(keys: Sequence[str], order: str):
+def _rows_before(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -41,13 +41,13 @@ def mark_rows(df: DataFrame, block: Column) -> DataFrame:
 def number_marked_rows(marked: DataFrame, name: str) -> DataFrame:
     """Number the stored result of :func:`mark_rows` from 1, block after block.
 
-    Only one row per block goes through a global window and is broadcast; the rows themselves stay in place.
+    Only one row per block goes through a global window, to find where each block starts.
     """
     blocks = marked.groupBy("_block").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     rows_before = F.coalesce(F.sum("size").over(_rows_before([], "_block")), F.lit(0))
     shifts = blocks.select("_block", (rows_before + 1 - F.col("first")).alias("_shift"))
-    numbered = marked.join(F.broadcast(shifts), "_block").withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop(*MARKS, "_shift")
+    shifted = marked.join(sized_for_join(shifts, marked), "_block")
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*MARKS, "_shift")
 
 
 def with_running(

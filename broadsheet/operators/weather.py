@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import parse_compact_day
 
 CELSIUS_PER_TENTH = 0.1
+
+# The kinds of reading that hold a day's lowest and highest temperature.
 DAILY_LOW = "TMIN"
 DAILY_HIGH = "TMAX"
 

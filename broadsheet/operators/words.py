@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import Tokenizer, tokens_ascii, tokens_initial, tokens_whitespace, tokens_word
@@ -12,9 +12,9 @@ WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "15 seconds"
 
 
-def most_frequent_first() -> list:
+def most_frequent_first() -> list[Column]:
     """The order of every word ranking: by occurrences, and ties in code point order."""
-    return [F.desc("occurrences"), "word"]
+    return [F.desc("occurrences"), F.asc("word")]
 
 
 def words_of(df: DataFrame, text: str, tokenizer: Tokenizer, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from broadsheet.operators.movies import ACTED_IN, MOVIE, movie, person
 from broadsheet.sources.graph_store import load_graph
 from broadsheet.sources.tables import load_table
 
+# The people and the movie that the queries ask about unless told otherwise.
 ACTOR = "Orvik Talmesku"
 COSTAR = "Sella-Mir Vorquen"
 TITLE = "The Velmorax"

@@ -1 +1 @@
-"""Readers and writers: declared schemas, file formats and restart-safe tables."""
+"""Readers and writers: file formats and restart-safe tables."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators.corpus import publication_year
-from broadsheet.sources.schemas import TABLES
+from broadsheet.schemas import TABLES
 from broadsheet.sources.versions import AppendTable
 
 

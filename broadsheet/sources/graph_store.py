@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from broadsheet.filesystem import Location
 from broadsheet.operators.graph import Graph
 from broadsheet.operators.keyed import latest_per_key, upsert
-from broadsheet.sources.schemas import RECEIPT
-from broadsheet.sources.tables import empty_table, load_table, union_all
+from broadsheet.operators.stacking import union_all
+from broadsheet.schemas import RECEIPT
+from broadsheet.sources.tables import empty_table, load_table
 from broadsheet.sources.versions import SNAPSHOT_INTERVAL, VersionedFolder
 
 _KEYS = {"nodes": "node_id", "edges": "edge_id", "receipts": "request_id"}

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from broadsheet.operators.stacking import union_all
+from broadsheet.schemas import TABLES
 from broadsheet.sources.formats import delimited
-from broadsheet.sources.schemas import TABLES
-from broadsheet.sources.tables import union_all
 from broadsheet.sources.text_files import read_csv_inferred, with_ids
 
 # Usual headers that differ from the column names by more than case and underscores.

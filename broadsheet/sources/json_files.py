@@ -3,23 +3,46 @@
 The readers fail on a damaged file instead of passing on empty records; ``json_audit`` finds such files.
 """
 
+import re
 from collections.abc import Iterator
+from itertools import chain
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.filesystem import Location
 from broadsheet.functions.dates import iso_text, whole_seconds_text
 from broadsheet.functions.json_text import compact_json
 from broadsheet.sources.formats import JSON_LINES, FileFormat
 
 RECORDS_PER_FILE = 3600
+LARGE_ARRAY_BYTES = 32 * 1024 * 1024
+
+_INDENTED_ARRAY = re.compile(rb"\[\r?\n([ \t]+)\{\r?\n")
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One row per element of each file's array. A file is read by one task, so exports should be many files."""
-    return JSON_LINES.read(spark, path, schema, multiLine=True)
+    """One row per element of each file's array.
+
+    Large files are shared among tasks if they are indented. Otherwise one task reads each file whole.
+    """
+    indent = _indent_of_large_arrays(spark, path)
+    if indent is None:
+        return JSON_LINES.read(spark, path, schema, multiLine=True)
+    return _read_indented_objects(spark, path, schema, indent)
+
+
+def _indent_of_large_arrays(spark: SparkSession, path: str) -> str | None:
+    """The indent of the elements, if the files are large on average and all have the same one."""
+    export = Location(spark, path)
+    files, size = export.usage() if export.exists() else (0, 0)
+    if size <= files * LARGE_ARRAY_BYTES:
+        return None
+    starts = (Location(spark, unquote(uri)).head(64) for uri in export.file_sizes())
+    indents = {match and match[1].decode() for match in map(_INDENTED_ARRAY.match, starts)}
+    return indents.pop() if len(indents) == 1 else None
 
 
 def read_collection(
@@ -30,14 +53,19 @@ def read_collection(
 
 
 def read_concatenated_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read indented JSON objects that follow each other without separators.
+    """Read indented JSON objects that follow each other without separators."""
+    return _read_indented_objects(spark, path, schema, indent="")
+
+
+def _read_indented_objects(spark: SparkSession, path: str, schema: str, indent: str) -> DataFrame:
+    """Read multi-line objects whose braces stand at ``indent``, with or without an enclosing array.
 
-    JSON strings hold no raw line feed and nested values are indented, so a brace at the start of a line
-    can only end a record. With that as the delimiter, many tasks can share one large file.
+    JSON strings hold no raw line feed and nested values are indented further, so a closing brace at that
+    indent can only end a record. With it as the delimiter, many tasks can share one large file.
     """
-    pieces = spark.read.text(path, lineSep="\n}").where(F.col("value").rlike(r"\S"))
-    record = F.from_json(F.concat("value", F.lit("}")), schema, JSON_LINES.read_options)
-    return pieces.select(F.inline(F.array(record)))
+    pieces = spark.read.text(path, lineSep=f"\n{indent}}}").where(~F.col("value").rlike(r"\A[\s\]]*\z"))
+    text = F.concat(F.ltrim("value", F.lit("[, \t\r\n")), F.lit("}"))
+    return pieces.select(F.inline(F.array(F.from_json(text, schema, JSON_LINES.read_options))))
 
 
 def write_json_batches(df: DataFrame, path: str, batch_size: int = RECORDS_PER_FILE) -> None:
@@ -46,20 +74,16 @@ def write_json_batches(df: DataFrame, path: str, batch_size: int = RECORDS_PER_F
 
 
 def write_json_arrays(df: DataFrame, path: str) -> None:
-    """Write each partition to a new folder as one file that holds one JSON array."""
+    """Write files of one JSON array each to a new folder. An array holds one Arrow batch, which bounds its size."""
 
     def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        started = False
-        for batch in batches:
-            elements = batch["value"]
-            if not started and len(elements):
-                yield pa.record_batch({"value": ["[" + elements[0].as_py()]})
-                started, elements = True, elements[1:]
-            yield pa.record_batch({"value": pc.binary_join_element_wise("", elements, ",")})
-        yield pa.record_batch({"value": ["]" if started else "[]"]})
+        bodies = (",\n".join(batch["value"].to_pylist()) for batch in batches)
+        # An empty partition may still get a file, which must then hold an empty array.
+        for body in chain([next(bodies, "")], bodies):
+            yield pa.record_batch({"value": [f"[{body}]"]})
 
     elements = with_iso_times(df).select(compact_json(df.columns).alias("value"))
-    elements.mapInArrow(enclose, "value string").write.text(path)
+    elements.mapInArrow(enclose, "value string").write.option("maxRecordsPerFile", 1).text(path)
 
 
 def to_json_messages(df: DataFrame, fields: list[str], name: str = "payload") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.filesystem import drafted
+from broadsheet.schemas import RATING_RECORD
 from broadsheet.sources.formats import TSV
-from broadsheet.sources.schemas import RATING_RECORD
 from broadsheet.sources.text_files import write_text_parts
 from broadsheet.workspace import cached
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.filesystem import Location
-from broadsheet.sources.schemas import TABLES
+from broadsheet.schemas import TABLES
 
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -58,13 +58,6 @@ def from_values(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Stack tables of the same columns, keeping repeated rows."""
-    for other in others:
-        first = first.unionByName(other)
-    return first
-
-
 def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Offer each table as a temporary view under its keyword, then run ``query``."""
     for name, table in tables.items():

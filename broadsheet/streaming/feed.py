@@ -17,10 +17,11 @@ from broadsheet.operators import messages
 from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED
 from broadsheet.operators.messages import ARTICLE_KEY, MESSAGE_KEY
 from broadsheet.operators.sequence import behind_watermark, out_of_order
+from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
 from broadsheet.sources.formats import CSV, PARQUET, FileFormat
-from broadsheet.sources.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
 from broadsheet.sources.versions import AppendTable, KeyedTable
-from broadsheet.streaming.job import FileSinkJob, PerBatchJob, print_on_executors
+from broadsheet.streaming.job import FileSinkJob, PerBatchJob
+from broadsheet.streaming.sinks import print_on_executors
 from broadsheet.streaming.watermarks import with_lateness, with_zoneless_windows
 from broadsheet.workspace import cached
 

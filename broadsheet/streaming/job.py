@@ -1,25 +1,17 @@
 """The life cycle that all streaming jobs share, and their two kinds of output."""
 
-import sys
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.sources.formats import PARQUET, FileFormat
+from broadsheet.streaming.sinks import evaluate, file_writer, start_query
 from broadsheet.workspace import cached, scratch_scope
 
 
-def start_query(writer: DataStreamWriter, poll: str | None) -> StreamingQuery:
-    """Look for new input at every ``poll`` interval, such as ``1 second``; without one, stop when caught up."""
-    return (writer.trigger(processingTime=poll) if poll else writer.trigger(availableNow=True)).start()
-
-
 @dataclass
 class StreamJob(ABC):
     """A streaming query that keeps its output and its checkpoint together in ``folder``.
@@ -61,15 +53,17 @@ class FileSinkJob(StreamJob):
     file_format: ClassVar[FileFormat] = PARQUET
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        options = {**self.file_format.write_options, "path": f"{self.folder}/output"}
-        return rows.writeStream.format(self.file_format.name).options(**options)
+        return file_writer(rows, f"{self.folder}/output", self.file_format)
 
     def result(self) -> DataFrame:
         return self.file_format.read(self.spark, f"{self.folder}/output", self.schema)
 
 
 class PerBatchJob(StreamJob):
-    """A job that stores each batch itself, under the batch's id, so that a replayed batch changes nothing."""
+    """A job that stores each batch itself, under the batch's id, so that a replayed batch changes nothing.
+
+    The batch is cached for ``write_batch``, unless the job is stateless and ``reads_batch_once``.
+    """
 
     output_mode: ClassVar[str] = "append"
     reads_batch_once: ClassVar[bool] = False
@@ -87,26 +81,5 @@ class PerBatchJob(StreamJob):
                 return
             with cached(batch):
                 # Aggregation state advances only if the whole batch is computed, even when it is a replay.
-                batch.write.format("noop").mode("append").save()
+                evaluate(batch)
                 self.write_batch(batch, batch_id)
-
-
-def stream_to_console(
-    stream: DataFrame, mode: str = "append", rows: int = 20, poll: str | None = None
-) -> StreamingQuery:
-    """Print the first ``rows`` of each batch untruncated. The console sink gathers whole batches: keep them small."""
-    writer = stream.writeStream.outputMode(mode).format("console")
-    return start_query(writer.options(truncate=False, numRows=rows), poll)
-
-
-def print_on_executors(df: DataFrame, column: str) -> None:
-    """Print every value of a column, one per line, to the output of the executor that holds it."""
-
-    def print_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sys.stdout.write("".join(f"{value}\n" for value in batch["value"].to_pylist()))
-        sys.stdout.flush()
-        return iter(())
-
-    values = df.select(F.coalesce(column, F.lit("NULL")).alias("value"))
-    values.mapInArrow(print_values, "value string").write.format("noop").mode("append").save()

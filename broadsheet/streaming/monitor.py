@@ -9,8 +9,8 @@ from broadsheet.functions.dates import seconds_between
 from broadsheet.functions.numbers import sum_or_zero
 from broadsheet.operators import messages
 from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED
+from broadsheet.operators.stacking import union_all
 from broadsheet.sources.formats import CSV
-from broadsheet.sources.tables import union_all
 from broadsheet.sources.versions import AppendTable
 from broadsheet.streaming.feed import BUSY_SCHEMA, ArticleTitles, OutOfOrderArticles, window_table
 from broadsheet.streaming.job import PerBatchJob

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import Tokenizer, tokens_ascii
@@ -34,7 +34,7 @@ class RunningWordCounts(PerBatchJob):
     def _counts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/counts", "word string, occurrences bigint", ["word"])
 
-    def _display_order(self) -> list:
+    def _display_order(self) -> list[Column]:
         return words.most_frequent_first()
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -61,8 +61,8 @@ class SlidingWordCounts(RunningWordCounts):
         schema = f"{_WINDOW_WORD}, occurrences bigint"
         return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["window_start", "word"])
 
-    def _display_order(self) -> list:
-        return ["window_start", *words.most_frequent_first()]
+    def _display_order(self) -> list[Column]:
+        return [F.asc("window_start"), *words.most_frequent_first()]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return words.windowed_word_counts(stream, "line", "received_at", self.length, self.slide, self.tokenizer)

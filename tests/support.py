@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from broadsheet.sources.schemas import TABLES
+from broadsheet.schemas import TABLES
 
 
 def sample_tables(scale: str = "sf0.01") -> str:

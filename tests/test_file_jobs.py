@@ -39,7 +39,8 @@ def test_people_can_be_queried_in_sql(spark, tmp_path):
 
 def test_rating_reports(spark, tmp_path):
     scores = [(1, 5), (1, 5), (1, 4), (2, 10), (3, 5), (3, 5), (3, 5)]
-    files = {"ratings": "".join(f"7\t{movie}\t{score}\t0\n" for movie, score in scores), "movies": "\ufeff1|One\n2|Two\n"}
+    lines = "".join(f"7\t{movie}\t{score}\t0\n" for movie, score in scores)
+    files = {"ratings": lines, "movies": "\ufeff1|One\n2|Two\n"}
     folder = write_files(tmp_path, files)
     assert rows(ratings.count_ratings(spark, f"{folder}/ratings")) == [(4, 1), (5, 5), (10, 1)]
     assert_same_rows(ratings.top_movies(spark, f"{folder}/ratings", f"{folder}/movies"), [(1, 1, "One", 2, 14 / 3, 4)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.jobs import models as jobs
+from broadsheet.jobs.watch import watch_flights
 from broadsheet.ml import classification, features
 from broadsheet.ml.features import Features
 from broadsheet.ml.ratings import BiasModel
@@ -15,7 +16,8 @@ from broadsheet.plans.flights import flight_delay_boosted_trees, flight_train_te
 from broadsheet.plans.ratings import rating_prediction
 from broadsheet.sources.formats import CSV
 from broadsheet.sources.tables import load_table
-from tests.support import frame, read_records, rows, sample_tables, write_files
+from tests.odd_tables import FLIGHTS
+from tests.support import assert_same_rows, frame, read_records, rows, sample_tables, write_files
 
 
 def assert_beats_the_commoner_label(outcomes, reported_accuracy=None):
@@ -68,6 +70,16 @@ def test_a_saved_model_scores_every_later_flight(spark):
     assert_beats_the_commoner_label((row.label, row.prediction) for row in scored)
 
 
+def test_scoring_resumes_and_gives_no_chance_to_flights_it_cannot_encode(spark, tmp_path):
+    CSV.write(frame(spark, "flights", FLIGHTS[:2]), str(tmp_path / "earlier"), header=True)
+    jobs.train_delay_model(spark, str(tmp_path / "model"), [str(tmp_path / "earlier")])
+    for piece in (FLIGHTS[:4], FLIGHTS[4:]):
+        frame(spark, "flights", piece).write.parquet(str(tmp_path / "flights.parquet"), mode="append")
+        scored = watch_flights(spark, str(tmp_path), str(tmp_path / "model"), str(tmp_path / "scores"), once=True)
+    assert sorted(rows(scored, "flight_id")) == [flight[:1] for flight in FLIGHTS]
+    assert_same_rows(scored.dropna(subset="late_chance"), [(1, 1, 0.5, 0), (2, 0, 0.5, 0)])
+
+
 def test_the_flight_split_holds_out_a_tenth(spark):
     flags = [is_test for _, is_test in rows(flight_train_test_split(spark, sample_tables()))]
     assert abs(sum(flags) - len(flags) / 10) <= 1.5 * math.sqrt(len(flags))

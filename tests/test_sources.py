@@ -7,12 +7,12 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from broadsheet.jobs import corpus as jobs
+from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
 from broadsheet.sources import json_files, text_files
 from broadsheet.sources.article_store import ArticleStore
 from broadsheet.sources.formats import CSV
 from broadsheet.sources.headed_csv import read_flights, read_sales
 from broadsheet.sources.json_audit import audit_json_files, count_array_items
-from broadsheet.sources.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
 from broadsheet.sources.tables import from_values, sql_over
 from tests.odd_tables import ARTICLES, AWKWARD_TEXT, SKIPPED_HOUR
 from tests.support import assert_same_rows, frame, rows, write_files
@@ -69,6 +69,18 @@ def test_json_arrays_are_valid_files_and_read_back_unchanged(spark, tmp_path, co
     assert_same_rows(json_files.read_json_array(spark, str(export), TABLES["articles"]), ARTICLES)
 
 
+@pytest.mark.parametrize(("indent", "is_split"), [(4, True), ("\t", True), (None, False)])
+def test_a_large_array_is_split_if_it_is_indented(spark, tmp_path, configure, monkeypatch, indent, is_split):
+    monkeypatch.setattr(json_files, "LARGE_ARRAY_BYTES", 1000)
+    configure("spark.sql.files.maxPartitionBytes", 499)
+    records = [{"title": AWKWARD_TEXT, "img_count": n, "extra": [{"nested": {}}]} for n in range(1, 31)]
+    export = write_files(tmp_path, {"all articles.json": json.dumps(records, indent=indent)})
+    articles = json_files.read_json_array(spark, export, ARTICLE_RECORD)
+    assert (articles.rdd.getNumPartitions() > 1) == is_split
+    numbered = text_files.with_ids(articles.select("title", "img_count"), "article_id")
+    assert_same_rows(numbered, [(AWKWARD_TEXT, n, n) for n in range(1, 31)])
+
+
 def test_a_damaged_export_is_an_error(spark, tmp_path):
     # Cut off on purpose.
     folder = write_files(tmp_path, {"cut.json": '[{"title":"x"},'})
@@ -158,7 +170,8 @@ def test_yearly_flight_files_are_stacked_by_header_and_numbered(spark, tmp_path)
 
 
 def test_sales_keep_their_numbers_and_need_every_column(spark, tmp_path):
-    header = "\ufeffNo,TransactionDate,HouseAge,DistanceToMRT,NumberConvenienceStores,Latitude,Longitude,PriceOfUnitArea"
+    header = "\ufeffNo,TransactionDate,HouseAge,DistanceToMRT,NumberConvenienceStores,"
+    header += "Latitude,Longitude,PriceOfUnitArea"
     folder = write_files(tmp_path, {"whole.csv": f"{header}\n7,2021.5,3,,2,1.5,2.5,40\n", "short.csv": "No\n1\n"})
     assert rows(read_sales(spark, f"{folder}/whole.csv")) == [(7, 2021.5, 3.0, None, 2, 1.5, 2.5, 40.0)]
     with pytest.raises(ValueError, match="transaction_date"):

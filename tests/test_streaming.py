@@ -14,8 +14,8 @@ from broadsheet.sources.graph_store import load_graph
 from broadsheet.sources.tables import stream_table
 from broadsheet.streaming import feed, sources, words
 from broadsheet.streaming.graph import GraphUpdates
-from broadsheet.streaming.job import stream_to_console
 from broadsheet.streaming.monitor import ArticleMonitor
+from broadsheet.streaming.sinks import stream_to_console, stream_to_csv
 from tests import odd_tables
 from tests.odd_tables import SKIPPED_HOUR, message
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows, write_files, write_tables
@@ -165,6 +165,14 @@ def test_the_topic_source_starts_at_the_latest_offsets():
     session.readStream.format.return_value.options.assert_called_once_with(**options)
 
 
+def test_the_topic_command_runs_a_feed_job_on_the_records(spark, tmp_path, monkeypatch):
+    lines = sources.stream_lines(spark, write_files(tmp_path / "topic", {"1.txt": message(0, discussion_count=101)}))
+    records = lines.selectExpr("binary(line) AS value", "3 AS partition", "9L AS offset", "now() AS timestamp")
+    monkeypatch.setattr(watch, "stream_kafka", lambda *_: records)
+    busy = watch.watch_topic(spark, "broker.example:9092", "articles", str(tmp_path / "job"), job="busy", once=True)
+    assert rows(busy) == [(3, 9, "t0", 101)]
+
+
 def test_topic_records_become_messages(spark):
     arrival = SKIPPED_HOUR.replace(tzinfo=timezone.utc)
     records = [(1, 7, arrival, "č".encode()), (1, 8, arrival, b"\xff")]
@@ -177,3 +185,9 @@ def test_the_console_sink_receives_every_row(spark, tmp_path):
     query = stream_to_console(sources.stream_lines(spark, write_files(tmp_path, {"1.txt": "a\nb\n"})))
     query.awaitTermination()
     assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
+
+
+def test_the_csv_sink_takes_another_separator(spark, tmp_path):
+    lines = sources.stream_lines(spark, write_files(tmp_path / "text", {"1.txt": "a;b\n"})).selectExpr("line", "101")
+    stream_to_csv(lines, str(tmp_path / "csv"), str(tmp_path / "checkpoint"), sep=";").awaitTermination()
+    assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ['"a;b";101\n']
