@@ -59,6 +59,7 @@ def _add_commands(parser: argparse.ArgumentParser, package: ModuleType) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one ``job`` command per job and one ``query`` command per query."""
     parser = argparse.ArgumentParser(prog="broadsheet", description=broadsheet.__doc__)
     groups = parser.add_subparsers(required=True)
     _add_commands(groups.add_parser("job", help="run a batch or streaming job on files"), jobs)
@@ -77,8 +78,11 @@ def _run(function: Callable, show: int, save: str | None, **arguments: object) -
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or save its result."""
     parser = build_parser()
     try:
         _run(**vars(parser.parse_args(argv)))
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")
     except (AnalysisException, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")

@@ -25,7 +25,7 @@ def predict_prices(spark: SparkSession, sales: str, rejects: str | None = None,
 
     Sales with a missing or non-finite feature or price are left out, counted in the log, and written to ``rejects``.
     """
-    table = read_sales(spark, sales)
+    table = materialize(read_sales(spark, sales).select("sale_no", *PRICE_FEATURES.columns, "unit_price"))
     is_usable = PRICE_FEATURES.are_complete() & is_finite(F.col("unit_price"))
     rejects = rejects or scratch_path(spark, "unusable-sales")
     unusable = materialize(table.where(~is_usable), rejects).count()

@@ -2,6 +2,7 @@
 
 Each keeps its output and checkpoint in ``output`` and resumes from there. It looks for new input at every ``poll``
 interval until interrupted; with ``once``, it stops when it has caught up and returns its result.
+``files_per_batch`` limits the size of a batch; 0 takes all waiting files.
 """
 
 from typing import Literal
@@ -52,11 +53,17 @@ def watch_initials(
 
 
 def watch_word_windows(
-    spark: SparkSession, tables: str, output: str, closed_only: bool = False, poll: str = POLL, once: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    closed_only: bool = False,
+    files_per_batch: int = 0,
+    poll: str = POLL,
+    once: bool = False,
 ) -> DataFrame:
     """Count the words of a growing ``text_lines`` table in sliding windows, or list closed windows' top words."""
     job = words.ClosedWindowTopWords if closed_only else words.SlidingWordCounts
-    return _run(job(spark, output), stream_table(spark, tables, "text_lines"), poll, once)
+    return _run(job(spark, output), stream_table(spark, tables, "text_lines", files_per_batch), poll, once)
 
 
 def watch_socket(
@@ -67,10 +74,16 @@ def watch_socket(
 
 
 def watch_feed(
-    spark: SparkSession, tables: str, output: str, job: FeedJobName = "monitor", poll: str = POLL, once: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    job: FeedJobName = "monitor",
+    files_per_batch: int = 0,
+    poll: str = POLL,
+    once: bool = False,
 ) -> DataFrame:
     """Run the article monitor, or another feed job, on a growing ``article_feed`` table."""
-    return _run(FEED_JOBS[job](spark, output), stream_table(spark, tables, "article_feed"), poll, once)
+    return _run(FEED_JOBS[job](spark, output), stream_table(spark, tables, "article_feed", files_per_batch), poll, once)
 
 
 def watch_topic(
@@ -88,15 +101,22 @@ def watch_topic(
 
 
 def watch_graph_requests(
-    spark: SparkSession, tables: str, output: str, poll: str = POLL, once: bool = False
+    spark: SparkSession, tables: str, output: str, files_per_batch: int = 0, poll: str = POLL, once: bool = False
 ) -> DataFrame:
     """Apply the new movies and views of a growing ``graph_requests`` table to the graph beside it."""
     job = GraphUpdates(spark, output, load_graph(spark, tables))
-    return _run(job, stream_table(spark, tables, "graph_requests"), poll, once)
+    return _run(job, stream_table(spark, tables, "graph_requests", files_per_batch), poll, once)
 
 
 def watch_flights(
-    spark: SparkSession, tables: str, model: str, output: str, poll: str = POLL, once: bool = False
+    spark: SparkSession,
+    tables: str,
+    model: str,
+    output: str,
+    files_per_batch: int = 0,
+    poll: str = POLL,
+    once: bool = False,
 ) -> DataFrame:
     """Score the rows of a growing ``flights`` table with a saved delay model."""
-    return _run(FlightScoring(spark, output, model), stream_table(spark, tables, "flights"), poll, once)
+    job = FlightScoring(spark, output, model)
+    return _run(job, stream_table(spark, tables, "flights", files_per_batch), poll, once)

@@ -10,6 +10,7 @@ def regression_errors(predictions: DataFrame, label: str) -> DataFrame:
 
 
 def mean_absolute_error(predictions: DataFrame, label: str) -> float | None:
+    """The mean ``abs_error``; None if there are no predictions."""
     return regression_errors(predictions, label).agg(F.avg("abs_error")).first()[0]
 
 

@@ -23,14 +23,17 @@ def section() -> Column:
 
 
 def publication_year(time: str = PUBLISHED) -> Column:
+    """The year of ``time``, as ``pub_year``."""
     return F.year(time).alias("pub_year")
 
 
 def is_busy(threshold: int = BUSY_COMMENTS) -> Column:
+    """Whether an article has strictly more comments than ``threshold``."""
     return F.col("discussion_count") > threshold
 
 
 def dated(df: DataFrame, time: str = PUBLISHED) -> DataFrame:
+    """The rows that have a time."""
     return df.where(F.col(time).isNotNull())
 
 
@@ -96,6 +99,7 @@ def duplicate_title_groups(articles: DataFrame) -> DataFrame:
 
 
 def count_by_year(df: DataFrame, time: str = PUBLISHED) -> DataFrame:
+    """Articles per ``pub_year``; undated ones are skipped."""
     return dated(df, time).groupBy(publication_year(time)).agg(F.count("*").alias("articles"))
 
 

@@ -44,10 +44,12 @@ DEFAULT_PROFILE = SiteProfile()
 
 
 def archive_fetches(pages: DataFrame) -> DataFrame:
+    """The fetches of archive listings, failed ones included."""
     return pages.where(F.col("archive_page").isNotNull())
 
 
 def article_fetches(pages: DataFrame) -> DataFrame:
+    """The fetches of article pages, failed ones included."""
     return pages.where(F.col("archive_page").isNull())
 
 
@@ -104,6 +106,7 @@ def distinct_links(links: DataFrame) -> DataFrame:
 
 
 def new_links(urls: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of ``urls`` whose ``url`` is not in ``seen``."""
     return urls.join(seen.select("url"), "url", "left_anti")
 
 

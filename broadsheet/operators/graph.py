@@ -22,6 +22,8 @@ Direction = Literal["out", "in", "both"]
 
 @dataclass(frozen=True)
 class Graph:
+    """The node table and the edge table of a property graph."""
+
     nodes: DataFrame
     edges: DataFrame
 

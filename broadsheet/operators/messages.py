@@ -52,10 +52,12 @@ def _typed(value: Column, data_type: str) -> Column:
 
 
 def valid_articles(messages: DataFrame) -> DataFrame:
+    """The valid messages, with the article fields in place of the payload."""
     return decode_articles(messages).where("is_valid").drop("is_valid", "payload")
 
 
 def busy_articles(articles: DataFrame, threshold: int = BUSY_COMMENTS) -> DataFrame:
+    """Position, title and comment count of the articles with more than ``threshold`` comments."""
     return articles.where(is_busy(threshold)).select(*MESSAGE_KEY, "title", "discussion_count")
 
 

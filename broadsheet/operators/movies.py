@@ -21,14 +21,17 @@ CAST_BLOCK_SIZE = 256
 
 
 def person(**properties: str | int) -> Column:
+    """The pattern of people with the given property values."""
     return has_label(PERSON, **properties)
 
 
 def movie(**properties: str | int) -> Column:
+    """The pattern of movies with the given property values."""
     return has_label(MOVIE, **properties)
 
 
 def movie_list(nodes: DataFrame) -> DataFrame:
+    """The ``movie_id`` and ``title`` of every movie node."""
     return nodes.where(movie()).select(F.col("node_id").alias("movie_id"), "title")
 
 

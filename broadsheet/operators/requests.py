@@ -17,6 +17,7 @@ COUNTED = "counted"
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
+    """The requests, or receipts, of the given kinds."""
     return requests.where(F.col("request_kind").isin(*kinds))
 
 

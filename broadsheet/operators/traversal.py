@@ -22,6 +22,7 @@ _FIRST_PRUNING = 8
 
 
 def both_ways(links: DataFrame) -> DataFrame:
+    """Each link and its reverse, from a single scan."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return links.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 

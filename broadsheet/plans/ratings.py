@@ -45,7 +45,7 @@ def rating_user_holdouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 USER_HOLDOUTS_SQL = """
 SELECT *, user_seq <= 10 AS test_a, user_seq BETWEEN 11 AND 20 AS test_b,
-       user_seq <= 10 AND count(*) FILTER (user_seq <= 10) OVER (ORDER BY line_no) <= 100000 AS test_a_limited
+       user_seq <= 10 AND row_number() OVER (PARTITION BY user_seq <= 10 ORDER BY line_no) <= 100000 AS test_a_limited
 FROM (SELECT line_no, user_id, row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS user_seq
       FROM ratings)
 """

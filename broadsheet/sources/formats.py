@@ -10,6 +10,8 @@ Options = Mapping[str, str | bool | int]
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source with the options to write it and to read it back."""
+
     name: str
     write_options: Options = field(default_factory=dict)
     read_options: Options = field(default_factory=dict)

@@ -17,6 +17,7 @@ _KEYS = {"nodes": "node_id", "edges": "edge_id", "receipts": "request_id"}
 
 
 def load_graph(spark: SparkSession, tables_dir: str) -> Graph:
+    """The graph in the tables ``graph_nodes`` and ``graph_edges`` of a folder."""
     return Graph(load_table(spark, tables_dir, "graph_nodes"), load_table(spark, tables_dir, "graph_edges"))
 
 
@@ -56,7 +57,8 @@ class GraphVersion:
         Unless ``whole`` is set or a whole copy is due, only these rows are written.
         """
         current = {"nodes": self.graph.nodes, "edges": self.graph.edges, "receipts": self.receipts}
-        if whole or (self.number + 2) % SNAPSHOT_INTERVAL == 0:
+        copy_is_due = self.number >= 0 and (self.number + 1) % SNAPSHOT_INTERVAL == 0
+        if whole or copy_is_due:
             return self.replace(**{name: upsert(current[name], rows, [_KEYS[name]]) for name, rows in changes.items()})
         return self.replace(**{f"changed_{name}": rows for name, rows in changes.items()})
 

@@ -1,10 +1,9 @@
 """CSV files with a header, read under this library's column names and types."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from broadsheet.operators.stacking import union_all
 from broadsheet.schemas import TABLES
@@ -18,27 +17,36 @@ SALE_HEADERS = {"sale_no": "No", "convenience_stores": "NumberConvenienceStores"
 
 def read_flights(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
     """Stack flight files, each path with its own header. Without a ``flight_id`` column, rows are numbered."""
-    scans = (delimited(multiline=multiline).read(spark, path, header=True, enforceSchema=False) for path in paths)
-    stacked = union_all(*(_conform(scan, TABLES["flights"], FLIGHT_HEADERS) for scan in scans))
-    return with_ids(stacked, "flight_id")
+    scans = [delimited(multiline=multiline).read(spark, path, header=True, enforceSchema=False) for path in paths]
+    return _as_table(scans, TABLES["flights"], FLIGHT_HEADERS)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read home sales, inferring the types. Without a ``sale_no`` column, rows are numbered."""
-    return with_ids(_conform(read_csv_inferred(spark, path), TABLES["property_prices"], SALE_HEADERS), "sale_no")
+    return _as_table([read_csv_inferred(spark, path)], TABLES["property_prices"], SALE_HEADERS)
 
 
-def _conform(scan: DataFrame, schema: str, aliases: Mapping[str, str]) -> DataFrame:
-    """Select and cast the columns of ``schema``. Only the first, the id, may be missing from the header."""
+def _as_table(scans: Sequence[DataFrame], schema: str, aliases: Mapping[str, str]) -> DataFrame:
+    """Stack the scans as the columns of ``schema``. Only the first of those, the id, may be missing."""
+    row_id, *fields = StructType.fromDDL(schema)
+    if all(_header_for(row_id.name, scan, aliases) for scan in scans):
+        return union_all(*(scan.select(*_columns(scan, [row_id, *fields], aliases)) for scan in scans))
+    stacked = union_all(*(scan.select(*_columns(scan, fields, aliases), "_metadata") for scan in scans))
+    return with_ids(stacked, row_id.name)
 
-    def plain(name: str) -> str:
-        return name.replace("_", "").lower()
 
-    headers = {plain(header): header for header in scan.columns}
-    columns = []
-    for index, field in enumerate(StructType.fromDDL(schema)):
-        header = headers.get(plain(field.name)) or headers.get(plain(aliases.get(field.name, field.name)))
-        if header is None and index > 0:
+def _columns(scan: DataFrame, fields: Sequence[StructField], aliases: Mapping[str, str]) -> Iterator[Column]:
+    for field in fields:
+        header = _header_for(field.name, scan, aliases)
+        if header is None:
             raise ValueError(f"no column for {field.name} among {', '.join(scan.columns)}")
-        columns.append((scan[header] if header else F.lit(None)).try_cast(field.dataType).alias(field.name))
-    return scan.select(*columns, "_metadata")
+        yield scan[header].try_cast(field.dataType).alias(field.name)
+
+
+def _header_for(name: str, scan: DataFrame, aliases: Mapping[str, str]) -> str | None:
+    spellings = {_plain(name), _plain(aliases.get(name, name))}
+    return next((header for header in scan.columns if _plain(header) in spellings), None)
+
+
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()

@@ -16,6 +16,7 @@ _SET_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "line_no"]
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder of rating lines; unreadable fields are null."""
     return TSV.read(spark, path, RATING_RECORD)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from broadsheet.filesystem import Location
 from broadsheet.schemas import TABLES
@@ -34,10 +35,23 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return read_table(spark, table_path(tables_dir, name), name, spread)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table as a stream: all files present form the first batch, and later files later batches."""
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes new files oldest first, that many per batch; 0 takes all that are waiting."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch > 0 else reader
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 0, spread: bool = False
+) -> DataFrame:
+    """Read a table, and the files later added to it, as a stream.
+
+    Taking all waiting files at once makes their order irrelevant. Limit ``files_per_batch`` for a large backlog,
+    unless the job needs its rows in order and the files were not written in that order.
+    """
+    reader = file_stream_reader(spark, files_per_batch).schema(TABLES[name])
     # The file source accepts a single file only through a glob, hence the braces.
-    stream = spark.readStream.schema(TABLES[name]).parquet(table_path(tables_dir, f"{{{name}}}"))
+    stream = reader.parquet(table_path(tables_dir, f"{{{name}}}"))
     return _spread(stream, table_path(tables_dir, name)) if spread else stream
 
 

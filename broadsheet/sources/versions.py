@@ -23,6 +23,8 @@ _PREFIX = "version="
 
 
 class VersionedFolder:
+    """The numbered versions under ``root``, whatever they hold."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

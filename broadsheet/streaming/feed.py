@@ -91,6 +91,12 @@ class BusyArticles(FileSinkJob):
         return messages.busy_articles(messages.valid_articles(stream), self.threshold)
 
 
+def _last_offset() -> Column:
+    """A partition's greatest offset. Fails the batch if it goes back, since earlier results would then be wrong."""
+    goes_back = F.expr("min(msg_offset) FILTER (WHERE NOT is_past) <= max(msg_offset) FILTER (WHERE is_past)")
+    return F.when(goes_back, F.raise_error("messages arrived out of offset order")).otherwise(F.max("msg_offset"))
+
+
 class _ArrivalOrderJob(PerBatchJob):
     """A job that compares each article's date with the earlier ones of its partition.
 
@@ -103,10 +109,12 @@ class _ArrivalOrderJob(PerBatchJob):
     file_format: ClassVar[FileFormat] = PARQUET
 
     @abstractmethod
-    def _find(self, articles: DataFrame) -> DataFrame: ...
+    def _find(self, articles: DataFrame) -> DataFrame:
+        """The articles to report."""
 
     @abstractmethod
-    def _date_to_keep(self) -> Column: ...
+    def _date_to_keep(self) -> Column:
+        """The aggregate that gives the date with which a partition's next article is compared."""
 
     @property
     def _found(self) -> AppendTable:
@@ -118,10 +126,11 @@ class _ArrivalOrderJob(PerBatchJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         state_schema = f"{POSITION_SCHEMA}, {PUBLISHED} timestamp_ntz"
         state = AppendTable(self.spark, f"{self.folder}/{self.name}_state", state_schema)
-        articles = state.read_version(batch_id - 1).unionByName(batch, allowMissingColumns=True)
-        self._found.append(self._find(articles), batch_id)
-        kept = F.max("msg_offset").alias("msg_offset"), self._date_to_keep().alias(PUBLISHED)
+        past = state.read_version(batch_id - 1).withColumn("is_past", F.lit(True))
+        articles = past.unionByName(batch.withColumn("is_past", F.lit(False)), allowMissingColumns=True)
+        kept = _last_offset().alias("msg_offset"), self._date_to_keep().alias(PUBLISHED)
         state.append(articles.groupBy("partition_id").agg(*kept), batch_id)
+        self._found.append(self._find(articles), batch_id)
 
     def result(self) -> DataFrame:
         return self._found.read()

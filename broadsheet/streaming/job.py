@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share, and their two kinds of output."""
 
+import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -23,10 +24,12 @@ class StreamJob(ABC):
     folder: str
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan between the input and the sink."""
         return stream
 
     @abstractmethod
-    def writer(self, rows: DataFrame) -> DataStreamWriter: ...
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The sink for the transformed rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -40,6 +43,9 @@ class StreamJob(ABC):
         """Start, wait until the query stops, and return the result."""
         query = self.start(stream, poll)
         try:
+            # A polling query is ended by Ctrl-C, which can cleanly interrupt a wait in Python but not in the JVM.
+            while poll and query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         finally:
             query.stop()
@@ -69,7 +75,8 @@ class PerBatchJob(StreamJob):
     reads_batch_once: ClassVar[bool] = False
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None: ...
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch. Called again with the same batch if the job stopped before it was done."""
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process)

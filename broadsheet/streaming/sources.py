@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import as_utc_time
+from broadsheet.sources.tables import file_stream_reader
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """The ``line`` rows of the text files that appear in a folder, oldest first; 0 takes all waiting files."""
-    reader = spark.readStream
-    if files_per_batch > 0:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).withColumnRenamed("value", "line")
+    return file_stream_reader(spark, files_per_batch).text(path).withColumnRenamed("value", "line")
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

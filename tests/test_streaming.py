@@ -6,6 +6,7 @@ from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from broadsheet.jobs import watch
 from broadsheet.operators.messages import decode_articles
@@ -79,6 +80,22 @@ def test_graph_requests_count_once_across_batches_and_replays(spark, tmp_path):
     assert len(set(edge_ids)) == len(edge_ids)
 
 
+def test_offsets_that_go_back_stop_a_job_that_relies_on_their_order(spark, tmp_path):
+    deliver(tmp_path, "article_feed", [(0, 5, SKIPPED_HOUR, message(1))])
+    watch.watch_feed(spark, str(tmp_path), str(tmp_path / "job"), job="late", once=True)
+    deliver(tmp_path, "article_feed", [(0, 4, SKIPPED_HOUR, message(2))])
+    with pytest.raises(StreamingQueryException, match="out of offset order"):
+        watch.watch_feed(spark, str(tmp_path), str(tmp_path / "job"), job="late", once=True)
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
+    for line in odd_tables.TEXT_LINES[:3]:
+        deliver(tmp_path, "text_lines", [line])
+    counts = watch.watch_word_windows(spark, str(tmp_path), str(tmp_path / "job"), files_per_batch=2, once=True)
+    assert_matches_sql(counts, streams.SLIDING_WORD_COUNTS_SQL, str(tmp_path))
+    assert len(list(tmp_path.glob("job/counts/version=*"))) == 2
+
+
 def test_running_word_counts_are_shown_after_each_file(spark, tmp_path, capsys):
     long_word = "x" * 40
     text = write_files(tmp_path / "text", {"1.txt": f"b A {long_word}\n", "2.txt": "Ať, ok \n"})
