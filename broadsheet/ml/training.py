@@ -1,16 +1,12 @@
 """Training input for MLlib's iterative estimators."""
 
-from math import ceil
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.session import shuffle_partitions
+from broadsheet.session import partitions_for
 from broadsheet.workspace import checkpointed
 
-_MIN_ROWS_PER_TASK = 25_000
-
 
 def training_set(rows: DataFrame, encoder: PipelineModel, row_id: str, label: str) -> DataFrame:
     """A checkpoint of the rows' ``features`` and ``label``, laid out by their ids alone.
@@ -21,6 +17,5 @@ def training_set(rows: DataFrame, encoder: PipelineModel, row_id: str, label: st
     size = rows.count()
     if not size:
         raise ValueError("there are no usable rows to train on")
-    tasks = min(ceil(size / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
-    laid_out = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
+    laid_out = rows.repartition(partitions_for(rows.sparkSession, size), row_id).sortWithinPartitions(row_id)
     return checkpointed(encoder.transform(laid_out).select("features", F.col(label).alias("label")))

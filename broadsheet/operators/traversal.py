@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import sum_or_zero
 from broadsheet.operators.sequence import with_sequence_number
+from broadsheet.session import partitions_for
 from broadsheet.workspace import cached, is_large, materialize, scratch_path, scratch_scope, sized_for_join
 
 PAGE_RANK_ITERATIONS = 20
@@ -31,7 +32,8 @@ def link_blocks(links: DataFrame, size: int) -> DataFrame:
     """Distinct links as ``src, block, targets``: at most ``size`` targets per row, lower ids in lower blocks."""
     numbered = with_sequence_number(links, "number", "dst", ["src"])
     block = F.expr(f"(number - 1) div {size}").alias("block")
-    blocks = numbered.select("src", block, "dst").repartition("src", "block")
+    partitions = partitions_for(links.sparkSession, links.count())
+    blocks = numbered.select("src", block, "dst").repartition(partitions, "src", "block")
     return blocks.groupBy("src", "block").agg(F.collect_list("dst").alias("targets"))
 
 
@@ -121,6 +123,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links between different leaders."""
     for end in ("src", "dst"):
         links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return _undirected(links.where(F.col("src") != F.col("dst")))
@@ -152,14 +155,13 @@ def page_rank(
             unlinked_score = ranks.where("degree IS NULL").agg(sum_or_zero("score")).first()[0]
             base_score = (1 - damping + damping * unlinked_score) / total
             received = _shares(ranks, blocks, block_size).unionByName(degrees, allowMissingColumns=True)
-            ranks = received.groupBy("vertex").agg(
-                F.max("degree").alias("degree"), (base_score + damping * sum_or_zero("share")).alias("score")
-            )
-            ranks = materialize(ranks)
+            score = (base_score + damping * sum_or_zero("share")).alias("score")
+            ranks = materialize(received.groupBy("vertex").agg(F.max("degree").alias("degree"), score))
         return materialize(ranks.select("vertex", "score"), result_path)
 
 
 def _shares(ranks: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
+    """One row per link: the ``share`` of its source's score that it passes on to the target ``vertex``."""
     senders = ranks.selectExpr(
         "vertex AS src", "score / degree AS share", f"explode(sequence(0, (degree - 1) div {block_size})) AS block"
     )

@@ -1,6 +1,7 @@
 """Session set-up for the command line and for tests."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_MIN_ROWS_PER_PARTITION = 30_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -29,3 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit a table that is read many times, where adaptive execution does not merge them."""
+    return max(1, min(ceil(rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(spark)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.filesystem import drafted
 from broadsheet.schemas import RATING_RECORD
+from broadsheet.session import partitions_for
 from broadsheet.sources.formats import TSV
 from broadsheet.sources.text_files import write_text_parts
 from broadsheet.workspace import cached
@@ -26,15 +27,16 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output: str) -
     Lines keep the input's layout, followed by ``line_no``. A set's part files, taken in name order, are sorted
     by user and movie. The ratings are sorted and formatted once for all sets.
     """
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _SET_COLUMNS)
-    ordered = ratings.orderBy(*_SET_ORDER).select(
-        F.concat_ws("\t", *fields).alias("line"), *(test.alias(f"test_{i}") for i, test in enumerate(tests.values()))
-    )
-    with drafted(ratings.sparkSession, output) as draft, cached(ordered):
-        for i, name in enumerate(tests):
-            for role, is_test in (("test", True), ("train", False)):
-                chosen = ordered.where(F.col(f"test_{i}") == is_test)
-                write_text_parts(chosen, f"{draft}/split={name}/role={role}", "line")
+    spark = ratings.sparkSession
+    ranges = ratings.repartitionByRange(partitions_for(spark, ratings.count()), *_SET_ORDER)
+    line = F.concat_ws("\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _SET_COLUMNS))
+    flags = [is_test.alias(f"in_{name}") for name, is_test in tests.items()]
+    ordered = ranges.sortWithinPartitions(*_SET_ORDER).select(line.alias("line"), *flags)
+    with drafted(spark, output) as draft, cached(ordered):
+        for name in tests:
+            is_test = F.col(f"in_{name}")
+            write_text_parts(ordered.where(is_test), f"{draft}/split={name}/role=test", "line")
+            write_text_parts(ordered.where(~is_test), f"{draft}/split={name}/role=train", "line")
 
 
 def read_splits(spark: SparkSession, path: str, role: str) -> DataFrame:

@@ -61,8 +61,8 @@ def written_set(folder, split, role):
     return [(int(user), int(movie), int(number)) for user, movie, _, _, number in lines]
 
 
-def test_fold_files_are_complete_and_sorted_numerically(spark, tmp_path, rating_file, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_fold_files_are_complete_and_sorted_numerically(spark, tmp_path, rating_file, monkeypatch):
+    monkeypatch.setattr("broadsheet.session._MIN_ROWS_PER_PARTITION", 10)
     ratings.split_folds(spark, rating_file, str(tmp_path / "folds"), folds=3)
     everything = sorted((*pair, number) for number, pair in enumerate(PAIRS, 1))
     for fold in (1, 2, 3):
