@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\Z)
-            | (/?[a-z][^\s/>]*+)(?:({_TAG_BODY})>|.*)
-            | !--.*?(?:-->|\Z)
-            | [!?][^>]*>? )""",
+    rf"""<(?:
+        (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\Z)   # a script or style with its content
+      | (/?[a-z][^\s/>]*+)(?:({_TAG_BODY})>|.*)                 # a tag's name and, unless cut off, its body
+      | !--.*?(?:-->|\Z)                                        # a comment
+      | [!?][^>]*>?                                             # a declaration
+    )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -59,10 +61,15 @@ class _Page:
     """A page as a sequence of tags; an element is the index of its start tag, and the page itself is -1."""
 
     def __init__(self, html: str):
+        # Splitting gives each text followed by the three groups of the markup that ends it.
         pieces = _MARKUP.split(html)
         self._texts, tags, self._bodies = pieces[0::4], pieces[2::4], pieces[3::4]
-        self._starts = defaultdict(list)
-        self._ends = {}
+        self._starts: dict[str, list[int]] = defaultdict(list)
+        self._ends: dict[int, int] = {}
+        self._pair_tags(tags)
+
+    def _pair_tags(self, tags: list[str | None]) -> None:
+        """Note where the elements of each tag start, and where each element ends."""
         open_elements, open_counts = [], defaultdict(int)
         for index, (tag, body) in enumerate(zip(tags, self._bodies)):
             if body is None:
@@ -84,6 +91,7 @@ class _Page:
                 open_counts[name] += 1
 
     def values(self, pick: Pick) -> list[str]:
+        """What ``pick`` finds on this page, in document order."""
         containers = self._find(pick.within, -1) if pick.within else [-1]
         found = (
             self._attribute(element, pick.attribute) if pick.attribute else self._text(element)

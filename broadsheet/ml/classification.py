@@ -72,7 +72,9 @@ def classify_with_fallback(
 
     The trees are reported whether or not they do better. Adds ``prediction``, ``model`` and ``accuracy``.
     """
-    name, (predicted, score) = "logistic", classify(split, features, row_id, fit_logistic)
+    name = "logistic"
+    predicted, score = classify(split, features, row_id, fit_logistic)
     if score is not None and score < min_accuracy:
-        name, (predicted, score) = "boosted", classify(split, features, row_id, fallback)
+        name = "boosted"
+        predicted, score = classify(split, features, row_id, fallback)
     return predicted.withColumns({"model": F.lit(name), "accuracy": F.lit(score).cast("double")})

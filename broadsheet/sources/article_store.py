@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.corpus import publication_year
 from broadsheet.schemas import TABLES
+from broadsheet.sources.formats import PARQUET
 from broadsheet.sources.versions import AppendTable
 
 
@@ -21,7 +22,8 @@ class ArticleStore:
         fresh = articles.withColumn("article_id", required_id).join(self._table.read(), "article_id", "left_anti")
         # Rebalancing gives each year few files, and splits a year that is too large for one task.
         by_year = fresh.select("*", publication_year()).hint("rebalance", "pub_year")
-        self._table.append(by_year, version, partition_by=["pub_year"])
+        with self._table.publish(version) as draft:
+            PARQUET.write(by_year, draft, partition_by=["pub_year"])
 
     def read(self, year: int | None = None) -> DataFrame:
         """All articles, or those of one year, for which only that year's folders are read."""

@@ -55,11 +55,11 @@ class AppendTable(VersionedFolder):
         self.schema = schema
         self.file_format = file_format
 
-    def append(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
+    def append(self, df: DataFrame, version: int) -> None:
         """Store ``df`` as ``version``. If that exists, this is a replay and nothing happens."""
         if not self.has(version):
             with self.publish(version) as draft:
-                self.file_format.write(df.select(*StructType.fromDDL(self.schema).names), draft, partition_by)
+                self.file_format.write(df.select(*StructType.fromDDL(self.schema).names), draft)
 
     def read(self) -> DataFrame:
         return self.read_versions(self.versions()).drop("version")

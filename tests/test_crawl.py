@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -130,6 +131,21 @@ def test_a_page_cut_off_anywhere_gives_a_prefix_of_its_text(spark):
     assert all("one two".startswith(content.rstrip("</!\n")) for content in contents)
 
 
+def test_random_markup_is_read_as_the_element_tree_reads_it(spark):
+    # Fragments made up for the test, combined without regard for nesting.
+    fragments = [
+        *(f"<div class='{name}'>" for name in ("opener", "art-full", "x art-full", "art-full-x")),
+        *(f"</{tag}>" for tag in ("div", "DIV", "p", "a", "ul", "li", "span", "h1", "b")),
+        *("<div id=art-text>", "<p>", "<P>", "<a>", "<b>", "<img>", "<img/>", "<br>", "<span>", "<span/>"),
+        *("<ul class=iph-breadcrumb>", "<li class=community-discusion>", "<h1 itemprop='name headline'>"),
+        *("<span class=time>", "<!-- <p> -->", "<script></div></script>", "1. ledna 2020", " 7 ", "&lt;", "\n", "č"),
+    ]
+    rng = random.Random(1)
+    pages = fetches(*(("a", None, "".join(rng.choices(fragments, k=60))) for _ in range(1000)))
+    expected = [{"fetch_id": page[0], "url": "a", **article_of(page[4])} for page in pages]
+    assert_same_records(crawl.extract_articles(frame(spark, "crawl_pages", pages)), expected)
+
+
 def test_too_many_ids_to_broadcast_give_the_same_articles(spark):
     pages = frame(spark, "crawl_pages", ODD_PAGES)
     chosen = frame(spark, "fetch_id bigint", [(18,), (27,)])

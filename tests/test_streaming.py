@@ -1,6 +1,7 @@
 """Streaming jobs must give the result of one big batch, however the input is cut and wherever they stop."""
 
 import json
+import random
 from datetime import datetime, timedelta, timezone
 from unittest.mock import MagicMock
 
@@ -80,6 +81,31 @@ def test_graph_requests_count_once_across_batches_and_replays(spark, tmp_path):
     assert len(set(edge_ids)) == len(edge_ids)
 
 
+def test_bulk_graph_updates_equal_applying_one_request_after_another(spark, tmp_path):
+    rng, ids = random.Random(1), [None, *range(1, 25)]
+    kinds = rng.choices(["create", "view", "set"], [1, 8, 1], k=400)
+    queue = [(number, SKIPPED_HOUR, kind, rng.choice(ids[:9]), rng.choice(ids)) for number, kind in enumerate(kinds)]
+    tables = write_tables(tmp_path, graph_nodes=odd_tables.GRAPH_NODES, graph_edges=odd_tables.GRAPH_EDGES)
+    job = GraphUpdates(spark, str(tmp_path / "job"), load_graph(spark, tables))
+    labels = dict(rows(job.base.nodes, "node_id", "labels"))
+    edges = [list(edge) for edge in rows(job.base.edges_of("Viewed"), "src", "dst", "view_count")]
+    for _, _, kind, person, movie in queue:
+        if kind == "create" and movie is not None:
+            labels.setdefault(movie, ["Movie"])
+        elif kind == "view" and "Person" in labels.get(person, []) and "Movie" in labels.get(movie, []):
+            if not any(edge[:2] == [person, movie] for edge in edges):
+                edges.append([person, movie, 0])
+            for edge in edges:
+                if edge[:2] == [person, movie] and edge[2] is not None:
+                    edge[2] += 1
+
+    for piece in (queue[:150], queue[100:]):
+        deliver(tmp_path, "graph_requests", piece)
+        watch.watch_graph_requests(spark, tables, job.folder, once=True)
+
+    assert_same_rows(job.current().graph.edges_of("Viewed").select("src", "dst", "view_count"), edges)
+
+
 def test_offsets_that_go_back_stop_a_job_that_relies_on_their_order(spark, tmp_path):
     deliver(tmp_path, "article_feed", [(0, 5, SKIPPED_HOUR, message(1))])
     watch.watch_feed(spark, str(tmp_path), str(tmp_path / "job"), job="late", once=True)
