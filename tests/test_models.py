@@ -1,5 +1,4 @@
 import math
-import random
 from collections import defaultdict
 from functools import partial
 from statistics import fmean
@@ -16,8 +15,9 @@ from broadsheet.plans.flights import flight_delay_boosted_trees, flight_train_te
 from broadsheet.plans.ratings import rating_prediction
 from broadsheet.sources.formats import CSV
 from broadsheet.sources.tables import load_table
+from tests import planted_tables
 from tests.odd_tables import FLIGHTS
-from tests.support import assert_same_rows, frame, read_records, rows, sample_tables, write_files
+from tests.support import assert_same_rows, frame, read_records, rows, sample_tables, write_tables
 
 
 def assert_beats_the_commoner_label(outcomes, reported_accuracy=None):
@@ -28,13 +28,16 @@ def assert_beats_the_commoner_label(outcomes, reported_accuracy=None):
     assert reported_accuracy in (None, pytest.approx(accuracy))
 
 
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def tables(request, session, tmp_path_factory):
+    if request.param == "sample":
+        return sample_tables()
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables.TABLES)
+
+
 def test_the_price_tree_predicts_leaf_means_and_sets_bad_sales_aside(spark, tmp_path):
-    rng = random.Random(1)
-    homes = [(n, rng.uniform(0, 40), rng.uniform(0, 5000), rng.randrange(10)) for n in range(600)]
-    lines = [f"{n},{age},{far},{shops},{60 - age / 2 - far / 200 + shops},,," for n, age, far, shops in homes]
-    lines += ["900,,1,1,1,,,", "901,1,NaN,1,1,,,", "902,1,1,1,Inf,,,"]
-    header = "sale_no,house_age,distance_to_mrt,convenience_stores,unit_price,transaction_date,latitude,longitude"
-    sales = write_files(tmp_path / "sales", {"sales.csv": "\n".join([header, *lines])})
+    sales = str(tmp_path / "sales")
+    CSV.write(frame(spark, "property_prices", planted_tables.TABLES["property_prices"]), sales, header=True)
 
     result = jobs.predict_prices(spark, sales, str(tmp_path / "rejects")).collect()
 
@@ -50,21 +53,21 @@ def test_the_price_tree_predicts_leaf_means_and_sets_bad_sales_aside(spark, tmp_
     assert error < 0.7 * fmean(abs(mean - row.unit_price) for row in held_out)
 
 
-def test_the_delay_classifier_learns_from_csv_files(spark, tmp_path):
-    CSV.write(load_table(spark, sample_tables(), "flights"), str(tmp_path / "flights"), header=True)
+def test_the_delay_classifier_learns_from_csv_files(spark, tables, tmp_path):
+    CSV.write(load_table(spark, tables, "flights"), str(tmp_path / "flights"), header=True)
     held_out = jobs.predict_delays(spark, [str(tmp_path / "flights")]).where("is_test").collect()
     assert {row.model for row in held_out} == {"logistic"}
     assert_beats_the_commoner_label([(row.label, row.prediction) for row in held_out], held_out[0].accuracy)
 
 
-def test_boosted_trees_learn_delays(spark):
-    held_out = flight_delay_boosted_trees(spark, sample_tables()).where("is_test").collect()
+def test_boosted_trees_learn_delays(spark, tables):
+    held_out = flight_delay_boosted_trees(spark, tables).where("is_test").collect()
     assert_beats_the_commoner_label([(row.label, row.prediction) for row in held_out], held_out[0].accuracy)
 
 
-def test_a_saved_model_scores_every_later_flight(spark):
-    scored = stream_flight_scoring(spark, sample_tables()).collect()
-    later = [row["flight_id"] for row in read_records(sample_tables(), "flights") if (row["flight_year"] or 0) >= 2008]
+def test_a_saved_model_scores_every_later_flight(spark, tables):
+    scored = stream_flight_scoring(spark, tables).collect()
+    later = [row["flight_id"] for row in read_records(tables, "flights") if (row["flight_year"] or 0) >= 2008]
     assert sorted(row.flight_id for row in scored) == sorted(later)
     assert all(row.prediction == (None if row.late_chance is None else row.late_chance > 0.5) for row in scored)
     assert_beats_the_commoner_label((row.label, row.prediction) for row in scored)
@@ -80,8 +83,8 @@ def test_scoring_resumes_and_gives_no_chance_to_flights_it_cannot_encode(spark,
     assert_same_rows(scored.dropna(subset="late_chance"), [(1, 1, 0.5, 0), (2, 0, 0.5, 0)])
 
 
-def test_the_flight_split_holds_out_a_tenth(spark):
-    flags = [is_test for _, is_test in rows(flight_train_test_split(spark, sample_tables()))]
+def test_the_flight_split_holds_out_a_tenth(spark, tables):
+    flags = [is_test for _, is_test in rows(flight_train_test_split(spark, tables))]
     assert abs(sum(flags) - len(flags) / 10) <= 1.5 * math.sqrt(len(flags))
 
 
@@ -103,8 +106,8 @@ def test_too_many_categories_are_refused(spark, monkeypatch):
         features.learn_categories(spark.range(4).select(F.col("id").cast("string")), ["id"])
 
 
-def test_biases_beat_movie_means_on_the_first_fold(spark):
-    ratings = sorted(read_records(sample_tables(), "ratings"), key=lambda row: row["line_no"])
+def test_biases_beat_movie_means_on_the_first_fold(spark, tables):
+    ratings = sorted(read_records(tables, "ratings"), key=lambda row: row["line_no"])
     cut = math.ceil(len(ratings) / 5)
     tested, training = (
         [row for row in part if None not in (row["user_id"], row["movie_id"]) and row["rating"] in range(1, 6)]
@@ -116,7 +119,7 @@ def test_biases_beat_movie_means_on_the_first_fold(spark):
     means = {movie: fmean(values) for movie, values in by_movie.items()}
     baseline = fmean((means.get(row["movie_id"], overall) - row["rating"]) ** 2 for row in tested)
 
-    result = rating_prediction(spark, sample_tables()).collect()
+    result = rating_prediction(spark, tables).collect()
 
     assert sorted(row.line_no for row in result) == [row["line_no"] for row in tested]
     assert all(1 <= row.prediction <= 5 for row in result)

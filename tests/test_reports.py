@@ -6,7 +6,8 @@ import pytest
 from broadsheet.jobs import corpus as jobs
 from broadsheet.operators import corpus, reports
 from broadsheet.plans.corpus import sample_articles
-from tests.support import assert_same_rows, frame, read_records, rows, sample_tables, write_files
+from tests.odd_tables import ARTICLES
+from tests.support import assert_same_rows, frame, read_records, rows, sample_tables, write_files, write_tables
 
 
 def article(title, content, category, images, date, comments):
@@ -117,3 +118,8 @@ def test_the_sample_consists_of_different_stored_articles(spark):
     stored = {(row["article_id"], row["title"], row["formatted_created_date"]) for row in articles}
     sample = {row[1:] for row in rows(sample_articles(spark, sample_tables()))}
     assert len(sample) == 25 and sample <= stored
+
+
+def test_a_corpus_smaller_than_the_sample_is_drawn_whole(spark, tmp_path):
+    sample = sample_articles(spark, write_tables(tmp_path, articles=ARTICLES))
+    assert_same_rows(sample.drop("place"), [(row[0], row[1], row[6]) for row in ARTICLES])

@@ -3,13 +3,22 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators import sketches
 from broadsheet.plans.flights import DELAY_QUANTILES, approx_delay_quantiles
 from broadsheet.plans.ratings import approx_movie_audience
 from broadsheet.plans.words import approx_frequent_words, approx_vocabulary_by_year
-from tests.support import frame, read_records, rows, sample_tables
+from tests import odd_tables
+from tests.support import frame, read_records, rows, sample_tables, write_tables
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, session, tmp_path_factory):
+    if request.param == "sample":
+        return sample_tables()
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
 
 
 def words_of(article):
@@ -20,12 +29,12 @@ def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_vocabulary_by_year(spark):
+def test_vocabulary_by_year(spark, tables):
     by_year, so_far = defaultdict(list), set()
-    for article in read_records(sample_tables(), "articles"):
+    for article in read_records(tables, "articles"):
         if article["formatted_created_date"] and words_of(article):
             by_year[article["formatted_created_date"].year] += words_of(article)
-    result = sorted(rows(approx_vocabulary_by_year(spark, sample_tables())))
+    result = sorted(rows(approx_vocabulary_by_year(spark, tables)))
     assert [row[:2] for row in result] == sorted((year, len(words)) for year, words in by_year.items())
     for year, _, vocabulary, vocabulary_so_far in result:
         so_far.update(by_year[year])
@@ -39,9 +48,9 @@ def assert_frequent(result, counts):
     assert all(counts[value] >= total / 2000 >= abs(estimate - counts[value]) for value, estimate in estimates.items())
 
 
-def test_frequent_words(spark):
-    counts = Counter(word for article in read_records(sample_tables(), "articles") for word in words_of(article))
-    assert_frequent(rows(approx_frequent_words(spark, sample_tables())), counts)
+def test_frequent_words(spark, tables):
+    counts = Counter(word for article in read_records(tables, "articles") for word in words_of(article))
+    assert_frequent(rows(approx_frequent_words(spark, tables)), counts)
 
 
 def test_frequent_values_among_far_more_than_a_sketch_holds(spark):
@@ -54,12 +63,12 @@ def test_no_values_are_frequent_in_an_empty_table(spark):
     assert rows(sketches.approx_frequent_values(frame(spark, "value string", [(None,)]), "value")) == []
 
 
-def test_movie_audiences(spark):
+def test_movie_audiences(spark, tables):
     raters = defaultdict(list)
-    for rating in read_records(sample_tables(), "ratings"):
+    for rating in read_records(tables, "ratings"):
         if rating["movie_id"] is not None and rating["user_id"] is not None:
             raters[rating["movie_id"]].append(rating["user_id"])
-    result = rows(approx_movie_audience(spark, sample_tables()))
+    result = rows(approx_movie_audience(spark, tables))
     assert {movie: count for movie, count, _ in result} == {movie: len(users) for movie, users in raters.items()}
     assert all(is_near(estimate, len(set(raters[movie]))) for movie, _, estimate in result)
 
@@ -69,12 +78,12 @@ def test_a_large_audience(spark):
     assert is_near(sketches.approx_distinct_by_key(ratings, "movie", "id").first().distinct_values, 500_000)
 
 
-def test_delay_quantiles(spark):
+def test_delay_quantiles(spark, tables):
     delays = defaultdict(list)
-    for flight in read_records(sample_tables(), "flights"):
+    for flight in read_records(tables, "flights"):
         if flight["cancelled"] == 0 and re.fullmatch("[+-]?[0-9]{1,9}", flight["arr_delay"] or ""):
             delays[flight["unique_carrier"]].append(int(flight["arr_delay"]))
-    result = rows(approx_delay_quantiles(spark, sample_tables()))
+    result = rows(approx_delay_quantiles(spark, tables))
     assert {row[0]: row[1] for row in result} == {carrier: len(values) for carrier, values in delays.items()}
     for carrier, size, *estimates in result:
         for share, estimate in zip(DELAY_QUANTILES.values(), estimates):
