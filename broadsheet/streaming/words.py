@@ -43,7 +43,7 @@ class RunningWordCounts(PerBatchJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.upsert(batch, batch_id)
         if self.shown_rows:
-            self.result().orderBy(*self._display_order()).show(self.shown_rows, truncate=False)
+            self._counts.read(batch_id).orderBy(*self._display_order()).show(self.shown_rows, truncate=False)
 
     def result(self) -> DataFrame:
         return self._counts.read()
