@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 from broadsheet.filesystem import Location
 from broadsheet.schemas import TABLES
 
-# The usual size of a Parquet row group, which only one task can read.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
+_MAX_SPREAD_BYTES = 64 * 1024 * 1024
+# Spark ignores files that are this much older than the newest one it has seen; by default, after seven days.
+_MAX_FILE_AGE = "100000d"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -23,11 +24,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Read Parquet files with the declared schema of the table ``name``.
 
-    Set ``spread`` before costly per-row work: a table too small to occupy every core is then shuffled
-    across them. Larger tables are never shuffled.
+    Set ``spread`` before costly per-row work; see :func:`spread_small_table`.
     """
     table = spark.read.schema(TABLES[name]).parquet(path)
-    return _spread(table, path) if spread else table
+    return spread_small_table(table, path) if spread else table
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -36,8 +36,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader that takes new files oldest first, that many per batch; 0 takes all that are waiting."""
-    reader = spark.readStream
+    """A reader that takes new files of any age, oldest first, that many per batch; 0 takes all that are waiting."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch > 0 else reader
 
 
@@ -52,14 +52,15 @@ def stream_table(
     reader = file_stream_reader(spark, files_per_batch).schema(TABLES[name])
     # The file source accepts a single file only through a glob, hence the braces.
     stream = reader.parquet(table_path(tables_dir, f"{{{name}}}"))
-    return _spread(stream, table_path(tables_dir, name)) if spread else stream
+    return spread_small_table(stream, table_path(tables_dir, name)) if spread else stream
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def spread_small_table(table: DataFrame, path: str) -> DataFrame:
+    """Shuffle a table of at most 64 MB across the cores that its few files would leave idle."""
     spark = table.sparkSession
     files, size = Location(spark, path).usage()
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else table
+    return table.repartition(tasks) if files < tasks and size <= _MAX_SPREAD_BYTES else table
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
