@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 from itertools import islice
 
 import pyarrow as pa
@@ -19,9 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
-_MARKUP = re.compile(
+MARKUP = re.compile(
     rf"""<(?:
         (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\Z)   # a script or style with its content
       | (/?[a-z][^\s/>]*+)(?:({_TAG_BODY})>|.*)                 # a tag's name and, unless cut off, its body
@@ -30,8 +31,9 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,17 @@ class Pick:
     every_container: bool = False
 
 
+def _unescape_attribute(value: str) -> str:
+    """Decode character references, but leave ``&section=`` and the like, which belong to a query string."""
+    return _REFERENCE.sub(lambda found: unescape(found[0]) if not found[1] or found[1] in html5 else found[0], value)
+
+
 class _Page:
     """A page as a sequence of tags; an element is the index of its start tag, and the page itself is -1."""
 
     def __init__(self, html: str):
         # Splitting gives each text followed by the three groups of the markup that ends it.
-        pieces = _MARKUP.split(html)
+        pieces = MARKUP.split(html)
         self._texts, tags, self._bodies = pieces[0::4], pieces[2::4], pieces[3::4]
         self._starts: dict[str, list[int]] = defaultdict(list)
         self._ends: dict[int, int] = {}
@@ -84,7 +91,7 @@ class _Page:
             if closing:
                 continue
             self._starts[name].append(index)
-            if name in _VOID_TAGS or (body.endswith("/") and _SELF_CLOSING.search(body)):
+            if name in VOID_TAGS or (body.endswith("/") and SELF_CLOSING.search(body)):
                 self._ends[index] = index
             else:
                 open_elements.append((name, index))
@@ -113,9 +120,9 @@ class _Page:
                     yield element
 
     def _attribute(self, element: int, wanted: str) -> str | None:
-        for name, *quoted_forms in _ATTRIBUTE.findall(self._bodies[element]):
+        for name, *quoted_forms in ATTRIBUTE.findall(self._bodies[element]):
             if name.lower() == wanted:
-                return unescape("".join(quoted_forms))
+                return _unescape_attribute("".join(quoted_forms))
         return None
 
     def _text(self, element: int) -> str:
