@@ -83,7 +83,16 @@ def degrees_of_separation(links: DataFrame, origin: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every ``vertex`` of an undirected network with the smallest id and the size of its component.
+    """Every ``vertex`` of an undirected network with the smallest id and the size of its component."""
+    groups = component_leaders(links)
+    components = groups.groupBy("leader").agg(
+        F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return groups.join(sized_for_join(components, groups), "leader").drop("leader")
+
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """A stored table of every ``vertex`` of an undirected network with a ``leader`` that its component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex joins a nearby leader, and the
     links between leaders form the next, smaller network. The number of iterations is logarithmic, however long
@@ -100,11 +109,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for leaders in reversed(contractions):
             merged = leaders.join(groups.toDF("leader", "final"), "leader", "left")
             groups = merged.select("vertex", F.coalesce("final", "leader").alias("leader"))
-        groups = materialize(groups, result_path)
-    components = groups.groupBy("leader").agg(
-        F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return groups.join(sized_for_join(components, groups), "leader").drop("leader")
+        return materialize(groups, result_path)
 
 
 def _undirected(links: DataFrame) -> DataFrame:
