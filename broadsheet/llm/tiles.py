@@ -59,7 +59,8 @@ def compare_within(rows: DataFrame, keys: Sequence[str], compare: Comparison, sc
     placed = placed.fillna({"parts": 1, "first": 0, "end": 1})
     part = F.col("first") + F.pmod(F.xxhash64("id"), "parts")
     foreign_parts = F.concat(_span(F.lit(0), F.col("first")), _span(F.expr("first + parts"), F.col("end")))
-    partners = F.when(F.col("clique") == NO_CLIQUE, _span(F.lit(0), F.col("end"))).otherwise(foreign_parts)
+    stays_apart = F.col("large") & (F.col("clique") != NO_CLIQUE)
+    partners = F.when(stays_apart, foreign_parts).otherwise(_span(F.lit(0), F.col("end")))
     tiled = placed.withColumn("partner", F.explode(partners)).select(
         *rows.columns,
         (part <= F.col("partner")).alias("is_left"),
