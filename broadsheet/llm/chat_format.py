@@ -89,7 +89,7 @@ def format_conversations(
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (chunk for batch in batches for chunk in pa.table(batch).to_batches(_PARTS_AT_ONCE)):
-            rendered = [_render(part, table, closing, template) for part in batch.to_pylist()]
+            rendered = [_render(part, costs, table, closing, template) for part in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rendered, _RENDERED).add_column(0, id_column, batch["conversation"].field(0))
 
     id_field = StructType().add(id_column, turns.schema[id_column].dataType)
@@ -155,25 +155,26 @@ def _border_states(spans: DataFrame, closing: np.ndarray, fan_in: int) -> DataFr
     )
 
 
-def _render(part: Mapping, table: np.ndarray, closing: np.ndarray, template: ChatTemplate) -> dict:
+def _render(
+    part: Mapping, costs: repair.RepairCosts, table: np.ndarray, closing: np.ndarray, template: ChatTemplate
+) -> dict:
     """A message is closed only when the next one opens, so a part may go on with the message before it."""
     given = part["roles"]
     states = repair.cheapest_states(table[given], part["first"], part["last"], closing)
     text, roles, spans = "", [], []
 
-    def advance(state: int, goal: int) -> str:
-        messages = [repair.ROLES[role] for role in repair.route(state, goal)]
-        roles.extend(messages)
-        frames = "".join(f"{template.end}\n{template.start}{role}\n" for role in messages)
+    def opened(state: int, messages: list[int]) -> str:
+        roles.extend(repair.ROLES[role] for role in messages)
+        frames = "".join(f"{template.end}\n{template.start}{repair.ROLES[role]}\n" for role in messages)
         return frames.removeprefix(f"{template.end}\n") if state == repair.START else frames
 
     for state, label, said in zip(states, states[1:], map(template.defused, part["texts"])):
-        text += (advance(state, label) or template.joint * bool(said)) + said
+        text += (opened(state, repair.messages_for(state, label, costs)) or template.joint * bool(said)) + said
         if label == repair.ASSISTANT and said:
             spans.append((len(text) - len(said), len(text)))
     cost = table[given, states[:-1], states[1:]].sum()
     if part["last"] is None:
-        text += f"{advance(states[-1], repair.ASSISTANT)}{template.end}\n"
+        text += f"{opened(states[-1], repair.closing_messages(states[-1]))}{template.end}\n"
         cost += closing[states[-1]]
     merged = sum(state == label for state, label in zip(states, states[1:]))
     relabelled = sum(role != label for role, label in zip(given, states[1:]))

@@ -27,15 +27,27 @@ class RepairCosts:
 
 
 def route(state: int, goal: int) -> list[int] | None:
-    """The fewest messages that lead from ``state`` to ``goal``: none if they are equal, None if there is no way."""
-    routes = [[state]]
+    """The fewest messages after ``state`` that end with one of the role ``goal``; None if there is no way."""
+    routes = [[role] for role in FOLLOWERS[state]]
     for found in routes:
         if found[-1] == goal:
-            return found[1:]
+            return found
         routes += [[*found, role] for role in FOLLOWERS[found[-1]] if role not in found]
     return None
 
 
+def messages_for(state: int, label: int, costs: RepairCosts) -> list[int] | None:
+    """The messages that a turn adds: empty ones and then its own, or none if it is cheaper to merge it."""
+    messages = route(state, label)
+    merges = state == label and (messages is None or costs.merge <= (len(messages) - 1) * costs.insert)
+    return [] if merges else messages
+
+
+def closing_messages(state: int) -> list[int]:
+    """The empty messages that end a conversation."""
+    return [] if state == ASSISTANT else route(state, ASSISTANT)
+
+
 def turn_costs(costs: RepairCosts) -> np.ndarray:
     """By a turn's role, the state before it and the role that it ends up with: the cost of the repairs.
 
@@ -43,7 +55,7 @@ def turn_costs(costs: RepairCosts) -> np.ndarray:
     """
     table = np.full((UNKNOWN_ROLE + 1, len(STATES), len(STATES)), np.inf)
     for role, state, label in np.ndindex(UNKNOWN_ROLE + 1, len(STATES), len(ROLES)):
-        messages = route(state, label)
+        messages = messages_for(state, label, costs)
         if messages is not None and label in (role, USER, ASSISTANT):
             naming = 0 if label == role else costs.guess if role == UNKNOWN_ROLE else costs.relabel
             table[role, state, label] = naming + ((len(messages) - 1) * costs.insert if messages else costs.merge)
@@ -51,8 +63,8 @@ def turn_costs(costs: RepairCosts) -> np.ndarray:
 
 
 def closing_costs(costs: RepairCosts) -> np.ndarray:
-    """By state, the cost of the empty messages that end the conversation."""
-    return np.array([len(route(state, ASSISTANT)) * costs.insert for state in STATES])
+    """By state, the cost of its :func:`closing_messages`."""
+    return np.array([len(closing_messages(state)) * costs.insert for state in STATES])
 
 
 def chain(steps: Sequence[np.ndarray]) -> np.ndarray:
