@@ -1,5 +1,6 @@
 """Column expressions and small DataFrame helpers that several operators share."""
 
+from collections.abc import Mapping, Sequence
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,15 @@ def digest(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
+def restored(names: Sequence[str], results: Mapping[str, Column]) -> list[Column]:
+    """The caller's columns, which travel in the struct ``row`` so that no name can clash, and then the ``results``.
+
+    A result takes the place of a column of its name.
+    """
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return list((columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
+
+
 def bounded_sample(df: DataFrame, key: Column | str, max_rows: int, seed: int = 0) -> DataFrame:
     """The ``max_rows`` rows with the smallest hashes of ``key``: uniform, repeatable and blind to partitioning.
 

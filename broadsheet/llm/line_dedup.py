@@ -6,7 +6,7 @@ Everything here is a built-in Spark expression; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.columns import ASCII_SPACE, ascii_lower, digest, or_empty
+from broadsheet.llm.columns import ASCII_SPACE, ascii_lower, digest, or_empty, restored
 from broadsheet.workspace import materialize
 
 
@@ -29,29 +29,28 @@ def drop_common_lines(
 
     Lines are counted by their hashes, so the texts are shuffled only once, to meet the positions that they lose.
     """
-    rows = docs.select(
-        F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content")).alias("document"),
-        F.struct("*").alias("row"),
-    )
-    lines = F.split(or_empty(F.col("row")[text_column]), "\n")
-    dropped = _common_positions(_hashed_lines(rows, lines, min_length), min_documents)
-    marked = rows.join(dropped.hint("shuffle_hash"), "document", "left").select(
-        "row", lines.alias("lines"), F.coalesce("positions", F.array().cast("array<int>")).alias("positions")
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    cleaned = (
-        F.col("row")
-        .withField(text_column, F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size("positions").cast("long"))
-    )
-    return marked.select(F.inline(F.array(cleaned)))
+    document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content")).alias("document")
+    hashed = _hashed_lines(docs.select(document, _lines(F.col(text_column))), min_length)
+    dropped = _common_positions(hashed, min_documents).hint("shuffle_hash")
+    marked = docs.select(document, F.struct("*").alias("row")).join(dropped, "document", "left")
+    marked = marked.select("row", _lines(F.col("row")[text_column]), F.coalesce("positions", F.array()).alias("dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    results = {
+        text_column: F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.size("dropped").cast("long"),
+    }
+    return marked.select(restored(docs.columns, results))
 
 
-def _hashed_lines(rows: DataFrame, lines: Column, min_length: int) -> DataFrame:
+def _lines(text: Column) -> Column:
+    return F.split(or_empty(text), "\n").alias("lines")
+
+
+def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The stored ``document, position, hash`` of every line that is long enough to be dropped."""
-    stripped = F.transform(lines, lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
-    exploded = rows.select("document", F.posexplode(stripped).alias("position", "line"))
+    stripped = F.transform("lines", lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
+    exploded = docs.select("document", F.posexplode(stripped).alias("position", "line"))
     long_enough = exploded.where(F.length("line") >= min_length)
     return materialize(long_enough.select("document", "position", digest(ascii_lower(F.col("line"))).alias("hash")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import offsets_of, scramble
-from broadsheet.llm.columns import ascii_word_count
+from broadsheet.llm.columns import ascii_word_count, restored
 from broadsheet.workspace import materialize
 
 Source = str | None
@@ -192,12 +192,13 @@ def mixed_documents(docs: DataFrame, plan: MixPlan) -> DataFrame:
     The last document that a source gives may end early, after a whole word. Other columns pass through, except
     that the three results replace columns of their names.
     """
-    rows = docs.select(plan.key.alias("document"), F.struct("*").alias("row"))
+    # With keys of exactly the same type, the window and the join share one shuffle of the texts.
+    key = plan.key.cast(plan.draws.schema["document"].dataType)
+    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
     repetition = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     used = rows.withColumn("repetition", repetition).where("repetition = 1").join(plan.draws, "document")
     text = F.col("row")[plan.text_column]
     first_words = F.array_join(F.slice(F.split(text, _WORD_END), 1, F.col("taken").cast("int")), "")
-    mixed = F.col("row").withField(plan.text_column, F.when(F.expr("taken < size"), first_words).otherwise(text))
-    for name in ("epoch", "shard", "position"):
-        mixed = mixed.withField(name, F.col(name))
-    return used.repartition("shard").sortWithinPartitions("shard", "position").select(F.inline(F.array(mixed)))
+    results = {name: F.col(name) for name in ("epoch", "shard", "position")}
+    results[plan.text_column] = F.when(F.expr("taken < size"), first_words).otherwise(text)
+    return used.select(restored(docs.columns, results)).repartition("shard").sortWithinPartitions("shard", "position")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.llm.columns import restored
 from broadsheet.workspace import materialize
 
 CAPACITY = 2048
@@ -71,8 +72,8 @@ def pack_pieces(
 
     dealt = _with_group(items, groups, group_pieces)
     places = dealt.groupBy("group").applyInArrow(pack_group, "serial long, sequence_id long, offset long")
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(places, "serial", "left").select(F.inline(F.array(placed)))
+    results = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return stored.join(places.hint("shuffle_hash"), "serial", "left").select(restored(pieces.columns, results))
 
 
 def _with_group(items: DataFrame, groups: int, group_pieces: int) -> DataFrame:
