@@ -11,6 +11,8 @@ from broadsheet.llm.html_blocks import PATH_FEATURES, SHAPE_FEATURES, WORD_FEATU
 PATH_WIDTH, WORD_WIDTH, STATE_WIDTH = 24, 8, 32
 
 _INPUT_WIDTH = PATH_WIDTH + WORD_WIDTH + SHAPE_FEATURES + 1
+# Added to a block's word count when its word vectors are averaged, so that one chance word cannot decide.
+_WORD_DAMPING = 4
 _LEARNING_RATE = 0.012
 
 
@@ -40,7 +42,7 @@ class BlockLabeller:
     def _inputs(self, blocks: Blocks) -> np.ndarray:
         paths = np.tanh(sum_by_owner(self.paths.take(blocks.paths.features, axis=0), blocks.paths.counts))
         words = sum_by_owner(self.words.take(blocks.words.features, axis=0), blocks.words.counts)
-        words /= blocks.words.counts.clip(min=1)[:, None]
+        words /= blocks.words.counts[:, None] + _WORD_DAMPING
         return np.hstack([paths[blocks.path_of_block], words, blocks.shapes, np.ones_like(words[:, :1])])
 
     def _read(self, inputs: np.ndarray, page_lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
@@ -87,7 +89,7 @@ class BlockLabeller:
         at_bags = np.zeros((len(blocks.paths.counts), PATH_WIDTH), inputs.dtype)
         np.add.at(at_bags, blocks.path_of_block, at_path * (1 - inputs[:, :PATH_WIDTH] ** 2))
         _spread_over_bags(found.paths, blocks.paths, at_bags)
-        _spread_over_bags(found.words, blocks.words, at_words / blocks.words.counts.clip(min=1)[:, None])
+        _spread_over_bags(found.words, blocks.words, at_words / (blocks.words.counts[:, None] + _WORD_DAMPING))
         return found
 
 

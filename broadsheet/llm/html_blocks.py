@@ -30,6 +30,8 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 _NAMING = re.compile("class|id|role|hidden|none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+# Names such as has-sidebar or tag-social say nothing about the element that bears them.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -124,7 +126,7 @@ class _Splitter:
         key = (parent.number, tag, body if body and _NAMING.search(body) else "")
         if key not in self.paths:
             attributes = {name.lower(): "".join(forms) for name, *forms in ATTRIBUTE.findall(key[2])}
-            naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            naming = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
             names = [f".{word.lower()[:size]}" for word in _NAME_WORD.findall(naming) for size in (4, 7)]
             hidden = tag in _UNSEEN or "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
             own = _hashed([f">{tag}", f"{parent.tag}>{tag}", *(f">{name}" for name in names)])

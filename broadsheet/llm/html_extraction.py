@@ -19,20 +19,23 @@ from broadsheet.llm.html_layouts import random_page
 _BATCH_PAGES = 24
 _SLICE_BYTES = 1 << 20
 _PROSE_PER_PAGE = 16
-_PROSE_WORDS = range(4, 200)
+_PROSE_CHARACTERS = 1200
 
 
 def self_labelled_pages(
-    pages: DataFrame, count: int = 2400, sample_pages: int = 256, seed: int = 0, html_column: str = "html"
+    pages: DataFrame, count: int = 4800, sample_pages: int = 256, seed: int = 0, html_column: str = "html"
 ) -> DataFrame:
     """``count`` pages ``html, text`` to train on where nobody has labelled any; see :mod:`html_layouts`.
 
-    Their prose comes from at most ``sample_pages`` of the given pages, chosen by a hash.
+    Their prose is a few passages from each of at most ``sample_pages`` of the given pages, chosen by a hash.
     """
 
     def prose_of(batch: pa.Array) -> pa.Array:
-        found = ([text for text in split_pages([html.as_py()]).texts if text.count(" ") in _PROSE_WORDS] for html in batch)
-        return pa.array([Random(seed).sample(texts, min(len(texts), _PROSE_PER_PAGE)) for texts in found], pa.list_(pa.string()))
+        found = []
+        for page in batch.to_pylist():
+            texts = [text[:_PROSE_CHARACTERS].strip() for text in split_pages([page]).texts if text.count(" ") > 3]
+            found.append(Random(seed).sample(texts, min(len(texts), _PROSE_PER_PAGE)))
+        return pa.array(found, pa.list_(pa.string()))
 
     sample = bounded_sample(pages.select(readable(html_column).alias("html")), "html", sample_pages, seed)
     texts = sample.select(F.explode(F.arrow_udf(prose_of, "array<string>")("html")))
@@ -48,8 +51,8 @@ def self_labelled_pages(
 
 def fit_block_labeller(
     labelled: DataFrame,
-    max_training_pages: int = 2400,
-    steps: int = 400,
+    max_training_pages: int = 4800,
+    steps: int = 600,
     seed: int = 0,
     html_column: str = "html",
     text_column: str = "text",

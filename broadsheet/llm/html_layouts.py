@@ -6,30 +6,32 @@ such hints where there are any and the page's structure where there are none.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from html import escape
 from random import Random
 
 # For each region of a page: the elements, and the words in class, id and role, by which sites commonly mark it.
 REGIONS = {
-    "frame": ("div main section", "page wrapper container site layout row inner grid main content columns"),
-    "article": ("article article main", "article post entry story content main-content post-body hentry blog-post"),
+    "frame": ("div main section", "page wrapper wrap container site layout row col inner main content main-and-sidebar"),
+    "article": ("article article main", "article post entry story content main main-content post-body blog-post"),
+    "title": ("div", "title headline entry-title post-title"),
     "text": ("div section", "entry-content article-body post-content text body story-text prose section lead"),
     "header": ("header", "header masthead site-header top topbar branding banner logo head"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb crumbs pagination pager links tags toolbar"),
-    "notice": ("div dialog aside", "cookie-banner consent notice gdpr alert popup modal overlay disclaimer paywall"),
-    "advert": ("div aside", "ad ads advert advertisement ad-slot sponsored sponsor promo banner adbox"),
-    "sidebar": ("aside", "sidebar side widget rail aside complementary secondary popular trending"),
+    "menu": ("nav", "nav menu navbar navigation main-menu breadcrumb crumbs pagination pager links tags toolbar"),
+    "notice": ("div dialog aside", "cookie-banner cookies consent notice gdpr alert dialog popup modal disclaimer"),
+    "advert": ("div aside", "ad ad ads advert advertisement ad-slot sponsored sponsor promo banner adbox"),
+    "sidebar": ("aside", "sidebar sidebar side widget rail aside complementary secondary popular trending"),
     "teasers": ("aside section", "related related-posts recommended more read-more teasers share social"),
-    "comments": ("section div", "comments comment-list discussion responses replies thread reviews feedback"),
-    "comment": ("article div li", "comment comment-body reply response message user-comment"),
-    "form": ("form", "newsletter subscribe signup search login form contact"),
+    "comments": ("section div", "comments comments comment-list discussion responses replies thread reviews feedback"),
+    "comment": ("article div li", "comment comment comment-body comment-text reply response message user-comment"),
+    "form": ("section div", "newsletter subscribe signup search login form contact"),
     "byline": ("div footer", "byline meta author dateline post-meta"),
-    "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
+    "footer": ("footer", "footer footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
 # What such regions commonly say.
 STOCK_PHRASES = {
     "menu": "Home|News|About us|Contact|Log in|Search|Next|Previous|Privacy policy|Terms of use|Skip to content",
-    "notice": "We use cookies to improve your experience.|By using this site you accept cookies.|Please enable JavaScript",
+    "notice": "We use cookies to improve your experience.|By using this site you accept cookies.|Enable JavaScript",
     "advert": "Advertisement|Sponsored|Buy now and save!|Special offer: click here",
     "teasers": "Related articles|Read more|Most popular|You may also like|Share this|Follow us|Recent posts",
     "comments": "Comments|3 comments|Leave a reply|Join the discussion|Reader comments",
@@ -37,30 +39,33 @@ STOCK_PHRASES = {
     "footer": "© 2024|Copyright 2023. All rights reserved.|Powered by|Back to top",
 }
 
+Part = Callable[[], str]
 
-class _Layout:
-    """One random page. ``main_text`` gathers the blocks of its article, in page order."""
+
+class _Site:
+    """A random house style, and the means to write elements in it."""
 
     def __init__(self, random: Random, prose: Sequence[str]):
         self.random, self.prose = random, prose
-        self.main_text: list[str] = []
         self.by_element, self.by_name = random.choice([(1, 0), (1, 0.5), (1, 1), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
-        self.stock, self.coded = random.choice([0, 0.3, 0.8]), random.choice([0, 0.5, 1])
-        self.paragraph_tag = random.choice(["p"] * 8 + ["div", "br"])
+        self.stock, self.coded = random.choice([0, 0, 0.3, 0.8]), random.choice([0, 0.5, 1])
+        self.in_table = not self.by_element and self.chance(0.25)
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
-    def some(self, *parts: tuple[float, Callable[[], str]]) -> str:
+    def pick(self, choices: str) -> str:
+        return self.random.choice(choices.split())
+
+    def some(self, *parts: tuple[float, Part]) -> str:
         """Each part with its probability, in random order."""
-        return "".join(make() for probability, make in self.random.sample(parts, len(parts)) if self.chance(probability))
+        return "".join(make() for likelihood, make in self.random.sample(parts, len(parts)) if self.chance(likelihood))
 
-    def repeat(self, make: Callable[[], str], fewest: int, most: int) -> str:
+    def repeat(self, make: Part, fewest: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(fewest, most)))
 
     def words(self, fewest: int, most: int) -> str:
-        words = self.random.choice(self.prose).split(" ", 2 * most)[: 2 * most]
-        count = self.random.randint(fewest, most)
+        words, count = self.random.choice(self.prose).split(" "), self.random.randint(fewest, most)
         return " ".join(words[:count] if self.chance(0.5) else words[-count:])
 
     def says(self, region: str, fewest: int, most: int) -> str:
@@ -68,17 +73,21 @@ class _Layout:
         return self.random.choice(STOCK_PHRASES[region].split("|")) if stock else escape(self.words(fewest, most))
 
     def element(self, tags: str, inside: str, name: str = "") -> str:
-        tag = self.random.choice(tags.split())
+        tag = self.pick(tags)
         if not name and tag == "div" and self.chance(self.coded):
             name = "".join(self.random.choices("bcdfgkqvxz0123456789-", k=self.random.randint(2, 6)))
-        naming = f' {self.random.choice(["class", "id"])}="{name}"' if name else ""
-        return f"<{tag}{naming}>{inside}</{tag}>"
+        return f'<{tag} class="{name}">{inside}</{tag}>' if name else f"<{tag}>{inside}</{tag}>"
 
-    def region(self, region: str, inside: str, named: float = 0) -> str:
+    def region(self, region: str, inside: str, named: float = 0, plain: str = "div") -> str:
+        """A region marked as the site marks them, but by a name with at least the probability ``named``."""
         tags, names = REGIONS[region]
-        name = self.random.choice(names.split()) if self.chance(max(self.by_name, named)) else ""
-        inside = self.element("div", inside) if self.chance(0.15) else inside
-        return self.element(tags if self.chance(self.by_element) else "div", inside, name)
+        name = self.pick(names) if self.chance(max(self.by_name, named)) else ""
+        inside = self.element("div", inside) if plain == "div" and self.chance(0.15) else inside
+        return self.element(tags if self.chance(self.by_element) else plain, inside, name)
+
+
+class _Surroundings(_Site):
+    """All that is not main text. ``plain`` is the element that holds a region where no HTML5 element does."""
 
     def links(self, region: str, most_words: int) -> str:
         links = [f"<a>{self.says(region, 1, most_words)}</a>" for _ in range(self.random.randint(1, 7))]
@@ -86,35 +95,41 @@ class _Layout:
             return self.element("ul ul ol", "".join(f"<li>{link}</li>" for link in links))
         return self.random.choice([" ", " | ", " &gt; ", "<br>"]).join(links)
 
+    def line(self, region: str) -> str:
+        """A sentence or two, perhaps with a link or in small print."""
+        text = self.says(region, 2, self.random.choice([8, 25, 90]))
+        linked = [f"<a>{text}</a>", f"{text} <a>{self.says('menu', 1, 3)}</a>"]
+        return self.random.choice([text] * 4 + linked + [self.element("small span font i", text)])
+
     def blurb(self, region: str) -> str:
-        """A sentence or two, bare or in paragraphs, perhaps with a link."""
-        text = self.says(region, 3, 40)
-        text = self.random.choice([text, text, text, f"<a>{text}</a>", f"{text} <a>{self.says('menu', 1, 3)}</a>"])
-        return text if self.chance(0.5) else self.element("p p p div span small", text)
+        return self.line(region) if self.chance(0.5) else self.element("p p p div center", self.line(region))
 
     def heading(self, region: str) -> str:
         return self.element("h2 h3 h3 h4 div", self.says(region, 1, 4)) if self.chance(0.6) else ""
 
-    def menu(self) -> str:
-        return self.region("menu", self.links("menu", 2))
+    def button(self) -> str:
+        return self.element("button", self.says("form", 1, 2))
+
+    def menu(self, plain: str = "div") -> str:
+        return self.region("menu", self.links("menu", 2), plain=plain)
 
-    def header(self) -> str:
+    def header(self, plain: str = "div") -> str:
         name = self.says("header", 1, 4)
         logo = self.element("div div p h1 h2 span", f"<a>{name}</a>" if self.chance(0.6) else name)
-        return self.region("header", logo + self.some((0.3, lambda: self.blurb("header")), (0.5, self.menu), (0.15, self.form)))
+        more = self.some((0.3, partial(self.blurb, "header")), (0.5, self.menu), (0.15, self.form))
+        return self.region("header", logo + more, plain=plain)
 
-    def notice(self, named: float = 0) -> str:
-        return self.region("notice", self.blurb("notice") + self.some((0.5, self.button)), named)
-
-    def advert(self, named: float = 0.4) -> str:
-        return self.region("advert", self.some((0.2, lambda: self.heading("advert"))) + self.blurb("advert"), named)
-
-    def button(self) -> str:
-        return self.element("button", self.says("form", 1, 2))
+    def insert(self, region: str, named: float = 0.4) -> str:
+        """An advert or a notice."""
+        if self.chance(0.15):
+            return self.element("p", self.line(region), self.pick(REGIONS[region][1]))
+        heading = self.heading(region) if self.chance(0.2) else ""
+        return self.region(region, heading + self.blurb(region) + self.some((0.25, self.button)), named)
 
     def form(self) -> str:
         fields = self.repeat(lambda: self.element("label label p div", self.says("form", 1, 12)) + "<input>", 0, 2)
-        form = self.element("form", self.some((0.4, lambda: self.blurb("form"))) + fields + self.some((0.8, self.button)))
+        inside = self.some((0.4, partial(self.blurb, "form"))) + fields + self.some((0.8, self.button))
+        form = self.element("form", inside)
         return self.region("form", self.heading("form") + form) if self.chance(0.4) else form
 
     def teasers(self) -> str:
@@ -125,88 +140,128 @@ class _Layout:
         listed = self.links("teaser", 9) if self.chance(0.65) else self.repeat(teaser, 1, 4)
         return self.region("teasers", self.heading("teasers") + listed)
 
-    def sidebar(self, named: float = 0) -> str:
+    def sidebar(self, plain: str = "div", named: float = 0) -> str:
         def about() -> str:
-            return self.heading("teasers") + self.repeat(lambda: self.element("p", self.says("sidebar", 8, 70)), 1, 2)
+            return self.heading("teasers") + self.repeat(lambda: self.element("p", self.says("sidebar", 8, 120)), 1, 2)
 
-        boxes = self.some((0.7, self.teasers), (0.5, about), (0.3, self.advert), (0.2, self.form), (0.2, self.menu))
-        return self.region("sidebar", boxes, named)
+        boxes = self.some((0.5, self.teasers), (0.6, about), (0.3, partial(self.links, "teaser", 6)), (0.2, self.form))
+        return self.region("sidebar", boxes + self.some((0.2, partial(self.insert, "advert"))), named, plain)
 
     def comments(self) -> str:
-        author_tag, text_tag = self.random.choice("div p h4 span b cite a".split()), self.random.choice(["p", "p", "div"])
-        signed, answerable = self.chance(0.75), self.chance(0.3)
-        frame = self.region("comment", "{}") if signed or self.chance(0.8) or self.by_name < 1 else "{}"
+        author_tag, text_tag = self.pick("div p h4 span b cite a"), self.pick("p p p div blockquote")
+        signed, answerable = self.chance(0.7), self.chance(0.3)
+        frame = self.region("comment", "{}") if self.by_name < 1 or self.chance(0.7) else "{}"
 
         def comment() -> str:
-            author = self.element(author_tag, self.says("author", 1, 3) + " says:" * self.chance(self.stock)) * signed
-            text = self.repeat(lambda: self.element(text_tag, self.says("comment", 3, 120)), 1, 1 + self.chance(0.3))
+            author = self.element(author_tag, self.says("author", 1, 4) + " says:" * self.chance(self.stock)) * signed
+            text = self.repeat(lambda: self.element(text_tag, self.says("comment", 3, 150)), 1, 1 + self.chance(0.3))
             return frame.format(author + text + "<a>Reply</a>" * answerable)
 
-        return self.region("comments", self.heading("comments") + self.repeat(comment, 1, 7) + self.some((0.3, self.form)))
+        thread = self.heading("comments") + self.repeat(comment, 1, 6) + self.some((0.3, self.form))
+        return self.region("comments", thread)
+
+    def footer(self, plain: str = "div") -> str:
+        if plain == "div" and self.chance(0.15 * self.by_name):
+            return self.element("p", self.line("footer"), self.pick(REGIONS["footer"][1]))
+        inside = self.some((0.9, partial(self.blurb, "footer")), (0.4, self.menu), (0.1, self.form))
+        return self.region("footer", inside, plain=plain)
+
 
-    def footer(self) -> str:
-        return self.region("footer", self.some((0.9, lambda: self.blurb("footer")), (0.4, self.menu), (0.1, self.form)))
+class _Page(_Surroundings):
+    """An article in its surroundings. ``main_text`` gathers the article's blocks, in page order."""
+
+    def __init__(self, random: Random, prose: Sequence[str]):
+        super().__init__(random, prose)
+        self.main_text: list[str] = []
+        self.paragraph_tag = self.pick("p p br" if self.in_table else "p p p p p p p div div br")
 
-    def kept(self, tag: str, text: str) -> str:
+    def kept(self, tag: str, fewest: int, most: int) -> str:
         """A block of the article, perhaps with emphasis or a link, and perhaps without its end tag."""
-        self.main_text.append(text)
-        words = escape(text).split(" ")
+        self.main_text.append(self.words(fewest, most))
+        words = escape(self.main_text[-1]).split(" ")
         if self.chance(0.3):
-            inline, start = self.random.choice("a a b em i span strong code".split()), self.random.randrange(len(words))
+            inline, start = self.pick("a a b b em i span strong code"), self.random.randrange(len(words))
             start, end = (0, len(words)) if inline != "a" and self.chance(0.5) else (start, start + 3)
-            words[start:end] = [f"<{inline}>{' '.join(words[start:end])}</{inline}>"]
+            words[start:end] = [self.element(inline, " ".join(words[start:end]))]
         inside = " ".join(words)
         if tag == "br":
             return f"<br>{inside}<br>"
+        if tag in REGIONS:
+            return self.region(tag, inside)
         return f"<p>{inside}<br>" if tag == "p" and self.chance(0.1) else f"<{tag}>{inside}</{tag}>"
 
+    def paragraph(self) -> str:
+        return self.kept(self.paragraph_tag, *((1, 12) if self.chance(0.2) else (200, 200)))
+
     def passage(self) -> str:
         def items(tag: str, most_words: int) -> str:
-            return self.repeat(lambda: self.kept(tag, self.words(1, most_words)), 2, 4)
-
-        choices = {
-            lambda: self.kept(self.paragraph_tag, self.words(200, 200)): 66,
-            lambda: self.kept(self.paragraph_tag, self.words(1, 12)): 10,
-            lambda: self.kept(self.random.choice(["h2", "h2", "h3", "h4"]), self.words(1, 8)) + self.passage(): 9,
-            lambda: self.element("ul ol", items("li", 25)): 5,
-            lambda: self.element("blockquote", self.kept("p", self.words(5, 50))): 2,
-            lambda: self.kept(self.random.choice(["blockquote", "pre"]), self.words(5, 50)): 3,
-            lambda: self.element("table", f"<tr>{items('th', 2)}<tr>{items('td', 5)}<tr>{items('td', 5)}"): 2,
-            lambda: self.element("figure", "<img>" + self.kept("figcaption", self.words(3, 15))): 2,
-            lambda: self.element("dl", self.kept("dt", self.words(1, 3)) + self.kept("dd", self.words(3, 25))): 1,
+            return self.repeat(partial(self.kept, tag, 1, most_words), 2, 4)
+
+        shares = {
+            self.paragraph: 70,
+            lambda: self.kept(self.pick("h2 h2 h3 h4"), 1, 8) + self.paragraph(): 11,
+            lambda: self.element("ul ol", items("li", 25)): 7,
+            lambda: self.element("blockquote", self.kept("p", 5, 50)): 2,
+            lambda: self.kept(self.pick("blockquote pre"), 5, 50): 4,
+            lambda: self.element("table", f"<tr>{items(self.pick('th td'), 2)}<tr>{items('td', 5)}"): 3,
+            lambda: self.element("figure", "<img>" + self.kept("figcaption", 3, 15)): 2,
+            lambda: self.element("dl", self.kept("dt", 1, 3) + self.kept("dd", 3, 25)): 1,
         }
-        return self.random.choices(list(choices), list(choices.values()))[0]()
+        return self.random.choices(list(shares), list(shares.values()))[0]()
+
+    def interruptions(self) -> str:
+        """What sites put inside an article. Prose there is always marked, or nobody could tell it apart."""
+        advert, notice = (partial(self.insert, region, 1) for region in ("advert", "notice"))
+        box = partial(self.sidebar, named=self.by_element < 1)
+        return self.some((0.25, advert), (0.05, notice), (0.1, self.teasers), (0.08, self.form), (0.08, box))
+
+    def article(self, plain: str = "div") -> str:
+        sectioned, busy, varied = self.chance(0.2), self.chance(0.55), self.chance(0.65)
 
-    def article(self) -> str:
         def run() -> str:
-            insets = [(0.3, lambda: self.advert(0.8)), (0.1, self.teasers), (0.06, self.form)]
-            insets += [(0.06, lambda: self.sidebar(1 - self.by_element // 1)), (0.03, lambda: self.notice(1))]
-            passages = self.repeat(self.passage, 1, 5)
-            return (self.region("text", passages) if sectioned else passages) + (self.some(*insets) if busy else "")
-
-        sectioned, busy = self.chance(0.2), self.chance(0.6)
-        top = self.kept(self.random.choice(["h1"] * 6 + ["h2"]), self.words(1, 14)) if self.chance(0.9) else ""
-        top += self.some((0.2, lambda: self.region("byline", self.says("author", 2, 6), 1)))
+            passages = self.repeat(self.passage if varied else self.paragraph, 1, 5)
+            return (self.region("text", passages) if sectioned else passages) + (self.interruptions() if busy else "")
+
+        title_tag = "br" if self.paragraph_tag == "br" and self.chance(0.4) else self.pick("h1 h1 h1 h1 h1 h2 title")
+        top = self.kept(title_tag, 1, 14) if self.chance(0.9) else ""
+        top += self.region("byline", self.says("author", 2, 6), 1) if self.chance(0.15) else ""
         top = self.element("header div" if self.by_element else "div", top) if self.chance(0.2) else top
         text = self.repeat(run, 1, self.random.choice([1, 3, 3, 8]))
-        text = self.region("text", text) if self.chance(0.35) else text
-        end = self.some((0.2, self.menu), (0.15, self.teasers), (0.15, self.comments)) if busy else ""
-        return top + self.region("article", text + end) if self.chance(0.1) else self.region("article", top + text + end)
+        text = self.region("text", text) if self.chance(0.3) else text
+        if busy:
+            closing = 0.2 * (max(self.by_element, self.by_name) == 1)
+            text += self.some((0.2, self.menu), (0.15, self.teasers), (0.15, self.comments), (closing, self.footer))
+        if plain == "div" and self.chance(0.12):
+            return top + (self.region("article", text) if self.chance(0.7) else text)
+        return self.region("article", top + text, plain=plain)
+
+    def table(self) -> str:
+        """A page laid out in table cells."""
+        header, menu, sidebar = (partial(make, "td") for make in (self.header, self.menu, self.sidebar))
+        columns = self.some((0.5, menu), (0.3, sidebar)) + self.article("td") + self.some((0.5, sidebar))
+        comments, footer = self.some((0.3, lambda: f"<td>{self.comments()}")), self.chance(0.5)
+        rows = f"<tr>{self.some((0.4, header), (0.4, menu))}<tr>{columns}<tr>{comments}<tr>{self.footer('td') * footer}"
+        table = self.element("table", self.element("tbody", rows) if self.chance(0.3) else rows)
+        return self.some((0.2, self.header)) + table + ("" if footer else self.footer(self.pick("div center")))
 
     def page(self) -> str:
-        top = self.some((0.7, self.header), (0.7, self.menu), (0.3, self.notice), (0.3, self.advert))
-        middle = self.some((0.2, self.menu), (0.2, self.advert)) + self.article()
-        middle += self.some((0.45, self.comments), (0.25, self.teasers), (0.2, self.advert), (0.15, self.form))
-        columns = [self.some((0.25, self.sidebar)), middle, self.some((0.45, self.sidebar))]
-        bottom = self.some((0.1, self.advert)) + self.some((0.9, self.footer), (0.2, self.notice))
-        if not self.by_element and self.chance(0.2):
-            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
-        columns[1] = self.region("frame", middle) if self.chance(0.4) else middle
-        body = self.region("frame", "".join(columns)) if self.chance(0.4) else "".join(columns)
-        return self.region("frame", top + body + bottom) if self.chance(0.3) else top + body + bottom
+        if self.in_table:
+            return self.table()
+        advert, notice = (partial(self.insert, region) for region in ("advert", "notice"))
+
+        def framed(inside: str) -> str:
+            return self.region("frame", inside) if self.chance(0.35) else inside
+
+        middle = self.some((0.2, self.menu), (0.2, advert)) + self.article()
+        middle += self.some((0.35, self.comments), (0.25, self.teasers), (0.2, advert), (0.15, self.form))
+        columns = self.some((0.25, self.sidebar)) + framed(middle) + self.some((0.45, self.sidebar))
+        top = self.some((0.7, self.header), (0.7, self.menu), (0.3, notice), (0.3, advert))
+        bottom = self.some((0.12, self.comments), (0.1, advert)) + self.some((0.9, self.footer), (0.2, notice))
+        page = framed(top + framed(columns) + bottom)
+        return self.element("form", page) if self.chance(0.03) else page
 
 
 def random_page(prose: Sequence[str], seed: int) -> tuple[str, str]:
     """The HTML and the main text of a page made of ``prose``, which holds non-empty texts with single spaces."""
-    layout = _Layout(Random(seed), prose)
-    return layout.page(), "\n".join(layout.main_text)
+    page = _Page(Random(seed), prose)
+    return page.page(), "\n".join(page.main_text)
