@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +34,8 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def head(self, size: int) -> bytes:
-        """The first bytes of this file."""
-        with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readNBytes(size))
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def rename_to(self, target: "Location") -> None:
         """Move to ``target``, which must not exist yet."""

@@ -37,7 +37,7 @@ def tokens_ascii(text: Column | str, keep_empty: bool = True) -> Column:
 
     White space at either end of the text gives an empty token unless ``keep_empty`` is off.
     """
-    tokens = F.split(F.lower(F.regexp_replace(text, r"[^\p{Alnum}\s]+", "")), r"\s+")
+    tokens = F.split(F.lower(F.regexp_replace(text, r"[^a-zA-Z0-9\s]+", "")), r"\s+")
     return tokens if keep_empty else F.array_remove(tokens, "")
 
 

@@ -1,40 +1,38 @@
-"""Jobs on JSON exports of the article corpus."""
+"""Jobs on the article corpus.
+
+Where a job takes ``articles``, that may be JSON files, a Parquet table, a store by year or a crawled corpus.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.text import tokens_word
 from broadsheet.operators import reports
-from broadsheet.operators.corpus import BUSY_COMMENTS, LONG_WORD_LENGTH
+from broadsheet.operators.corpus import BUSY_COMMENTS, LONG_WORD_LENGTH, PUBLISHED, publication_year
 from broadsheet.operators.ranking import DEFAULT_SEED
 from broadsheet.operators.words import top_words
-from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
+from broadsheet.schemas import ARTICLE_FIELDS, TABLES
 from broadsheet.sources.article_store import ArticleStore
+from broadsheet.sources.articles import read_articles
 from broadsheet.sources.json_audit import audit_json_files
-from broadsheet.sources.json_files import read_collection, read_concatenated_json, read_json_array, to_json_messages
-from broadsheet.sources.tables import read_table
+from broadsheet.sources.json_files import read_collection, to_json_messages
 from broadsheet.sources.text_files import with_ids, write_text_parts
 from broadsheet.workspace import materialize
 
 
-def _load_export(spark: SparkSession, export: str, *fields: str) -> DataFrame:
-    """Parse JSON arrays once into a table, from which each statistic reads only its own columns."""
-    articles = read_json_array(spark, export, TABLES["articles"])
-    return with_ids(articles.select("article_id", *fields) if fields else articles, "article_id")
-
-
-def report_corpus(spark: SparkSession, export: str, word_year: int = 2021) -> DataFrame:
-    """Report the size, dates, categories, comments and words of articles in JSON array files."""
-    return reports.corpus_report(_load_export(spark, export), word_year)
+def report_corpus(spark: SparkSession, articles: str, word_year: int = 2021) -> DataFrame:
+    """Report the size, dates, categories, comments and words of a corpus."""
+    return reports.corpus_report(read_articles(spark, articles), word_year)
 
 
-def report_words(spark: SparkSession, export: str) -> DataFrame:
-    """Report long words, length extremes and the busiest and quietest month of articles in JSON array files."""
-    return reports.word_report(_load_export(spark, export, "title", "content", "formatted_created_date"))
+def report_words(spark: SparkSession, articles: str) -> DataFrame:
+    """Report the long words, the length extremes and the busiest and quietest month of a corpus."""
+    return reports.word_report(read_articles(spark, articles, ["article_id", "title", "content", PUBLISHED]))
 
 
-def chart_corpus(spark: SparkSession, export: str) -> DataFrame:
-    """Compute the points of the growth, per-year and length charts of articles in JSON array files."""
-    return reports.chart_series(_load_export(spark, export, "content", "formatted_created_date", "discussion_count"))
+def chart_corpus(spark: SparkSession, articles: str) -> DataFrame:
+    """Compute the points of the growth, per-year and length charts of a corpus."""
+    columns = ["article_id", "content", PUBLISHED, "discussion_count"]
+    return reports.chart_series(read_articles(spark, articles, columns))
 
 
 def report_collection(
@@ -49,14 +47,14 @@ def report_collection(
     return reports.collection_report(with_ids(articles, "article_id"), path_year, busy_threshold, seed)
 
 
-def top_article_words(spark: SparkSession, export: str, k: int = 20, min_length: int = LONG_WORD_LENGTH) -> DataFrame:
-    """List the most frequent long words of articles in JSON array files."""
-    return top_words(read_json_array(spark, export, TABLES["articles"]), "content", k, tokens_word, min_length)
+def top_article_words(spark: SparkSession, articles: str, k: int = 20, min_length: int = LONG_WORD_LENGTH) -> DataFrame:
+    """List the most frequent long words of a corpus."""
+    return top_words(read_articles(spark, articles, ["content"]), "content", k, tokens_word, min_length)
 
 
-def store_articles(spark: SparkSession, export: str, store: str) -> None:
-    """Add the articles of JSON array files to a store laid out by year, skipping the ids that it has."""
-    ArticleStore(spark, store).add(read_json_array(spark, export, TABLES["articles"]))
+def store_articles(spark: SparkSession, articles: str, store: str) -> None:
+    """Add articles to a store laid out by year, skipping those that it has."""
+    ArticleStore(spark, store).add(read_articles(spark, articles))
 
 
 def audit_exports(spark: SparkSession, exports: str) -> DataFrame:
@@ -65,12 +63,21 @@ def audit_exports(spark: SparkSession, exports: str) -> DataFrame:
 
 
 def load_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
-    """Convert a crawler's dump of JSON objects written back to back into a new Parquet table."""
-    return materialize(read_concatenated_json(spark, dump, ARTICLE_RECORD), output)
+    """Convert a crawler's dump of JSON objects written back to back into a new, numbered Parquet table."""
+    return materialize(read_articles(spark, dump), output).drop("article_id")
 
 
 def publish_messages(spark: SparkSession, articles: str, output: str) -> DataFrame:
-    """Write each article of a Parquet table as one line of compact JSON, ready for a message topic."""
-    messages = to_json_messages(read_table(spark, articles, "articles"), list(ARTICLE_FIELDS))
+    """Write each article as one line of compact JSON, ready for a message topic."""
+    messages = to_json_messages(read_articles(spark, articles), list(ARTICLE_FIELDS))
     write_text_parts(messages, output, "payload")
     return messages
+
+
+def store_and_publish(spark: SparkSession, export: str, store: str, output: str) -> DataFrame:
+    """Number the crawler's records by position, store them by year, and write the store as messages in that order."""
+    store_articles(spark, export, store)
+    stored = ArticleStore(spark, store).read().withColumnRenamed("article_id", "record_no")
+    messages = to_json_messages(stored.select("*", publication_year()), list(ARTICLE_FIELDS))
+    write_text_parts(messages.orderBy("record_no"), output, "payload")
+    return messages

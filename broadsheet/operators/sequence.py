@@ -50,6 +50,19 @@ def number_marked_rows(marked: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*MARKS, "_shift")
 
 
+def fill_ids(marked: DataFrame, name: str) -> DataFrame:
+    """Store the result of :func:`mark_rows`, and give every row an id in the column ``name``.
+
+    Given ids stay. A row without one gets its position from 1, counted on from the greatest given id if there is any.
+    """
+    stored = materialize(marked if name in marked.columns else marked.withColumn(name, F.lit(None).cast("bigint")))
+    missing, greatest = stored.agg(F.count_if(F.col(name).isNull()), F.max(name)).first()
+    if not missing:
+        return stored.drop(*MARKS)
+    numbered = number_marked_rows(stored, "_position")
+    return numbered.withColumn(name, F.coalesce(name, F.col("_position") + (greatest or 0))).drop("_position")
+
+
 def with_running(
     df: DataFrame,
     name: str,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.filesystem import Location
+from broadsheet.functions.json_text import compact_json
 from broadsheet.operators.corpus import publication_year
-from broadsheet.schemas import TABLES
+from broadsheet.schemas import ARTICLE_FIELDS, TABLES
 from broadsheet.sources.formats import PARQUET
 from broadsheet.sources.versions import AppendTable
 
@@ -16,10 +18,17 @@ class ArticleStore:
         self._table = AppendTable(spark, root, f"{TABLES['articles']}, pub_year int")
 
     def add(self, articles: DataFrame) -> None:
-        """Store the articles whose ``article_id`` is new, so that loading an export again changes nothing."""
+        """Store the articles whose ``article_id`` is new, so that loading an export again changes nothing.
+
+        An id that is stored with other values is an error, as when two exports were each numbered from 1.
+        """
         version = self._table.next_version()
+        values = F.xxhash64(compact_json(list(ARTICLE_FIELDS)))
+        compared = articles.join(self._table.read().select("article_id", values.alias("stored")), "article_id", "left")
+        taken = F.raise_error(F.concat(F.lit("another article is stored under the id "), "article_id"))
+        is_new = F.when(F.col("stored").isNull(), True).when(F.col("stored") == values, False).otherwise(taken)
         required_id = F.coalesce("article_id", F.raise_error("an article needs an article_id to be stored"))
-        fresh = articles.withColumn("article_id", required_id).join(self._table.read(), "article_id", "left_anti")
+        fresh = compared.where(is_new).select(required_id.alias("article_id"), *ARTICLE_FIELDS)
         # Rebalancing gives each year few files, and splits a year that is too large for one task.
         by_year = fresh.select("*", publication_year()).hint("rebalance", "pub_year")
         with self._table.publish(version) as draft:
@@ -29,3 +38,10 @@ class ArticleStore:
         """All articles, or those of one year, for which only that year's folders are read."""
         articles = self._table.read()
         return (articles if year is None else articles.where(F.col("pub_year") == year)).drop("pub_year")
+
+    def read_checked(self) -> DataFrame:
+        """All articles of a folder of unknown origin. Raises ``ValueError`` if it is some other versioned output."""
+        names = Location(self._table.spark, self._table.path(self._table.next_version() - 1)).names()
+        if not all(name.startswith(("pub_year=", "_", ".")) for name in names):
+            raise ValueError(f"{self._table.root} does not hold articles")
+        return self.read()

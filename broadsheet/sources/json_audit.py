@@ -1,102 +1,46 @@
 """Check which files of a folder are usable JSON array exports."""
 
-import io
-import itertools
-import json
-import re
-import sys
-from collections.abc import Iterator
-from typing import TextIO
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.filesystem import Location
-from broadsheet.functions.json_text import is_json_value
+from broadsheet.functions.json_text import JSON_SPACE, is_json_value
+from broadsheet.sources.json_segments import FILE_START, json_segments
 from broadsheet.sources.tables import from_values
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Everything before the first opening brace that is not inside a string.
+_LEAD = r'\A(?:[^"{]++|"(?:[^"\\]++|\\.)*+")*+'
 
-_CHUNK_CHARACTERS = 1024 * 1024
-_WHITE_SPACE = " \t\r\n"
-_SPACE = re.compile(f"[{_WHITE_SPACE}]*")
-# No cut-off number, literal or escape is longer, so a fault further from the end of the text is a real one.
-_LONGEST_PARTIAL_TOKEN = 16
 
-
-def audit_json_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def audit_json_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``file_name``, ``status`` and, for usable files, the number of ``items``.
 
     The status is ``ok`` for one array, ``not_a_list`` for one other value, and otherwise ``malformed``.
-    A missing path is an error. Files of up to ``whole_file_bytes`` are checked as single values. Larger ones
-    are read element by element, as are empty ones, which Spark's scans skip.
-    """
-    files = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_size") <= whole_file_bytes)
-    text = F.try_validate_utf8("value")
-    checked = files.select(
-        F.col("_metadata.file_path").alias("uri"),
-        is_json_value(text).alias("well_formed"),
-        F.json_array_length(text).cast("bigint").alias("items"),
-    )
-    others = [uri for uri, size in Location(spark, path).file_sizes().items() if not 0 < size <= whole_file_bytes]
-    if others:
-        uris = from_values(spark, uri=others).repartition(len(others))
-        checked = checked.union(uris.mapInArrow(_check_files, "uri string, well_formed boolean, items bigint"))
-    status = F.when(~F.col("well_formed"), "malformed").when(F.col("items").isNull(), "not_a_list")
-    return checked.select(
-        F.url_decode(F.regexp_replace(F.substring_index("uri", "/", -1), "[+]", "%2B")).alias("file_name"),
-        status.otherwise("ok").alias("status"),
-        F.when(F.col("well_formed"), F.col("items")).alias("items"),
-    )
-
-
-def _check_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with io.TextIOWrapper(system.open_input_stream(path), encoding="utf-8", newline="") as stream:
-            try:
-                well_formed, items = True, count_array_items(stream)
-            except (ValueError, RecursionError):
-                well_formed, items = False, None
-        yield pa.record_batch({"uri": [uri], "well_formed": [well_formed], "items": pa.array([items], pa.int64())})
-
+    A missing path is an error.
 
-def count_array_items(stream: TextIO, chunk: int = _CHUNK_CHARACTERS) -> int | None:
-    """Count a JSON array's elements while holding only a chunk of it. Any other JSON value gives None.
-
-    Raises ``ValueError`` unless the stream holds exactly one value.
+    Each outermost object is checked where it is read. What remains of a file is its outline: the text around the
+    objects, with a 0 for each run of them. For an export or a dump of any size, that is a few characters.
     """
-    decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_reject_constant)
-    text = ""
-    while len(text.strip(_WHITE_SPACE)) < 2 and (more := stream.read(chunk)):
-        text = (text + more).lstrip(_WHITE_SPACE)
-    if not text.startswith("[") or text[1:].lstrip(_WHITE_SPACE).startswith("]"):
-        return 0 if decoder.decode(text + stream.read()) == [] else None
-    items, position, delimiter = 0, 1, ","
-    while delimiter == ",":
-        try:
-            _, end = decoder.raw_decode(text, _SPACE.match(text, position).end())
-            end = _SPACE.match(text, end).end()
-            if not text.startswith((",", "]"), end):
-                raise json.JSONDecodeError("Expecting a delimiter", text, end)
-            items, position, delimiter = items + 1, end + 1, text[end]
-        except json.JSONDecodeError as fault:
-            cut_off = fault.pos + _LONGEST_PARTIAL_TOKEN > len(text) or fault.msg.startswith("Unterminated")
-            if not (cut_off and (more := stream.read(chunk))):
-                raise
-            text, position = text[position:] + more, 0
-    for rest in itertools.chain([text[position:]], iter(lambda: stream.read(chunk), "")):
-        if rest.strip(_WHITE_SPACE):
-            raise ValueError("text follows the array")
-    return items
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    segments = json_segments(spark, path)
+    closed, brackets = F.col("closed"), F.col("brackets")
+    parts = segments.withColumn("lead", F.when(closed, F.regexp_extract("text", _LEAD, 0)).otherwise(F.col("text")))
+    punctuation = F.btrim("lead", F.lit(JSON_SPACE))
+    continues_run = closed & (brackets > 0) & (punctuation == ",")
+    second_value = closed & (brackets != FILE_START) & ((brackets <= 0) | (punctuation == ""))
+    sound = ~closed | (~second_value & is_json_value(F.substr("text", F.length("lead") + 1)))
+    outline_part = F.struct("split", "serial", F.concat("lead", F.when(closed, " 0 ").otherwise("")).alias("text"))
+    outline = F.sort_array(F.collect_list(F.when(~continues_run & ~second_value, outline_part)))["text"]
+    files = parts.groupBy(F.substring_index("file", "/", -1).alias("file_name")).agg(
+        F.bool_and(F.col("text").isNotNull() & sound).alias("sound"),
+        F.array_join(outline, "").alias("outline"),
+        F.count_if(continues_run & (brackets == 1)).alias("further_items"),
+    )
+    well_formed = F.col("sound") & is_json_value(F.col("outline"))
+    items = F.when(well_formed, F.json_array_length("outline") + F.col("further_items"))
+    status = F.when(items.isNotNull(), "ok").when(well_formed, "not_a_list").otherwise("malformed")
+    # Scans skip empty files, so the names come from the folder's listing.
+    names = from_values(spark, name=[unquote(uri.rpartition("/")[2]) for uri in Location(spark, path).file_sizes()])
+    listed = names.select(F.col("name").cast("string").alias("file_name"))
+    return listed.join(files, "file_name", "left").select("file_name", status.alias("status"), items.alias("items"))

@@ -1,48 +1,47 @@
 """JSON files in three layouts: one array per file, one object per line, and objects back to back.
 
-The readers fail on a damaged file instead of passing on empty records; ``json_audit`` finds such files.
+The readers give every record or fail; ``json_audit`` finds the damaged files.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.filesystem import Location
 from broadsheet.functions.dates import iso_text, whole_seconds_text
-from broadsheet.functions.json_text import compact_json
+from broadsheet.functions.json_text import JSON_SPACE, compact_json
+from broadsheet.operators.sequence import MARKS, fill_ids
 from broadsheet.sources.formats import JSON_LINES, FileFormat
+from broadsheet.sources.json_segments import FILE_START, json_segments
 
 RECORDS_PER_FILE = 3600
-LARGE_ARRAY_BYTES = 32 * 1024 * 1024
 
-_INDENTED_ARRAY = re.compile(rb"\[\r?\n([ \t]+)\{\r?\n")
 
+def read_json_records(spark: SparkSession, path: str, schema: str, id_column: str | None = None) -> DataFrame:
+    """One row per object of each file at or below ``path``, whatever its layout, indentation and size.
 
-def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One row per element of each file's array.
-
-    Large files are shared among tasks if they are indented. Otherwise one task reads each file whole.
+    A file is one array of objects, or objects with nothing but white space between them. Anything else, such as a
+    cut-off file, is an error. With an ``id_column``, the records are parsed once into a table, and those without
+    an id get one by their position, as :func:`fill_ids` describes.
     """
-    indent = _indent_of_large_arrays(spark, path)
-    if indent is None:
-        return JSON_LINES.read(spark, path, schema, multiLine=True)
-    return _read_indented_objects(spark, path, schema, indent)
+    segments = json_segments(spark, path, recursive=True)
+    fault = F.raise_error(F.concat(F.lit("not a whole JSON array or sequence of objects: "), "file"))
+    text = F.when(_is_in_place(), F.when(F.col("closed"), F.ltrim("text", F.lit(f"[,{JSON_SPACE}")))).otherwise(fault)
+    record = F.from_json(text, schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    marks = (column.alias(name) for column, name in zip([F.struct("file", "split"), F.col("serial")], MARKS))
+    records = segments.select(F.inline(F.array_compact(F.array(record))), *marks)
+    return fill_ids(records, id_column) if id_column else records.drop(*MARKS)
 
 
-def _indent_of_large_arrays(spark: SparkSession, path: str) -> str | None:
-    """The indent of the elements, if the files are large on average and all have the same one."""
-    export = Location(spark, path)
-    files, size = export.usage() if export.exists() else (0, 0)
-    if size <= files * LARGE_ARRAY_BYTES:
-        return None
-    starts = (Location(spark, unquote(uri)).head(64) for uri in export.file_sizes())
-    indents = {match and match[1].decode() for match in map(_INDENTED_ARRAY.match, starts)}
-    return indents.pop() if len(indents) == 1 else None
+def _is_in_place() -> Column:
+    """Whether a segment has just the punctuation that its place in the file calls for."""
+    lead = F.translate(F.substring_index("text", "{", 1), JSON_SPACE, "")
+    is_first, in_array = F.col("brackets") == FILE_START, F.col("brackets") == 1
+    before_object = F.when(is_first, lead.isin("", "[")).otherwise(lead == F.when(in_array, ",").otherwise(""))
+    at_end = F.when(is_first, lead.isin("", "[]")).otherwise(lead == F.when(in_array, "]").otherwise(""))
+    return F.when(F.col("closed"), before_object).otherwise(at_end & ~F.col("text").contains("{"))
 
 
 def read_collection(
@@ -52,29 +51,18 @@ def read_collection(
     return file_format.read(spark, path, schema)
 
 
-def read_concatenated_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read indented JSON objects that follow each other without separators."""
-    return _read_indented_objects(spark, path, schema, indent="")
-
-
-def _read_indented_objects(spark: SparkSession, path: str, schema: str, indent: str) -> DataFrame:
-    """Read multi-line objects whose braces stand at ``indent``, with or without an enclosing array.
-
-    JSON strings hold no raw line feed and nested values are indented further, so a closing brace at that
-    indent can only end a record. With it as the delimiter, many tasks can share one large file.
-    """
-    pieces = spark.read.text(path, lineSep=f"\n{indent}}}").where(~F.col("value").rlike(r"\A[\s\]]*\z"))
-    text = F.concat(F.ltrim("value", F.lit("[, \t\r\n")), F.lit("}"))
-    return pieces.select(F.inline(F.array(F.from_json(text, schema, JSON_LINES.read_options))))
-
-
 def write_json_batches(df: DataFrame, path: str, batch_size: int = RECORDS_PER_FILE) -> None:
     """Write UTF-8 JSON Lines to a new folder, at most ``batch_size`` records per file."""
     JSON_LINES.write(with_iso_times(df), path, maxRecordsPerFile=batch_size)
 
 
 def write_json_arrays(df: DataFrame, path: str) -> None:
-    """Write files of one JSON array each to a new folder. An array holds one Arrow batch, which bounds its size."""
+    """Write the rows to a new folder, in files of one JSON array each."""
+    write_array_files(with_iso_times(df).select(compact_json(df.columns).alias("value")), path)
+
+
+def write_array_files(elements: DataFrame, path: str) -> None:
+    """Write JSON texts, the column ``value``, as arrays. An array holds one Arrow batch, which bounds its size."""
 
     def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies = (",\n".join(batch["value"].to_pylist()) for batch in batches)
@@ -82,7 +70,6 @@ def write_json_arrays(df: DataFrame, path: str) -> None:
         for body in chain([next(bodies, "")], bodies):
             yield pa.record_batch({"value": [f"[{body}]"]})
 
-    elements = with_iso_times(df).select(compact_json(df.columns).alias("value"))
     elements.mapInArrow(enclose, "value string").write.option("maxRecordsPerFile", 1).text(path)
 
 

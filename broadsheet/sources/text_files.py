@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.operators.sequence import MARKS, mark_rows, number_marked_rows
+from broadsheet.operators.sequence import fill_ids, mark_rows
 from broadsheet.sources.formats import delimited
-from broadsheet.workspace import materialize
 
 _COUNT_LINE = r"(?s)\A\((.*),([0-9]+)\)\z"
 
@@ -33,16 +32,9 @@ def read_csv_inferred(
 
 
 def with_ids(scan: DataFrame, name: str) -> DataFrame:
-    """Parse a file scan once into a table in which every row has an id in the column ``name``.
-
-    If the files give every row an id, those stay. Otherwise all rows are numbered from 1, by file path and then
-    by their place in the file.
-    """
+    """:func:`fill_ids` for a file scan, whose rows are taken by file path and then by their place in the file."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    marked = materialize(mark_rows(scan, split).drop("_metadata"))
-    if name in scan.columns and marked.where(F.col(name).isNull()).isEmpty():
-        return marked.drop(*MARKS)
-    return number_marked_rows(marked, name)
+    return fill_ids(mark_rows(scan, split).drop("_metadata"), name)
 
 
 def write_text_parts(df: DataFrame, path: str, column: str) -> None:

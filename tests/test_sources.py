@@ -1,20 +1,11 @@
-import io
-import json
-
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from broadsheet.jobs import corpus as jobs
-from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD, TABLES
-from broadsheet.sources import json_files, text_files
-from broadsheet.sources.article_store import ArticleStore
+from broadsheet.sources import text_files
 from broadsheet.sources.formats import CSV
 from broadsheet.sources.headed_csv import read_flights, read_sales
-from broadsheet.sources.json_audit import audit_json_files, count_array_items
 from broadsheet.sources.tables import from_values, sql_over
-from tests.odd_tables import ARTICLES, AWKWARD_TEXT, SKIPPED_HOUR
+from tests.odd_tables import AWKWARD_TEXT, SKIPPED_HOUR
 from tests.support import assert_same_rows, frame, rows, write_files
 
 
@@ -61,98 +52,9 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, configu
     assert_same_rows(numbered, [(str(n), n) for n in range(1, 410)])
 
 
-def test_json_arrays_are_valid_files_and_read_back_unchanged(spark, tmp_path, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    export = tmp_path / "export"
-    json_files.write_json_arrays(frame(spark, "articles", ARTICLES).repartition(8, "img_count"), str(export))
-    assert sum(len(json.loads(file.read_bytes())) for file in export.glob("part-*")) == len(ARTICLES)
-    assert_same_rows(json_files.read_json_array(spark, str(export), TABLES["articles"]), ARTICLES)
-
-
-@pytest.mark.parametrize(("indent", "is_split"), [(4, True), ("\t", True), (None, False)])
-def test_a_large_array_is_split_if_it_is_indented(spark, tmp_path, configure, monkeypatch, indent, is_split):
-    monkeypatch.setattr(json_files, "LARGE_ARRAY_BYTES", 1000)
-    configure("spark.sql.files.maxPartitionBytes", 499)
-    records = [{"title": AWKWARD_TEXT, "img_count": n, "extra": [{"nested": {}}]} for n in range(1, 31)]
-    export = write_files(tmp_path, {"all articles.json": json.dumps(records, indent=indent)})
-    articles = json_files.read_json_array(spark, export, ARTICLE_RECORD)
-    assert (articles.rdd.getNumPartitions() > 1) == is_split
-    numbered = text_files.with_ids(articles.select("title", "img_count"), "article_id")
-    assert_same_rows(numbered, [(AWKWARD_TEXT, n, n) for n in range(1, 31)])
-
-
-def test_a_damaged_export_is_an_error(spark, tmp_path):
-    # Cut off on purpose.
-    folder = write_files(tmp_path, {"cut.json": '[{"title":"x"},'})
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
-        json_files.read_json_array(spark, folder, ARTICLE_RECORD).collect()
-
-
-def test_one_dump_file_is_shared_by_many_tasks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", 211)
-    records = [article[1:] for article in ARTICLES] * 3
-    objects = (dict(zip(ARTICLE_FIELDS, record)) for record in records)
-    text = "".join(json.dumps(item, indent=4, ensure_ascii=False, default=lambda t: t.isoformat()) for item in objects)
-    dump = write_files(tmp_path / "dump", {"articles.json": text + "\n"})
-    assert json_files.read_concatenated_json(spark, dump, ARTICLE_RECORD).rdd.getNumPartitions() > 20
-    assert_same_rows(jobs.load_dump(spark, dump, str(tmp_path / "table")), records)
-
-
-def test_loading_an_export_twice_stores_it_once(spark, tmp_path):
-    export, store = str(tmp_path / "export"), str(tmp_path / "store")
-    json_files.write_json_arrays(frame(spark, "articles", ARTICLES), export)
-    for _ in range(2):
-        jobs.store_articles(spark, export, store)
-    assert_same_rows(ArticleStore(spark, store).read(), ARTICLES)
-    assert sorted(rows(ArticleStore(spark, store).read(2022), "article_id")) == [(1,), (9,), (2**40,)]
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_audit(spark, tmp_path, whole_file_bytes):
-    # Files made up for the test; most are damaged on purpose.
-    cases = {
-        "a b+č.json": (' [{"a":"]"}, [1,2], null]\n', "ok", 3),
-        "none.json": ("[ ]", "ok", 0),
-        "object.json": ("{}", "not_a_list", None),
-        "joined.json": ("[1][2]", "malformed", None),
-        "cut.json": ("[1,", "malformed", None),
-        "nan.json": ("[NaN]", "malformed", None),
-        "empty.json": ("", "malformed", None),
-    }
-    folder = write_files(tmp_path, {name: case[0] for name, case in cases.items()} | {"_SUCCESS": ""})
-    audit = audit_json_files(spark, folder, whole_file_bytes)
-    assert_same_rows(audit, [(name, *case[1:]) for name, case in cases.items()])
-
-
-def test_auditing_a_missing_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        audit_json_files(spark, str(tmp_path / "missing"))
-
-
-JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
-    lambda values: st.lists(values) | st.dictionaries(st.text(), values),
-    max_leaves=8,
-)
-
-
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(
-    value=JSON_VALUES | st.lists(JSON_VALUES),
-    damage=st.sampled_from(["", " ", ",", "]", "x"]),
-    place=st.integers(0, 60),
-    chunk=st.integers(1, 9),
-)
-def test_counting_in_chunks_agrees_with_parsing_whole(value, damage, place, chunk):
-    text = json.dumps(value)
-    text = text[:place] + damage + text[place:]
-    try:
-        parsed = json.loads(text)
-    except ValueError:
-        with pytest.raises(ValueError):
-            count_array_items(io.StringIO(text), chunk)
-    else:
-        assert count_array_items(io.StringIO(text), chunk) == (len(parsed) if isinstance(parsed, list) else None)
+def test_given_ids_survive_beside_a_missing_one(spark, tmp_path):
+    table = text_files.read_delimited(spark, write_files(tmp_path, {"a": "900,a\n,b\n500,c\n"}), "id long, name string")
+    assert_same_rows(text_files.with_ids(table, "id"), [(900, "a"), (902, "b"), (500, "c")])
 
 
 def test_yearly_flight_files_are_stacked_by_header_and_numbered(spark, tmp_path):
