@@ -17,6 +17,7 @@ CZECH_MONTHS = tuple(
 # 'D. month YYYY' with an optional 'H:M', up to the end of the text or its first comma.
 _WRITTEN_DATE = r"\A *([0-9]{1,2})\. ([^ ,]+) (?!0000)([0-9]{4})(?: ([0-9]{1,2}):([0-9]{1,2}))? *(?:,|\z)"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+_OFFSET_TIME = r"\A(.{19})(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 _COMPACT_DAY = r"\A(?!0000)[0-9]{8}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -39,6 +40,11 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_local_part(text: Column) -> Column:
+    """Read exactly ``yyyy-MM-ddTHH:mm:ss`` followed by ``Z`` or an offset such as ``+01:00``, which is not applied."""
+    return parse_iso_time(F.regexp_extract(text, _OFFSET_TIME, 1))
+
+
 def parse_compact_day(text: Column) -> Column:
     """Read exactly ``yyyyMMdd`` as a date; null unless that day exists."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
@@ -55,6 +61,21 @@ def whole_seconds_text(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
+def start_of_hour(time: Column) -> Column:
+    """The time cut to the full hour. Unlike ``date_trunc``, this does not pass through the session's zone."""
+    return F.concat(F.substring_index(time.cast("string"), ":", 1), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def month_label(time: Column) -> Column:
+    """``yyyy-MM``, as a name for a folder."""
+    return F.left(time.cast("string"), F.lit(7))
+
+
+def ten_minute_label(time: Column) -> Column:
+    """``yyyy-MM-ddTHH-m``, with only the tens of the minutes, as a name for a folder."""
+    return F.translate(F.left(time.cast("string"), F.lit(15)), " :", "T-")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one zoneless time to another."""
     return (later - earlier).cast("bigint")

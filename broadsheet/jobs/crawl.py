@@ -2,33 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.operators import crawl
-from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
-from broadsheet.sources.formats import JSON_LINES, PARQUET
+from broadsheet.operators import crawl, reports
+from broadsheet.schemas import ARTICLE_FIELDS
+from broadsheet.sources.articles import read_articles
+from broadsheet.sources.crawled_corpus import CrawledCorpus
 from broadsheet.sources.json_files import RECORDS_PER_FILE, write_json_batches
 from broadsheet.sources.tables import read_table
-from broadsheet.sources.versions import VersionedFolder
 from broadsheet.workspace import materialize
 
-CRAWLED_ARTICLE = f"url string, fetch_id bigint, {ARTICLE_RECORD}"
-
 
 def build_corpus(spark: SparkSession, pages: str, output: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Add an article for each listed, fetched link that the corpus lacks, and return the whole corpus.
 
-    A run publishes ``version=N/articles`` as JSON Lines together with their urls in ``version=N/seen``. It is
-    visible only when complete, so stopping and running again neither loses nor repeats an article.
+    A run reads the HTML only of fetches that no earlier run has processed, and of pages listed for the first time.
+    Its output is visible only when complete, so stopping and running again neither loses nor repeats an article.
     """
-    corpus = VersionedFolder(spark, output)
-    version = corpus.next_version()
-    runs = [corpus.path(number) for number in range(version + 1)]
-    seen = PARQUET.read(spark, [f"{run}/seen" for run in runs[:-1]], "url string") if version else None
+    corpus = CrawledCorpus(spark, output)
+    version, earlier = corpus.next_version(), corpus.outcomes()
     fetches = read_table(spark, pages, "crawl_pages", spread=True)
+    pending = crawl.unprocessed_fetches(fetches, earlier) if version else fetches
     with corpus.publish(version) as draft:
-        chosen = materialize(crawl.listed_fetches(fetches, seen), f"{draft}/seen")
+        outcomes = materialize(crawl.fetch_outcomes(pending), f"{draft}/outcomes").union(earlier)
+        chosen = materialize(crawl.new_links(crawl.listed_fetches(outcomes), corpus.seen()), f"{draft}/seen")
         articles = crawl.extract_chosen(fetches, chosen).select("url", "fetch_id", *ARTICLE_FIELDS)
         write_json_batches(articles, f"{draft}/articles", records_per_file)
-    return JSON_LINES.read(spark, [f"{run}/articles" for run in runs], CRAWLED_ARTICLE)
+    return corpus.articles()
+
+
+def crawl_and_report(spark: SparkSession, pages: str, output: str) -> DataFrame:
+    """Bring the corpus up to date with the fetched pages, and run all four reports on what is stored."""
+    build_corpus(spark, pages, output)
+    return reports.all_reports(materialize(read_articles(spark, output)))
 
 
 def track_links(spark: SparkSession, pages: str, seen_output: str) -> DataFrame:

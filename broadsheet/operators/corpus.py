@@ -1,6 +1,6 @@
 """Statistics of an article corpus. Repeated articles count, and words are the pieces between white space."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,10 @@ def filter_period(df: DataFrame, year: int, time: str = PUBLISHED) -> DataFrame:
     return df.where(in_year(F.col(time), year))
 
 
-def corpus_totals(articles: DataFrame, busy_threshold: int = BUSY_COMMENTS) -> DataFrame:
-    """One row of the figures that need no text, from a single pass. Nulls are skipped."""
+def corpus_totals(
+    articles: DataFrame, busy_threshold: int = BUSY_COMMENTS, further: Sequence[Column] = ()
+) -> DataFrame:
+    """One row of the figures that need no text and any ``further`` aggregates, from one pass. Nulls are skipped."""
     return articles.agg(
         F.count("*").alias("article_count"),
         F.min(PUBLISHED).alias("oldest_date"),
@@ -51,6 +53,7 @@ def corpus_totals(articles: DataFrame, busy_threshold: int = BUSY_COMMENTS) -> D
         F.avg("img_count").alias("avg_image_count"),
         sum_or_zero("discussion_count").alias("total_comments"),
         F.count_if(is_busy(busy_threshold)).alias("busy_articles"),
+        *further,
     )
 
 

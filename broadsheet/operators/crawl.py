@@ -64,14 +64,15 @@ def extract_links(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     return links.select("fetch_id", (F.col("index") + 1).alias("link_no"), "archive_page", "href")
 
 
-def extract_articles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """One article record per successful article fetch. Python only picks raw texts; the rest is native."""
+def extract_articles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """One record per successful article fetch, with the page's columns ``keep``. Python only picks raw texts."""
     picks = profile.picks("title", "lead", "paragraphs", "breadcrumb", "images", "date", "comments")
     picked = article_fetches(pages).where(_succeeded()).withColumn("raw", pick_from_html("html", picks))
     lines = F.concat("raw.lead", "raw.paragraphs", F.array(F.lit("")))
     articles = picked.select(
         "fetch_id",
         "url",
+        *keep,
         F.get("raw.title", 0).alias("title"),
         F.array_join(lines, "\n").alias("content"),
         F.col("raw.breadcrumb").alias("category"),
@@ -110,18 +111,25 @@ def new_links(urls: DataFrame, seen: DataFrame) -> DataFrame:
     return urls.join(seen.select("url"), "url", "left_anti")
 
 
-def first_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The ``url`` and ``fetch_id`` of the earliest successful article fetch of each of ``urls``."""
-    earliest = article_fetches(pages).where(_succeeded()).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
-    return earliest.join(urls, "url")
+def fetch_outcomes(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per ``fetch_id``: the url of the article that it ``fetched``, if any, and the links that it ``listed``."""
+    is_archive = F.col("archive_page").isNotNull()
+    listed = pick_from_html(F.when(is_archive, F.col("html")), profile.picks("links"))["links"]
+    fetched = F.when(~is_archive & _succeeded(), F.col("url"))
+    return pages.select("fetch_id", fetched.alias("fetched"), listed.alias("listed"))
 
 
-def listed_fetches(
-    pages: DataFrame, seen: DataFrame | None = None, profile: SiteProfile = DEFAULT_PROFILE
-) -> DataFrame:
-    """The :func:`first_fetches` of the links that archive pages list, except the urls in ``seen``."""
-    urls = distinct_links(extract_links(pages, profile))
-    return first_fetches(pages, urls if seen is None else new_links(urls, seen))
+def unprocessed_fetches(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The fetches from the first one without an outcome onwards. Only ids are read to find it."""
+    first = pages.join(outcomes, "fetch_id", "left_anti").agg(F.min("fetch_id")).first()[0]
+    return pages.where(F.col("fetch_id") >= first)
+
+
+def listed_fetches(outcomes: DataFrame) -> DataFrame:
+    """The ``url`` and ``fetch_id`` of the earliest successful fetch of each listed link, from stored outcomes."""
+    fetched = outcomes.where(F.col("fetched").isNotNull()).groupBy(F.col("fetched").alias("url"))
+    links = outcomes.select(F.explode("listed").alias("href"))
+    return fetched.agg(F.min("fetch_id").alias("fetch_id")).join(distinct_links(links), "url")
 
 
 def extract_chosen(
@@ -142,7 +150,8 @@ def extract_chosen(
 
 def listed_articles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One article per link that an archive page lists and that was fetched successfully."""
-    return extract_chosen(pages, materialize(listed_fetches(pages, profile=profile).select("fetch_id")), profile)
+    chosen = listed_fetches(materialize(fetch_outcomes(pages, profile)))
+    return extract_chosen(pages, materialize(chosen.select("fetch_id")), profile)
 
 
 def frontier(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

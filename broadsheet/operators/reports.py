@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import whole_seconds_text
+from broadsheet.functions.numbers import sum_or_zero
+from broadsheet.functions.text import tokens_word, word_count
 from broadsheet.operators import corpus
 from broadsheet.operators.ranking import DEFAULT_SEED, sample_rows
 from broadsheet.operators.stacking import union_all
+from broadsheet.operators.words import top_words
 
 
 class _Layout:
@@ -37,17 +40,20 @@ def corpus_report(articles: DataFrame, word_year: int = 2021) -> DataFrame:
     """Size, duplicates, dates, categories, comments and words, as ``metric, item, detail, amount``."""
     row = _Layout("metric", item="string", detail="string", amount="bigint").row
     categories = corpus.category_counts(articles)
+    comments = F.col("discussion_count")
+    contender = F.when(comments.isNotNull(), F.struct(comments, F.bitwise_not("article_id"), "title"))
+    further = sum_or_zero(word_count("content")).alias("total_words"), F.max(contender).alias("busiest")
     report = union_all(
         _emit(
-            corpus.corpus_totals(articles),
+            corpus.corpus_totals(articles, further=further),
             row("articles", amount="article_count"),
             row("total_comments", amount="total_comments"),
             _if_present("oldest_date", row("oldest_date", detail=whole_seconds_text(F.col("oldest_date")))),
             _if_present("max_image_count", row("max_images", amount="max_image_count")),
+            row("total_words", amount="total_words"),
+            _if_present("busiest", row("most_commented", detail="busiest.title", amount="busiest.discussion_count")),
         ),
-        _emit(corpus.text_totals(articles), row("total_words", amount="total_words")),
         _emit(corpus.duplicate_title_count(articles), row("duplicate_titles", amount="duplicate_titles")),
-        _emit(corpus.most_commented(articles), row("most_commented", detail="title", amount="discussion_count")),
         _emit(corpus.count_by_year(articles), row("year", item="pub_year", amount="articles")),
         _emit(categories, row("category", item="category_name", amount="occurrences")),
         _emit(categories.groupBy().count(), row("distinct_categories", amount="count")),
@@ -112,6 +118,32 @@ def chart_series(articles: DataFrame) -> DataFrame:
     )
 
 
+def all_reports(articles: DataFrame) -> DataFrame:
+    """The corpus report, the word report, the chart series and the top long words, stacked in shared columns."""
+    row = _Layout(
+        "report",
+        metric="string",
+        item="string",
+        position="bigint",
+        detail="string",
+        article_id="bigint",
+        x_time="timestamp_ntz",
+        x_value="bigint",
+        amount="double",
+    ).row
+
+    def stacked(name: str, report: DataFrame, **renamed: str) -> DataFrame:
+        return _emit(report, row(name, **dict(zip(report.columns, report.columns)), **renamed))
+
+    top_long_words = top_words(articles, "content", 20, tokens_word, corpus.LONG_WORD_LENGTH)
+    return union_all(
+        stacked("corpus_report", corpus_report(articles)),
+        stacked("corpus_word_report", word_report(articles), position="place", detail="label"),
+        stacked("article_chart_series", chart_series(articles), metric="series", position="point_id", amount="y_value"),
+        stacked("top_long_article_words", top_long_words, position="place", detail="word", amount="occurrences"),
+    )
+
+
 def collection_report(
     articles: DataFrame, path_year: int = 2022, busy_threshold: int = corpus.BUSY_COMMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Queries on ``crawl_pages``, the fetched archive and article pages of a news site."""
+"""Queries on ``crawl_pages``, the fetched pages of a news site, and on ``recrawl_pages``, its later fetches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from broadsheet.jobs.crawl import build_corpus, track_links
-from broadsheet.operators import crawl
+from broadsheet.jobs.crawl import build_corpus, crawl_and_report, track_links
+from broadsheet.operators import crawl, recrawl
 from broadsheet.operators.corpus import PUBLISHED, section_statistics
 from broadsheet.sources.tables import load_table, table_path
 from broadsheet.workspace import scratch_path
@@ -46,3 +47,24 @@ def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_section_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles, words, images and comments per section and year, straight from the pages."""
     return section_statistics(crawl.listed_articles(_pages(spark, tables_dir)))
+
+
+def crawl_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the crawled corpus, then stack both reports, the chart series and the top words of what was stored."""
+    return crawl_and_report(spark, table_path(tables_dir, "crawl_pages"), scratch_path(spark, "corpus"))
+
+
+def _all_fetched_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    later = load_table(spark, tables_dir, "recrawl_pages", spread=True).withColumn("is_recrawl", F.lit(True))
+    pages = _pages(spark, tables_dir).withColumn("is_recrawl", F.lit(False)).unionByName(later, True)
+    return crawl.extract_articles(pages, keep=["fetched_at", "is_recrawl"])
+
+
+def crawl_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch hour, the share of article pages on which each field was found, to notice changed markup."""
+    return recrawl.field_coverage(_all_fetched_articles(spark, tables_dir))
+
+
+def crawl_changed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The urls whose refetches give another title, text or comment count."""
+    return recrawl.changed_articles(_all_fetched_articles(spark, tables_dir), ["is_recrawl", "fetch_id"])

@@ -20,6 +20,7 @@ RECEIPT = (
 
 TABLES = {
     "crawl_pages": "fetch_id bigint, url string, archive_page bigint, fetched_at timestamp_ntz, html string",
+    "recrawl_pages": "fetch_id bigint, url string, fetched_at timestamp_ntz, html string",
     "articles": f"article_id bigint, {ARTICLE_RECORD}",
     "article_feed": "partition_id bigint, msg_offset bigint, arrived_at timestamp_ntz, payload string",
     "text_lines": "line_id bigint, file_name string, received_at timestamp_ntz, line string",

@@ -60,7 +60,7 @@ class _TreeBuilder(HTMLParser):
 
 def _parse(html: str | None) -> Element:
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(re.sub(r"</?[a-zA-Z][^>]*\Z", "", html or ""))
     builder.close()
     return builder.path[0]
 

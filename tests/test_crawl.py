@@ -176,3 +176,39 @@ def test_a_stopped_or_repeated_run_stores_each_article_once(spark, tmp_path, mon
         assert sorted(rows(jobs.build_corpus(spark, later, str(output)), "url")) == [(url,) for url in "abcde"]
     files = [file.read_text("utf-8") for file in output.glob("version=0/articles/*.json")]
     assert max(text.count("\n") for text in files) == 1 and "".join(files).count("žluť") == 3
+
+
+def test_a_later_run_parses_only_new_fetches_and_newly_listed_pages(spark, tmp_path):
+    pages = fetches(("/1", 1, listing("a")), *((url, None, "x") for url in "abc"), ("/2", 2, listing("b")))
+    # The old listing is swapped on purpose: parsing it again would add the article c.
+    swapped = [*fetches(("/1", 1, listing("c"))), *pages[1:]]
+    for name, table in {"early": pages[:4], "later": swapped}.items():
+        path = write_tables(tmp_path / name, crawl_pages=table) + "/crawl_pages.parquet"
+        corpus = jobs.build_corpus(spark, path, str(tmp_path / "corpus"))
+    assert sorted(rows(corpus, "url")) == [("a",), ("b",)]
+    assert rows(spark.read.parquet(str(tmp_path / "corpus/version=1/outcomes"))) == [(12, None, ["b"])]
+
+
+def test_a_fetch_that_is_delivered_late_is_not_lost(spark, tmp_path):
+    pages = fetches(("a", None, "x"), ("/1", 1, listing("a")))
+    for name, table in {"early": pages[1:], "later": pages}.items():
+        path = write_tables(tmp_path / name, crawl_pages=table) + "/crawl_pages.parquet"
+        corpus = jobs.build_corpus(spark, path, str(tmp_path / "corpus"))
+    assert rows(corpus, "url") == [("a",)]
+
+
+def test_query_strings_are_not_mistaken_for_entities(spark):
+    pages = frame(spark, "crawl_pages", fetches(("/1", 1, listing("?id=1&section=a&copy=2&amp;b&#38;c&copy"))))
+    assert rows(crawl.extract_links(pages), "href") == [("?id=1&section=a&copy=2&b&c©",)]
+
+
+def test_the_reports_cover_the_whole_stored_corpus(spark, expected):
+    report = plans.crawl_to_reports(spark, expected.tables_dir).collect()
+    figures = {row.metric: row.amount for row in report if row.report == "corpus_report"}
+    assert figures["articles"] == len(expected.corpus)
+    assert figures["total_words"] == sum(len(page["content"].split()) for page in expected.corpus.values())
+    points = [(page["formatted_created_date"], page["fetch_id"]) for page in expected.corpus.values()]
+    dated = sorted(point for point in points if point[0])
+    growth = sorted((row.amount, row.x_time, row.position) for row in report if row.metric == "growth")
+    assert growth == [(place, *point) for place, point in enumerate(dated, 1)]
+    assert len({row[:4] for row in report}) == len(report)
