@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import ModuleType
 from typing import Literal, get_args, get_origin
 
@@ -12,21 +12,20 @@ from pyspark.errors import AnalysisException
 
 import broadsheet
 from broadsheet import jobs, plans
+from broadsheet.console import print_rows
 from broadsheet.session import build_session
 from broadsheet.sources.formats import PARQUET
 from broadsheet.workspace import scratch_scope
 
-SHOWN_ROWS = 200
-
 
 def public_functions(package: ModuleType) -> Iterator[Callable]:
-    """The functions of a package's modules that take a session first and are not private."""
-    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, value in vars(module).items():
-            if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
-                if next(iter(inspect.signature(value).parameters)) == "spark":
-                    yield value
+    """The functions of a module, or of a package's modules, that take a session first and are not private."""
+    for name, value in vars(package).items():
+        if inspect.isfunction(value) and value.__module__ == package.__name__ and not name.startswith("_"):
+            if next(iter(inspect.signature(value).parameters), None) == "spark":
+                yield value
+    for found in pkgutil.iter_modules(getattr(package, "__path__", []), f"{package.__name__}."):
+        yield from public_functions(importlib.import_module(found.name))
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -45,15 +44,16 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def _add_commands(parser: argparse.ArgumentParser, package: ModuleType) -> None:
+def add_commands(parser: argparse.ArgumentParser, functions: Iterable[Callable]) -> None:
+    """Give ``parser`` a command for each function."""
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for function in public_functions(package):
+    for function in functions:
         description = inspect.getdoc(function).replace("``", "")
         name = function.__name__.replace("_", "-")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--show", type=int, default=SHOWN_ROWS, metavar="N", help="print N rows of the result")
+        command.add_argument("--show", type=int, default=0, metavar="N", help="print only N rows of the result")
         command.add_argument("--save", metavar="PATH", help="write the whole result as a new Parquet table instead")
         command.set_defaults(function=function)
 
@@ -62,8 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one ``job`` command per job and one ``query`` command per query."""
     parser = argparse.ArgumentParser(prog="broadsheet", description=broadsheet.__doc__)
     groups = parser.add_subparsers(required=True)
-    _add_commands(groups.add_parser("job", help="run a batch or streaming job on files"), jobs)
-    _add_commands(groups.add_parser("query", help="run a query on a folder of Parquet tables"), plans)
+    add_commands(groups.add_parser("job", help="run a batch or streaming job on files"), public_functions(jobs))
+    add_commands(groups.add_parser("query", help="run a query on a folder of Parquet tables"), public_functions(plans))
     return parser
 
 
@@ -74,12 +74,12 @@ def _run(function: Callable, show: int, save: str | None, **arguments: object) -
         if result is not None and save:
             PARQUET.write(result, save)
         elif result is not None:
-            result.show(show, truncate=False)
+            print_rows(result, show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command, and print or save its result."""
-    parser = build_parser()
+    parser = parser or build_parser()
     try:
         _run(**vars(parser.parse_args(argv)))
     except KeyboardInterrupt:

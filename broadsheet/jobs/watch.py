@@ -2,7 +2,8 @@
 
 Each keeps its output and checkpoint in ``output`` and resumes from there. It looks for new input at every ``poll``
 interval until interrupted; with ``once``, it stops when it has caught up and returns its result.
-``files_per_batch`` limits the size of a batch; 0 takes all waiting files.
+``files_per_batch`` limits the size of a batch; 0 takes all waiting files. ``shown_rows`` limits what is printed
+after each batch; 0 prints every row.
 """
 
 from typing import Literal
@@ -39,17 +40,31 @@ def _run(job: StreamJob, stream: DataFrame, poll: str, once: bool) -> DataFrame:
 
 
 def watch_words(
-    spark: SparkSession, text: str, output: str, files_per_batch: int = 1, poll: str = POLL, once: bool = False
+    spark: SparkSession,
+    text: str,
+    output: str,
+    shown_rows: int = 0,
+    files_per_batch: int = 1,
+    poll: str = POLL,
+    once: bool = False,
 ) -> DataFrame:
-    """Keep running word counts over the text files that appear in a folder."""
-    return _run(words.RunningWordCounts(spark, output), stream_lines(spark, text, files_per_batch), poll, once)
+    """Keep and print running word counts over the text files that appear in a folder."""
+    job = words.RunningWordCounts(spark, output, shown_rows=shown_rows)
+    return _run(job, stream_lines(spark, text, files_per_batch), poll, once)
 
 
 def watch_initials(
-    spark: SparkSession, text: str, output: str, files_per_batch: int = 0, poll: str = POLL, once: bool = False
+    spark: SparkSession,
+    text: str,
+    output: str,
+    shown_rows: int = 0,
+    files_per_batch: int = 0,
+    poll: str = POLL,
+    once: bool = False,
 ) -> DataFrame:
-    """Emit its initial's running count for every word of the text files that appear in a folder."""
-    return _run(words.RunningInitials(spark, output), stream_lines(spark, text, files_per_batch), poll, once)
+    """Store and print its initial's running count for every word of the text files that appear in a folder."""
+    job = words.RunningInitials(spark, output, follow=True, shown_rows=shown_rows)
+    return _run(job, stream_lines(spark, text, files_per_batch), poll, once)
 
 
 def watch_word_windows(
@@ -57,20 +72,25 @@ def watch_word_windows(
     tables: str,
     output: str,
     closed_only: bool = False,
+    shown_rows: int = 0,
     files_per_batch: int = 0,
     poll: str = POLL,
     once: bool = False,
 ) -> DataFrame:
     """Count the words of a growing ``text_lines`` table in sliding windows, or list closed windows' top words."""
-    job = words.ClosedWindowTopWords if closed_only else words.SlidingWordCounts
-    return _run(job(spark, output), stream_table(spark, tables, "text_lines", files_per_batch), poll, once)
+    if closed_only:
+        job = words.ClosedWindowTopWords(spark, output)
+    else:
+        job = words.SlidingWordCounts(spark, output, shown_rows=shown_rows)
+    return _run(job, stream_table(spark, tables, "text_lines", files_per_batch), poll, once)
 
 
 def watch_socket(
-    spark: SparkSession, output: str, host: str = "localhost", port: int = 9999, poll: str = POLL
+    spark: SparkSession, output: str, host: str = "localhost", port: int = 9999, shown_rows: int = 0, poll: str = POLL
 ) -> DataFrame:
     """Count the words that a TCP peer sends in sliding windows of wall-clock time, and print the counts."""
-    return words.SlidingWordCounts(spark, output).run(with_receipt_time(stream_socket(spark, host, port)), poll)
+    job = words.SlidingWordCounts(spark, output, shown_rows=shown_rows)
+    return job.run(with_receipt_time(stream_socket(spark, host, port)), poll)
 
 
 def watch_feed(

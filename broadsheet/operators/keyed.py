@@ -17,11 +17,6 @@ def total_by_key(df: DataFrame, key: str, amount: str, name: str = "total") -> D
     return totals.orderBy(F.desc_nulls_last(name), F.asc_nulls_last(key))
 
 
-def average_by_key(df: DataFrame, key: str, value: str, name: str = "average") -> DataFrame:
-    """The mean of the non-null values per key, in ascending order of key."""
-    return df.groupBy(key).agg(F.avg(value).alias(name)).orderBy(key)
-
-
 def latest_per_key(df: DataFrame, keys: list[str], recency: Column) -> DataFrame:
     """For each key, the row with the greatest ``recency``."""
     values = [name for name in df.columns if name not in keys]

@@ -1,9 +1,11 @@
 """Article messages: decoding, and the views of them that the monitor keeps. All run on streams too."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.dates import parse_iso_time
+from broadsheet.functions.dates import parse_iso_time, parse_local_part
 from broadsheet.functions.json_text import parse_json_object
 from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED, is_busy
 from broadsheet.schemas import ARTICLE_FIELDS
@@ -24,20 +26,32 @@ _JSON_TYPES = {
     "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
 }
 
+# The record of another crawler: paragraphs, tags, one category and a time with an offset.
+TAGGED_FIELDS = {
+    "url": "string",
+    "tags": "array<string>",
+    "title": "string",
+    "content": "array<string>",
+    "category": "string",
+    "photo_count": "int",
+    "time": "string",
+    "comment_count": "int",
+}
+
 
-def decode_articles(messages: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and the article fields of ``payload``, which are all null if it is invalid.
+def decode_articles(messages: DataFrame, fields: Mapping[str, str] = ARTICLE_FIELDS) -> DataFrame:
+    """Add ``is_valid`` and the ``fields`` of ``payload``, which are all null if it is invalid.
 
-    A payload is valid if it is one JSON object whose article fields are each absent, null or well typed.
+    A payload is valid if it is one JSON object whose fields are each absent, null or well typed.
     Fields are first read as variants, because ``from_json`` would accept any value as a string.
     """
-    fields = ", ".join(f"{name} variant" for name in ARTICLE_FIELDS)
+    variants = ", ".join(f"{name} variant" for name in fields)
     # Exploding a single element keeps the optimizer from copying the parse into every later filter.
-    parsed = messages.withColumn("_raw", F.explode(F.array(parse_json_object(F.col("payload"), fields))))
-    typed_fields = [_typed(F.col("_raw")[name], kind).alias(name) for name, kind in ARTICLE_FIELDS.items()]
+    parsed = messages.withColumn("_raw", F.explode(F.array(parse_json_object(F.col("payload"), variants))))
+    typed_fields = [_typed(F.col("_raw")[name], kind).alias(name) for name, kind in fields.items()]
     typed = parsed.withColumn("_typed", F.explode(F.array(F.struct(*typed_fields))))
     is_valid = F.col("_raw").isNotNull()
-    for name in ARTICLE_FIELDS:
+    for name in fields:
         is_valid &= F.expr(f"_typed.{name} IS NOT NULL OR _raw.{name} IS NULL OR is_variant_null(_raw.{name})")
     checked = typed.withColumn("is_valid", is_valid)
     return checked.withColumn("_typed", F.when(F.col("is_valid"), F.col("_typed"))).select(
@@ -56,6 +70,27 @@ def valid_articles(messages: DataFrame) -> DataFrame:
     return decode_articles(messages).where("is_valid").drop("is_valid", "payload")
 
 
+def converted_tagged_articles(messages: DataFrame) -> DataFrame:
+    """The messages of the shape ``TAGGED_FIELDS``, as ordinary articles with their ``url`` and ``tags``.
+
+    They need a url and a list of paragraphs without nulls. The time keeps its clock reading and loses its offset.
+    """
+    has_paragraphs = F.forall("content", lambda paragraph: paragraph.isNotNull())
+    tagged = decode_articles(messages, TAGGED_FIELDS).where(F.col("url").isNotNull() & has_paragraphs)
+    return tagged.select(
+        *MESSAGE_KEY,
+        "url",
+        "tags",
+        "title",
+        F.array_join(F.array_append("content", ""), "\n").alias("content"),
+        F.array_compact(F.array("category")).alias("category"),
+        F.col("photo_count").alias("img_count"),
+        F.col("time").alias("original_created_date"),
+        parse_local_part(F.col("time")).alias(PUBLISHED),
+        F.col("comment_count").alias("discussion_count"),
+    )
+
+
 def busy_articles(articles: DataFrame, threshold: int = BUSY_COMMENTS) -> DataFrame:
     """Position, title and comment count of the articles with more than ``threshold`` comments."""
     return articles.where(is_busy(threshold)).select(*MESSAGE_KEY, "title", "discussion_count")

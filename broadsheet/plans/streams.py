@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.operators.messages import converted_tagged_articles
 from broadsheet.plans.words import ASCII_WORDS_SQL
-from broadsheet.sources.tables import stream_table
+from broadsheet.sources.tables import load_table, stream_table
 from broadsheet.streaming import feed, words
 from broadsheet.streaming.job import StreamJob
 from broadsheet.streaming.monitor import ArticleMonitor
 from broadsheet.workspace import scratch_path
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return job(spark, scratch_path(spark, job.__name__)).run(stream_table(spark, tables_dir, table, spread=True))
+def _catch_up(job: type[StreamJob], spark: SparkSession, tables_dir: str, table: str, **settings: int) -> DataFrame:
+    stream = stream_table(spark, tables_dir, table, spread=True)
+    return job(spark, scratch_path(spark, job.__name__), **settings).run(stream)
 
 
-def stream_sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts in 30-second windows that slide every 15 seconds, by the time lines were received."""
-    return _catch_up(words.SlidingWordCounts, spark, tables_dir, "text_lines")
+def stream_sliding_word_counts(spark: SparkSession, tables_dir: str, preview_rows: int = 20) -> DataFrame:
+    """Word counts in 30-second windows that slide every 15 seconds, by the time lines were received.
+
+    All counts are returned. While the stream runs, ``preview_rows`` of each batch are printed; 0 prints all.
+    """
+    return _catch_up(words.SlidingWordCounts, spark, tables_dir, "text_lines", shown_rows=preview_rows)
 
 
 SLIDING_WORD_COUNTS_SQL = f"""
@@ -71,6 +76,11 @@ FROM article_feed LEFT JOIN valid USING (partition_id, msg_offset)
 VALID_ARTICLES_SQL = f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE is_valid"
 
 
+def convert_tagged_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages with paragraph lists, tags and a zoned time, which the monitor rejects, as ordinary articles."""
+    return converted_tagged_articles(load_table(spark, tables_dir, "article_feed", spread=True))
+
+
 def stream_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the title of each arriving article, and return the log of what was printed."""
     return _catch_up(feed.ArticleTitles, spark, tables_dir, "article_feed")
@@ -131,18 +141,6 @@ GROUP BY ALL
 """
 
 
-def stream_keyword_windows_evicting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyword windows with bounded state: only those that a ten-minute watermark has closed."""
-    windows = _catch_up(feed.EvictingKeywordWindows, spark, tables_dir, "article_feed")
-    return windows.withColumnRenamed("mentions", "war_mentions")
-
-
-CLOSED_KEYWORD_WINDOWS_SQL = f"""
-SELECT * FROM ({KEYWORD_WINDOWS_SQL})
-WHERE window_end <= (SELECT max(formatted_created_date) - INTERVAL 10 MINUTE FROM ({VALID_ARTICLES_SQL}))
-"""
-
-
 def stream_upsert_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of each article in a feed that sends articles again."""
     return _catch_up(feed.LatestArticles, spark, tables_dir, "article_feed")

@@ -7,16 +7,16 @@ checkpoints, this needs a file system whose renames are atomic. Nothing is ever
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.filesystem import Location, drafted
-from broadsheet.operators.keyed import latest_per_key, upsert
+from broadsheet.operators.keyed import latest_per_key
 from broadsheet.sources.formats import PARQUET, FileFormat
 from broadsheet.sources.tables import empty_table
 
-# Every version whose number is a multiple of this holds a whole table, and the others only changed rows.
+# So many versions of changed rows are folded into one.
 SNAPSHOT_INTERVAL = 16
 
 _PREFIX = "version="
@@ -55,21 +55,21 @@ class AppendTable(VersionedFolder):
         self.schema = schema
         self.file_format = file_format
 
-    def append(self, df: DataFrame, version: int) -> None:
+    def append(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as ``version``. If that exists, this is a replay and nothing happens."""
         if not self.has(version):
             with self.publish(version) as draft:
-                self.file_format.write(df.select(*StructType.fromDDL(self.schema).names), draft)
+                self.file_format.write(df.select(*StructType.fromDDL(self.schema).names), draft, partition_by)
 
     def read(self) -> DataFrame:
-        return self.read_versions(self.versions()).drop("version")
+        return self.read_versions(["*"] if self.has(0) else self.versions()).drop("version")
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version; none before version 0."""
         return self.read_versions([version] if version >= 0 else []).drop("version")
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of some versions, each with its ``version``."""
+    def read_versions(self, versions: Sequence[int | str]) -> DataFrame:
+        """The rows of the versions with these numbers or patterns, each with its ``version``."""
         schema = f"{self.schema}, version bigint"
         if not versions:
             return empty_table(self.spark, schema)
@@ -79,33 +79,60 @@ class AppendTable(VersionedFolder):
 class KeyedTable:
     """A table of one row per key, updated by consecutive versions from 0. Keys must not be null.
 
-    An update writes only the changed rows, and a read merges them into the last whole copy.
+    An update writes only the changed rows. Every 16th version takes in the 15 before it, every 256th the 255
+    before it and so on, so a row is rewritten, and a read opens, only a logarithmic number of versions.
+    With ``part``, a text derived from the keys such as their month, lookups read only the parts that they hit.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: list[str], file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: list[str],
+        file_format: FileFormat = PARQUET,
+        part: Column | None = None,
     ):
-        self.keys = keys
-        self._log = AppendTable(spark, root, schema, file_format)
+        self.keys, self._part = keys, part
+        self._log = AppendTable(spark, root, schema if part is None else f"{schema}, part string", file_format)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows as ``version``. If that exists, this is a replay and nothing happens."""
-        if version % SNAPSHOT_INTERVAL == 0:
-            changes = upsert(self.read(version - 1), changes, self.keys)
-        self._log.append(changes, version)
+        if folded := [older for older in _chain(version - 1) if older > version - _span(version)]:
+            newest = changes.withColumn("version", F.lit(version))
+            changes = self._latest(self._log.read_versions(folded).drop("part").unionByName(newest))
+        if self._part is None:
+            self._log.append(changes, version)
+        else:
+            self._log.append(changes.withColumn("part", self._part).hint("rebalance", "part"), version, ["part"])
 
     def merge(self, rows: DataFrame, version: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert, for each key of ``rows``, the one row that ``reduce`` makes of them and the stored row."""
-        stored = self.read(version - 1).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        self.upsert(reduce(stored.unionByName(rows)), version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest. Before version 0 it is empty."""
-        if version is None:
-            version = self._log.next_version() - 1
-        if version < 0 or version % SNAPSHOT_INTERVAL == 0:
-            return self._log.read_version(version)
-        snapshot = version - version % SNAPSHOT_INTERVAL
-        changes = self._log.read_versions(range(snapshot + 1, version + 1))
-        latest = latest_per_key(changes, self.keys, F.col("version")).drop("version")
-        return upsert(self._log.read_version(snapshot), latest, self.keys)
+        self.upsert(reduce(self.read(version - 1, rows.select(*self.keys)).unionByName(rows)), version)
+
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest, or its rows whose keys are in ``matching``."""
+        versions = _chain(self._log.next_version() - 1 if version is None else version)
+        rows = self._log.read_versions(versions)
+        if versions and matching is not None:
+            if self._part is not None:
+                hit = [part for (part,) in matching.select(self._part).distinct().collect()]
+                rows = rows.where(F.col("part").isin(hit))
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        return self._latest(rows.drop("part")) if len(versions) > 1 else rows.drop("part", "version")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, F.col("version")).drop("version")
+
+
+def _span(version: int) -> int:
+    """How many versions' changes a version of a keyed table holds, its own included."""
+    span = 1
+    while version and version % (span * SNAPSHOT_INTERVAL) == 0:
+        span *= SNAPSHOT_INTERVAL
+    return span
+
+
+def _chain(version: int) -> list[int]:
+    """The versions that together hold all changes up to ``version``."""
+    return [version, *_chain(version - _span(version))] if version >= 0 else []

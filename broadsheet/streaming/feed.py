@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from broadsheet.functions.dates import seconds_between
+from broadsheet.functions.dates import month_label, seconds_between
 from broadsheet.operators import messages
 from broadsheet.operators.corpus import BUSY_COMMENTS, PUBLISHED
 from broadsheet.operators.messages import ARTICLE_KEY, MESSAGE_KEY
 from broadsheet.operators.sequence import behind_watermark, out_of_order
 from broadsheet.schemas import ARTICLE_FIELDS, ARTICLE_RECORD
-from broadsheet.sources.formats import CSV, PARQUET, FileFormat
+from broadsheet.sources.formats import CSV, PARQUET, FileFormat, delimited
 from broadsheet.sources.versions import AppendTable, KeyedTable
 from broadsheet.streaming.job import FileSinkJob, PerBatchJob
 from broadsheet.streaming.sinks import print_on_executors
@@ -80,12 +80,16 @@ class ArticleTitles(PerBatchJob):
 
 @dataclass
 class BusyArticles(FileSinkJob):
-    """The articles with more than ``threshold`` comments, as CSV."""
+    """The articles with more than ``threshold`` comments, as CSV with the separator ``sep``."""
 
     threshold: int = BUSY_COMMENTS
+    sep: str = ","
 
     schema = BUSY_SCHEMA
-    file_format = CSV
+
+    @property
+    def file_format(self) -> FileFormat:
+        return delimited(self.sep, multiline=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return messages.busy_articles(messages.valid_articles(stream), self.threshold)
@@ -165,8 +169,9 @@ class LateArticles(_ArrivalOrderJob):
 
 
 def window_table(job: PerBatchJob) -> KeyedTable:
-    """A job's CSV folder of keyword windows, in which the highest version holds a window's latest counts."""
-    return KeyedTable(job.spark, f"{job.folder}/windows", WINDOW_SCHEMA, ["window_start"], CSV)
+    """A job's CSV folder of keyword windows by month, in which the highest version holds a window's latest counts."""
+    month = month_label(F.col("window_start"))
+    return KeyedTable(job.spark, f"{job.folder}/windows", WINDOW_SCHEMA, ["window_start"], CSV, month)
 
 
 @dataclass
@@ -217,7 +222,8 @@ class LatestArticles(PerBatchJob):
             f"title string, {PUBLISHED} timestamp_ntz, content string, img_count int, discussion_count int, "
             f"last_arrived_at timestamp_ntz, {POSITION_SCHEMA}, deliveries bigint"
         )
-        return KeyedTable(self.spark, f"{self.folder}/articles", schema, ARTICLE_KEY)
+        month = month_label(F.col(PUBLISHED))
+        return KeyedTable(self.spark, f"{self.folder}/articles", schema, ARTICLE_KEY, part=month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return messages.article_deliveries(messages.valid_articles(stream))

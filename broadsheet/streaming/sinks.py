@@ -1,4 +1,4 @@
-"""Where streams go: files, the console, or the executors' own output."""
+"""Where streams go: files, or the executors' own output. ``broadsheet.console`` prints batches."""
 
 import sys
 from collections.abc import Iterator
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from broadsheet.sources.formats import FileFormat, delimited
+from broadsheet.sources.formats import FileFormat
 
 
 def start_query(writer: DataStreamWriter, poll: str | None) -> StreamingQuery:
@@ -21,21 +21,6 @@ def file_writer(stream: DataFrame, path: str, file_format: FileFormat) -> DataSt
     return stream.writeStream.format(file_format.name).options(path=path, **file_format.write_options)
 
 
-def stream_to_csv(
-    stream: DataFrame, path: str, checkpoint: str, sep: str = ",", poll: str | None = None
-) -> StreamingQuery:
-    """Append the rows of any stream to a folder of delimited files."""
-    return start_query(file_writer(stream, path, delimited(sep)).option("checkpointLocation", checkpoint), poll)
-
-
-def stream_to_console(
-    stream: DataFrame, mode: str = "append", rows: int = 20, poll: str | None = None
-) -> StreamingQuery:
-    """Print the first ``rows`` of each batch untruncated. The console sink gathers whole batches: keep them small."""
-    writer = stream.writeStream.outputMode(mode).format("console")
-    return start_query(writer.options(truncate=False, numRows=rows), poll)
-
-
 def evaluate(df: DataFrame) -> None:
     """Compute every row of a batch for the sake of its side effects."""
     df.write.format("noop").mode("append").save()

@@ -2,48 +2,56 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.console import print_batch
+from broadsheet.functions.dates import ten_minute_label
 from broadsheet.functions.text import Tokenizer, tokens_ascii
 from broadsheet.operators import words
+from broadsheet.operators.keyed import upsert
 from broadsheet.operators.ranking import top_k_per_group
 from broadsheet.session import shuffle_partitions
 from broadsheet.sources.versions import AppendTable, KeyedTable
 from broadsheet.streaming.job import PerBatchJob
 from broadsheet.streaming.watermarks import with_lateness, with_zoneless_windows
 
-SHOWN_ROWS = 20
-
+_WORD_COUNT = "word string, occurrences bigint"
 _WINDOW_WORD = "window_start timestamp_ntz, word string, window_end timestamp_ntz"
 
 
 @dataclass
 class RunningWordCounts(PerBatchJob):
-    """The count of every word so far. After each batch, the most frequent are shown.
+    """The count of every word so far. After each batch all counts are shown, or the ``shown_rows`` highest.
 
-    Only the counts that a batch changes leave the state store, and the display is a top-k of the stored table.
+    Only the counts that a batch changes leave the state store.
     """
 
     tokenizer: Tokenizer = tokens_ascii
-    shown_rows: int = SHOWN_ROWS
+    shown_rows: int = 0
 
     output_mode = "update"
 
     @property
     def _counts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/counts", "word string, occurrences bigint", ["word"])
-
-    def _display_order(self) -> list[Column]:
-        return words.most_frequent_first()
+        return KeyedTable(self.spark, f"{self.folder}/counts", _WORD_COUNT, ["word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return words.word_counts(stream, "line", self.tokenizer)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.upsert(batch, batch_id)
-        if self.shown_rows:
-            self._counts.read(batch_id).orderBy(*self._display_order()).show(self.shown_rows, truncate=False)
+        print_batch(self._display(batch, batch_id), batch_id, self.shown_rows)
+
+    def _display(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Counts only grow, so the new leaders are among the old ones and the batch; no other count is read."""
+        order = words.most_frequent_first()
+        if not self.shown_rows:
+            return self._counts.read(batch_id).orderBy(*order)
+        leaders = AppendTable(self.spark, f"{self.folder}/top_{self.shown_rows}", _WORD_COUNT)
+        before = leaders.read_version(batch_id - 1) if leaders.has(batch_id - 1) else self._counts.read(batch_id - 1)
+        leaders.append(upsert(before, batch, ["word"]).orderBy(*order).limit(self.shown_rows), batch_id)
+        return leaders.read_version(batch_id).orderBy(*order)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -51,18 +59,22 @@ class RunningWordCounts(PerBatchJob):
 
 @dataclass
 class SlidingWordCounts(RunningWordCounts):
-    """Word counts per sliding window. No line is ever too late, so the state keeps every window."""
+    """Word counts per sliding window. No line is ever too late, so the state keeps every window.
+
+    After each batch the windows that it changed are shown, whole or up to ``shown_rows``.
+    """
 
     length: str = words.WINDOW_LENGTH
     slide: str = words.WINDOW_SLIDE
 
     @property
     def _counts(self) -> KeyedTable:
-        schema = f"{_WINDOW_WORD}, occurrences bigint"
-        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["window_start", "word"])
+        schema, part = f"{_WINDOW_WORD}, occurrences bigint", ten_minute_label(F.col("window_start"))
+        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["window_start", "word"], part=part)
 
-    def _display_order(self) -> list[Column]:
-        return [F.asc("window_start"), *words.most_frequent_first()]
+    def _display(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        changed_windows = self._counts.read(batch_id, batch.select("window_start")) if batch_id else batch
+        return changed_windows.orderBy("window_start", *words.most_frequent_first())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return words.windowed_word_counts(stream, "line", "received_at", self.length, self.slide, self.tokenizer)
@@ -101,9 +113,12 @@ class RunningInitials(PerBatchJob):
 
     A batch is reduced to one count per initial. The rows between the old and the new total are then generated
     in runs of ``run_length`` that are spread over all tasks, so a frequent initial is no bottleneck.
+    With ``follow``, each batch's rows are also printed, all of them or the first ``shown_rows``.
     """
 
     run_length: int = 100_000
+    follow: bool = False
+    shown_rows: int = 0
 
     reads_batch_once = True
 
@@ -124,6 +139,8 @@ class RunningInitials(PerBatchJob):
         runs = runs.repartition(shuffle_partitions(self.spark), "initial", "first")
         counts = F.sequence("first", F.least(F.col("first") + self.run_length - 1, "total"))
         self._emitted.append(runs.select("initial", F.explode(counts).alias("running_count")), batch_id)
+        if self.follow:
+            print_batch(self._emitted.read_version(batch_id), batch_id, self.shown_rows)
 
     def result(self) -> DataFrame:
         return self._emitted.read()

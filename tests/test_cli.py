@@ -14,7 +14,7 @@ def test_a_missing_input_gives_the_usage(capsys, command):
 
 def test_without_paths_the_sample_lines_are_counted_and_printed(spark, capsys):
     main(["job", "count-words"])
-    assert "|edition |2 " in capsys.readouterr().out
+    assert "|edition|2|" in capsys.readouterr().out
 
 
 def test_options_are_typed_and_results_can_be_saved(spark, tmp_path):
@@ -33,3 +33,11 @@ def test_a_missing_path_is_a_plain_error(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["job", "audit-exports", str(tmp_path / "missing")])
     assert stopped.value.code == 1 and "Path does not exist" in capsys.readouterr().err
+
+
+def test_every_row_is_printed_unless_a_limit_is_given(spark, tmp_path, capsys):
+    text = write_files(tmp_path, {"1.txt": " ".join(f"w{number}" for number in range(500))})
+    main(["job", "count-words", "--text", text])
+    assert sorted(capsys.readouterr().out.splitlines()[1:]) == sorted(f"|w{number}|1|" for number in range(500))
+    main(["job", "count-words", "--text", text, "--show", "3"])
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 3

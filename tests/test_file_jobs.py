@@ -3,7 +3,6 @@ from decimal import Decimal
 import pytest
 
 from broadsheet.jobs import heroes, ratings, tabular, words
-from broadsheet.operators.keyed import average_by_key
 from tests.support import assert_same_rows, rows, write_files
 
 
@@ -33,7 +32,6 @@ def test_people_can_be_queried_in_sql(spark, tmp_path):
     people = write_files(tmp_path, {"people.csv": "id,name,age,friends\n1,A,30,0\n2,A,30,3\n3,B,,5\n4,C,9,\n"})
     averages = [(None, 5.0), (9, None), (30, 1.5)]
     assert rows(tabular.query_people(spark, people)) == averages
-    assert rows(average_by_key(spark.table("people"), "age", "friends")) == averages
     assert rows(tabular.query_people(spark, people, "SELECT max(age) FROM people")) == [(30,)]
 
 

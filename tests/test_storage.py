@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet import workspace
 from broadsheet.filesystem import drafted
@@ -50,12 +51,21 @@ def test_failed_and_replayed_appends_leave_no_rows(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
 
 
-def test_a_keyed_table_follows_upserts_across_whole_copies(spark, tmp_path, monkeypatch):
+def test_a_keyed_table_follows_upserts_across_folded_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "SNAPSHOT_INTERVAL", 3)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
-    for version, keys in enumerate(["ab", "bc", "c", "d", ""]):
+    for version, keys in enumerate(["ab", "bc", "c", "d", "", "ae", "a", "", "f", "b", "a"]):
         changes = dict.fromkeys(keys, version)
         table.upsert(frame(spark, SCHEMA, changes.items()), version)
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert [spark.read.parquet(f"{tmp_path}/version={version}").count() for version in (2, 3)] == [1, 4]
+    assert [spark.read.parquet(f"{tmp_path}/version={version}").count() for version in (2, 3, 6, 9)] == [1, 3, 2, 6]
+
+
+def test_a_lookup_reads_only_the_parts_that_it_hits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], part=F.left("key", F.lit(1)))
+    table.upsert(frame(spark, SCHEMA, [("a1", 1), ("a2", 2), ("b1", 3)]), 0)
+    # Damaged on purpose: reading this part would fail.
+    next(tmp_path.glob("version=0/part=b/*.parquet")).write_text("damaged")
+    table.merge(frame(spark, SCHEMA, [("a1", 10)]), 1, lambda both: both.groupBy("key").agg(F.expr("sum(value) value")))
+    assert_same_rows(table.read(matching=frame(spark, "key string", [("a1",), ("a2",)])), [("a1", 11), ("a2", 2)])

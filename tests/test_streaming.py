@@ -1,6 +1,7 @@
 """Streaming jobs must give the result of one big batch, however the input is cut and wherever they stop."""
 
 import json
+import os
 import random
 from datetime import datetime, timedelta, timezone
 from unittest.mock import MagicMock
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from broadsheet.console import print_batch
 from broadsheet.jobs import watch
 from broadsheet.operators.messages import decode_articles
 from broadsheet.plans import graph_writes, streams
@@ -17,7 +19,6 @@ from broadsheet.sources.tables import stream_table
 from broadsheet.streaming import feed, sources, words
 from broadsheet.streaming.graph import GraphUpdates
 from broadsheet.streaming.monitor import ArticleMonitor
-from broadsheet.streaming.sinks import stream_to_console, stream_to_csv
 from tests import odd_tables
 from tests.odd_tables import SKIPPED_HOUR, message
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows, write_files, write_tables
@@ -224,13 +225,72 @@ def test_topic_records_become_messages(spark):
     assert rows(converted) == [(1, 7, SKIPPED_HOUR, "č"), (1, 8, SKIPPED_HOUR, None)]
 
 
-def test_the_console_sink_receives_every_row(spark, tmp_path):
-    query = stream_to_console(sources.stream_lines(spark, write_files(tmp_path, {"1.txt": "a\nb\n"})))
-    query.awaitTermination()
-    assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
+def test_any_stream_can_be_followed_on_the_console(spark, tmp_path, capsys):
+    lines = sources.stream_lines(spark, write_files(tmp_path, {"1.txt": f"a\n{'b' * 99}\n"}))
+    lines.writeStream.foreachBatch(print_batch).trigger(availableNow=True).start().awaitTermination()
+    assert capsys.readouterr().out == f"Batch 1\n|line|\n|a|\n|{'b' * 99}|\n"
+
+
+def test_initials_are_printed_batch_by_batch(spark, tmp_path, capsys):
+    for number, (line, counts) in enumerate([("a " * 30, range(1, 31)), ("!", []), ("Ano", [31])], 1):
+        text = write_files(tmp_path / "text", {f"{number}.txt": line})
+        watch.watch_initials(spark, text, str(tmp_path / "job"), once=True)
+        printed = capsys.readouterr().out.splitlines()
+        assert printed == [f"Batch {number}", "|initial|running_count|", *(f"|a|{count}|" for count in counts)]
+
+
+def test_each_batch_shows_the_whole_windows_that_it_changed(spark, tmp_path, capsys):
+    later = SKIPPED_HOUR + timedelta(hours=1)
+    for time, line in [(SKIPPED_HOUR, " ".join(map(str, range(40)))), (later, "x y"), (later, "y")]:
+        deliver(tmp_path, "text_lines", [(1, "f", time, line)])
+        watch.watch_word_windows(spark, str(tmp_path), str(tmp_path / "job"), once=True)
+    first, _, third = (batch.splitlines()[2:] for batch in capsys.readouterr().out.split("Batch")[1:])
+    assert len(first) == 2 * 40
+    starts = [str(later - timedelta(seconds=15)), str(later)]
+    expected = [(start, word, count) for start in starts for word, count in [("y", "2"), ("x", "1")]]
+    assert [(cells[1], cells[2], cells[4]) for cells in (line.split("|") for line in third)] == expected
+
+
+def test_a_limited_display_follows_the_leading_words(spark, tmp_path, capsys):
+    for number, line in enumerate(["a a a b b c", "c c c"]):
+        text = write_files(tmp_path / "text", {f"{number}.txt": line})
+        watch.watch_words(spark, text, str(tmp_path / "job"), shown_rows=2, once=True)
+    assert capsys.readouterr().out.splitlines()[-3:] == ["|word|occurrences|", "|c|4|", "|a|3|"]
+
+
+def test_files_dated_long_ago_count_once(spark, tmp_path):
+    text = write_files(tmp_path / "text", {"new.txt": "a"})
+    deliver(tmp_path, "article_feed", [(0, 1, SKIPPED_HOUR, message(1))])
+
+    def catch_up():
+        counts = watch.watch_words(spark, text, str(tmp_path / "words"), once=True)
+        return counts, watch.watch_feed(spark, str(tmp_path), str(tmp_path / "titles"), job="titles", once=True)
+
+    catch_up()
+    write_files(tmp_path / "text", {"old.txt": "a b"})
+    deliver(tmp_path, "article_feed", [(0, 2, SKIPPED_HOUR, message(2))])
+    a_year_ago = (datetime.now() - timedelta(days=365)).timestamp()
+    for name in ("text/old.txt", "article_feed.parquet/1.parquet"):
+        os.utime(tmp_path / name, (a_year_ago, a_year_ago))
+    catch_up()
+    counts, titles = catch_up()
+    assert_same_rows(counts, [("a", 2), ("b", 1)])
+    assert_same_rows(titles, [(0, 1, "t1"), (0, 2, "t2")])
+
+
+def test_a_monitor_batch_reads_only_the_months_that_it_touches(spark, tmp_path):
+    monitor = ArticleMonitor(spark, str(tmp_path / "job"))
+    deliver(tmp_path, "article_feed", [(0, 1, SKIPPED_HOUR, message(-100_000)), (0, 2, SKIPPED_HOUR, message(0))])
+    monitor.run(stream_table(spark, str(tmp_path), "article_feed"))
+    # Damaged on purpose: its checksum no longer fits, so reading the older month would fail.
+    min(tmp_path.glob("job/windows/version=0/part=*/*.csv")).write_text("damaged")
+    deliver(tmp_path, "article_feed", [(0, 3, SKIPPED_HOUR, message(0))])
+    monitor.run(stream_table(spark, str(tmp_path), "article_feed"))
+    touched = monitor.windows.read(matching=frame(spark, "window_start timestamp_ntz", [(SKIPPED_HOUR,)]))
+    assert rows(touched, "article_count") == [(2,)]
 
 
 def test_the_csv_sink_takes_another_separator(spark, tmp_path):
-    lines = sources.stream_lines(spark, write_files(tmp_path / "text", {"1.txt": "a;b\n"})).selectExpr("line", "101")
-    stream_to_csv(lines, str(tmp_path / "csv"), str(tmp_path / "checkpoint"), sep=";").awaitTermination()
-    assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ['"a;b";101\n']
+    deliver(tmp_path, "article_feed", [(0, 1, SKIPPED_HOUR, message(1, title="a;b", discussion_count=101))])
+    feed.BusyArticles(spark, str(tmp_path / "job"), sep=";").run(stream_table(spark, str(tmp_path), "article_feed"))
+    assert [file.read_text() for file in tmp_path.glob("job/output/*.csv")] == ['0;1;"a;b";101\n']
