@@ -1,14 +1,14 @@
 """Jobs that change the movie graph.
 
 ``tables`` is a folder with the Parquet tables ``graph_nodes``, ``graph_edges`` and ``graph_requests``. It is only
-read; each job publishes the changed tables as a new version in the folder ``store``.
+read; each job publishes its changes as a new version in the folder ``store``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import requests
-from broadsheet.operators.graph_writes import assign_properties, graph_label_by_total, highest_edge_id
+from broadsheet.operators.graph_writes import assign_properties, graph_label_by_total
 from broadsheet.operators.movies import ACTED_IN, VIEWED, movie, person
 from broadsheet.sources.graph_store import GraphVersion, load_graph
 from broadsheet.sources.tables import load_table
@@ -31,8 +31,8 @@ def add_movies(spark: SparkSession, tables: str, store: str) -> DataFrame:
     """Add the requested movies, each with an acting edge, and report what was stored for each request."""
     stored = GraphVersion(load_graph(spark, tables), store)
     creates = requests.unapplied(_queued(spark, tables, requests.CREATE), stored.receipts)
-    added, receipts = requests.create_movies(requests.as_seen_by(creates, stored.graph), creates)
-    stored = stored.update(whole=True, nodes=added.nodes, edges=added.edges, receipts=receipts)
+    added, receipts = requests.create_movies(requests.as_seen_by(creates, stored.extensible_graph), creates)
+    stored = stored.update(nodes=added.nodes, edges=added.edges, receipts=receipts)
     return (
         requests.of_kind(stored.receipts, requests.CREATE)
         .transform(_attach, stored.graph.nodes.select("node_id", "title", "released", "tagline"), "node_id")
@@ -48,9 +48,9 @@ def merge_views(spark: SparkSession, tables: str, store: str) -> DataFrame:
     """
     before = GraphVersion(load_graph(spark, tables), store)
     queued = _queued(spark, tables, requests.VIEW).select("request_id", "request_kind", "person_id", "movie_id")
-    changed, receipts = requests.count_views(before.graph, requests.unapplied(queued, before.receipts))
-    after = before.update(whole=True, edges=changed, receipts=receipts)
-    old_edge_id = F.when(F.col("edge_id") <= highest_edge_id(before.graph), F.col("edge_id"))
+    changed, receipts = requests.count_views(before.extensible_graph, requests.unapplied(queued, before.receipts))
+    after = before.update(edges=changed, receipts=receipts)
+    old_edge_id = F.when(F.col("edge_id") <= before.extensible_graph.last_edge_id, F.col("edge_id"))
     return after.graph.edges_of(VIEWED).select("src", "dst", old_edge_id.alias("old_edge_id"), "view_count")
 
 

@@ -22,10 +22,11 @@ Direction = Literal["out", "in", "both"]
 
 @dataclass(frozen=True)
 class Graph:
-    """The node table and the edge table of a property graph."""
+    """The node table and the edge table of a property graph, and the greatest edge id where that is known."""
 
     nodes: DataFrame
     edges: DataFrame
+    last_edge_id: int | None = None
 
     def node_ids(self, pattern: Column, name: str) -> DataFrame:
         """The ids of the matching nodes, as the column ``name``."""

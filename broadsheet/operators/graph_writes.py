@@ -11,7 +11,9 @@ from broadsheet.workspace import materialize, sized_for_join
 
 
 def highest_edge_id(graph: Graph) -> int:
-    """New edges get the ids above this one."""
+    """New edges get the ids above this one. The edges are scanned only if the graph does not know it."""
+    if graph.last_edge_id is not None:
+        return graph.last_edge_id
     return graph.edges.agg(F.max("edge_id")).first()[0] or 0
 
 
@@ -33,6 +35,7 @@ def with_additions(graph: Graph, additions: Graph) -> Graph:
     return Graph(
         graph.nodes.unionByName(additions.nodes, allowMissingColumns=True),
         graph.edges.unionByName(additions.edges, allowMissingColumns=True),
+        None if graph.last_edge_id is None else max(graph.last_edge_id, highest_edge_id(additions)),
     )
 
 

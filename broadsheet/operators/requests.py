@@ -4,6 +4,8 @@ Each function also returns one receipt per request, with the columns of ``RECEIP
 the changes, the receipts tell which requests have been applied and with what outcome.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def unapplied(requests: DataFrame, receipts: DataFrame) -> DataFrame:
 def as_seen_by(requests: DataFrame, graph: Graph) -> Graph:
     """The graph, with a large node table cut down to the nodes that the requests name."""
     named = requests.select(F.explode(F.array("person_id", "movie_id")).alias("node_id"))
-    return Graph(narrowed(graph.nodes, named), graph.edges)
+    return replace(graph, nodes=narrowed(graph.nodes, named))
 
 
 def create_movies(graph: Graph, creates: DataFrame) -> tuple[Graph, DataFrame]:

@@ -7,7 +7,7 @@ one iteration.
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import sum_or_zero
@@ -154,14 +154,15 @@ def page_rank(
     ):
         degrees = blocks.groupBy(F.col("src").alias("vertex")).agg(F.sum(F.array_size("targets")).alias("degree"))
         degrees = materialize(vertices.join(degrees, "vertex", "left"))
-        total = max(degrees.count(), 1)
-        ranks = degrees.withColumn("score", F.lit(1 / total))
+        total, unlinked = degrees.selectExpr("greatest(count(*), 1)", "count_if(degree IS NULL)").first()
+        ranks, unlinked_score = degrees.withColumn("score", F.lit(1 / total)), unlinked / total
         for _ in range(iterations):
-            unlinked_score = ranks.where("degree IS NULL").agg(sum_or_zero("score")).first()[0]
             base_score = (1 - damping + damping * unlinked_score) / total
             received = _shares(ranks, blocks, block_size).unionByName(degrees, allowMissingColumns=True)
             score = (base_score + damping * sum_or_zero("share")).alias("score")
-            ranks = materialize(received.groupBy("vertex").agg(F.max("degree").alias("degree"), score))
+            summed, seen = received.groupBy("vertex").agg(F.max("degree").alias("degree"), score), Observation()
+            ranks = materialize(summed.observe(seen, F.expr("sum(if(degree IS NULL, score, 0)) AS unlinked")))
+            unlinked_score = seen.get["unlinked"] if unlinked else 0
         return materialize(ranks.select("vertex", "score"), result_path)
 
 

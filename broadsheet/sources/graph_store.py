@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from broadsheet.filesystem import Location
 from broadsheet.operators.graph import Graph
+from broadsheet.operators.graph_writes import highest_edge_id
 from broadsheet.operators.keyed import latest_per_key, upsert
 from broadsheet.operators.stacking import union_all
 from broadsheet.schemas import RECEIPT
 from broadsheet.sources.tables import empty_table, load_table
 from broadsheet.sources.versions import SNAPSHOT_INTERVAL, VersionedFolder
+from broadsheet.workspace import materialize
 
 _KEYS = {"nodes": "node_id", "edges": "edge_id", "receipts": "request_id"}
+# A version that touches the edges notes their greatest id in the name of an empty folder.
+_LAST_EDGE_ID = "_last_edge_id="
 
 
 def load_graph(spark: SparkSession, tables_dir: str) -> Graph:
@@ -40,6 +44,18 @@ class GraphVersion:
     def graph(self) -> Graph:
         return Graph(self._read("nodes", self._base.nodes), self._read("edges", self._base.edges))
 
+    @cached_property
+    def extensible_graph(self) -> Graph:
+        """The graph with its ``last_edge_id``. Only the base graph has to be scanned for that."""
+        notes = (
+            int(name.removeprefix(_LAST_EDGE_ID))
+            for number in range(self.number, -1, -1)
+            for name in Location(self._spark, self._versions.path(number)).names()
+            if name.startswith(_LAST_EDGE_ID)
+        )
+        noted = Graph(self.graph.nodes, self.graph.edges, next(notes, None))
+        return Graph(noted.nodes, noted.edges, highest_edge_id(noted))
+
     @cached_property
     def receipts(self) -> DataFrame:
         return self._read("receipts", empty_table(self._spark, RECEIPT))
@@ -48,7 +64,10 @@ class GraphVersion:
         """Publish and open the next version, in which the given tables are replaced as a whole."""
         with self._versions.publish(self.number + 1) as draft:
             for name, table in tables.items():
-                table.write.parquet(f"{draft}/{name}")
+                written = materialize(table, f"{draft}/{name}")
+                if name.endswith("edges"):
+                    last = max(self.extensible_graph.last_edge_id, highest_edge_id(Graph(self.graph.nodes, written)))
+                    Location(self._spark, f"{draft}/{_LAST_EDGE_ID}{last}").make_folder()
         return GraphVersion(self._base, self._versions.root, self.number + 1)
 
     def update(self, whole: bool = False, **changes: DataFrame) -> "GraphVersion":

@@ -37,7 +37,7 @@ class GraphUpdates(PerBatchJob):
         fresh = materialize(requests.unapplied(batch, stored.receipts))
         if fresh.isEmpty():
             return
-        graph = requests.as_seen_by(fresh, stored.graph)
+        graph = requests.as_seen_by(fresh, stored.extensible_graph)
         added, created = requests.create_movies(graph, requests.of_kind(fresh, requests.CREATE))
         grown = with_additions(graph, added)
         viewing_edges, viewed = requests.count_views(grown, requests.of_kind(fresh, requests.VIEW), created)

@@ -122,3 +122,16 @@ def test_changed_rows_are_merged_across_versions_and_whole_copies(spark, tables,
         names[node_id] = f"name {version}"
         stored = stored.update(nodes=frame(spark, "graph_nodes", [(node_id, [], names[node_id])]))
         assert_same_rows(stored.graph.nodes.select("node_id", "full_name"), names.items())
+
+
+def test_one_view_writes_only_the_edges_that_it_hits(spark, tmp_path):
+    store = tmp_path / "store"
+    for version, (movie, changed) in enumerate([(10, [(142, 3), (144, None)]), (11, [(151, 1)]), (12, [(152, 1)])]):
+        view = {"request_id": version, "request_kind": "view", "person_id": 1, "movie_id": movie}
+        tables = write_tables(tmp_path, graph_nodes=GRAPH_NODES, graph_edges=GRAPH_EDGES, graph_requests=[view])
+        jobs.merge_views(spark, tables, str(store))
+        written = spark.read.parquet(f"{store}/version={version}/changed_edges")
+        assert_same_rows(written.select("edge_id", "view_count"), changed)
+    graph = load_graph(spark, tables)
+    unreadable = Graph(graph.nodes, graph.edges.where(F.raise_error("the edges were scanned").isNull()))
+    assert GraphVersion(unreadable, str(store)).extensible_graph.last_edge_id == 152
