@@ -58,7 +58,7 @@ def predict_delays(
 def save_delay_model(flights: DataFrame, model: str) -> None:
     """Fit the logistic delay model on all usable flights and save it, with its category codes, to a new folder."""
     with drafted(flights.sparkSession, model) as draft:
-        fit_logistic(materialize(usable_flights(flights)), DELAY_FEATURES, "flight_id").save(draft)
+        fit_logistic(materialize(usable_flights(flights)), DELAY_FEATURES).save(draft)
 
 
 def train_delay_model(spark: SparkSession, model: str, flights: list[str]) -> None:

@@ -1,16 +1,17 @@
 """Classification of a 0/1 ``label``. A model includes its category codes, so it can be saved and loaded whole."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.ml.evaluation import accuracy
-from broadsheet.ml.features import Features, fit_encoder, most_categories
-from broadsheet.ml.training import training_set
+from broadsheet.ml.features import Encoder, Features, fit_encoder
+from broadsheet.ml.training import training_partitions, training_set
 from broadsheet.operators.ranking import DEFAULT_SEED
 
 MIN_ACCURACY = 0.55
@@ -20,35 +21,54 @@ BOOSTED_TREE_DEPTH = 5
 _NUMERIC_BINS = 32
 _MIN_ROWS_PER_LEAF = 20
 
-Trainer = Callable[[DataFrame, Features, str], PipelineModel]
 
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted estimator with the encoder of its features."""
 
-def fit_logistic(training: DataFrame, features: Features, row_id: str) -> PipelineModel:
-    """Unpenalized logistic regression with one-hot categories."""
-    encoder = fit_encoder(training, features)
-    model = LogisticRegression(family="binomial").fit(training_set(training, encoder, row_id, "label"))
-    return PipelineModel([*encoder.stages, model])
+    encoder: Encoder
+    estimator: Transformer
+
+    def save(self, path: str) -> None:
+        self.encoder.codes.write.parquet(f"{path}/codes")
+        PipelineModel([self.estimator]).save(f"{path}/estimator")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: Features) -> "Classifier":
+        (estimator,) = PipelineModel.load(f"{path}/estimator").stages
+        one_hot = isinstance(estimator, LogisticRegressionModel)
+        return cls(Encoder(features, spark.read.parquet(f"{path}/codes"), one_hot), estimator)
+
+
+Trainer = Callable[[DataFrame, Features, str], Classifier]
+
+
+def fit_logistic(training: DataFrame, features: Features, row_id: str | None = None) -> Classifier:
+    """Unpenalized logistic regression with one-hot categories. It draws no sample, so it needs no ``row_id``."""
+    partitions, encoder = training_partitions(training), fit_encoder(training, features)
+    examples = encoder.transform(training).select("features", "label").coalesce(partitions)
+    return Classifier(encoder, LogisticRegression(family="binomial").fit(examples))
 
 
 def fit_boosted_trees(
     training: DataFrame, features: Features, row_id: str, trees: int = BOOSTED_TREES, depth: int = BOOSTED_TREE_DEPTH
-) -> PipelineModel:
+) -> Classifier:
     """Gradient-boosted trees. They split on sets of categories, so a category column takes only one slot."""
     encoder = fit_encoder(training, features, one_hot=False)
     booster = GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
-        maxBins=max(_NUMERIC_BINS, most_categories(encoder)),
+        maxBins=max([_NUMERIC_BINS, *encoder.sizes.values()]),
         minInstancesPerNode=_MIN_ROWS_PER_LEAF,
         seed=DEFAULT_SEED,
     )
-    return PipelineModel([*encoder.stages, booster.fit(training_set(training, encoder, row_id, "label"))])
+    return Classifier(encoder, booster.fit(training_set(training, encoder, row_id, "label")))
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: Classifier, df: DataFrame) -> DataFrame:
     """Add the ``chance`` of label 1 and the ``prediction``; both null for missing features or unseen categories."""
     chance = F.when(F.col("encodable"), vector_to_array("probability")[1])
-    scored = model.transform(df).select(*df.columns, chance.alias("chance"))
+    scored = model.estimator.transform(model.encoder.transform(df)).select(*df.columns, chance.alias("chance"))
     return scored.withColumn("prediction", (F.col("chance") > 0.5).cast("int"))
 
 

@@ -1,19 +1,17 @@
 """Category codes and feature vectors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import is_finite
 from broadsheet.operators.sequence import with_position
-from broadsheet.sources.tables import from_values
-
-# A model carries its category codes to every task, so their number is checked before they are fetched.
-MAX_CATEGORY_CODES = 100_000
+from broadsheet.sources.tables import empty_table
+from broadsheet.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -47,54 +45,52 @@ def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.join(F.broadcast(starts), "feature").select("feature", "category_value", "rows", index)
 
 
-def learn_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values in the order of :func:`index_categories`, for a model to carry."""
-    counts = _category_counts(df, columns).take(MAX_CATEGORY_CODES + 1) if columns else []
-    if len(counts) > MAX_CATEGORY_CODES:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_CATEGORY_CODES} values to encode")
-    counts.sort(key=lambda row: (-row.rows, row.category_value))
-    return {name: [row.category_value for row in counts if row.feature == name] for name in columns}
-
-
-def fit_encoder(df: DataFrame, features: Features, one_hot: bool = True) -> PipelineModel:
-    """Learn category codes from ``df``, and return stages that add a ``features`` vector and ``encodable``.
+@dataclass(frozen=True)
+class Encoder:
+    """Makes feature vectors by joining rows to ``codes``, a stored table of :func:`index_categories`.
 
-    A row is encodable if its features are complete and its categories known. Other rows are kept, but their
-    vector means nothing. With ``one_hot``, a column of k categories takes k - 1 slots and its last category
-    sets none. Otherwise it takes one slot that holds its code, which trees can split on directly.
+    With ``one_hot``, a column of k categories takes k - 1 slots and its last category sets none. Otherwise it
+    takes one slot that holds its code, which trees can split on directly.
     """
-    categories = learn_categories(df, features.categorical)
-    stages = [
-        StringIndexerModel.from_labels(values, name, f"_{name}_code", handleInvalid="keep")
-        for name, values in categories.items()
-    ]
-    stages.append(_stand_ins(features, categories))
-    inputs = {name: f"_{name}_code" if name in categories else f"_{name}_value" for name in features.columns}
-    if one_hot and categories:
-        inputs |= {name: f"_{name}_slots" for name in categories}
-        last_codes = {f"_{name}_value": [max(len(values) - 1, 0)] for name, values in categories.items()}
-        encoder = OneHotEncoder(inputCols=list(last_codes), outputCols=[inputs[name] for name in categories])
-        stages.append(encoder.fit(from_values(df.sparkSession, **last_codes)))
-    return PipelineModel([*stages, VectorAssembler(inputCols=list(inputs.values()), outputCol="features")])
-
-
-def _stand_ins(features: Features, categories: Mapping[str, list[str]]) -> SQLTransformer:
-    """The stage that flags rows as ``encodable`` and puts 0 where a value would make later stages fail."""
-    checks, values = [], []
-    for name in features.columns:
-        value = f"`_{name}_code`" if name in categories else f"double(`{name}`)"
-        bound = len(categories[name]) if name in categories else "double('infinity')"
-        checks.append(f"abs({value}) < {bound}")
-        values.append(f"if({checks[-1]}, {value}, 0) AS `_{name}_value`")
-    return SQLTransformer(
-        statement=f"SELECT *, ({' AND '.join(checks)}) IS TRUE AS encodable, {', '.join(values)} FROM __THIS__"
-    )
-
-
-def most_categories(encoder: PipelineModel) -> int:
-    """The largest number of codes that one column can take, counting the code for unseen values."""
-    indexers = [stage for stage in encoder.stages if isinstance(stage, StringIndexerModel)]
-    return max((len(indexer.labels) + 1 for indexer in indexers), default=0)
+
+    features: Features
+    codes: DataFrame
+    one_hot: bool = True
+
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of categories of each categorical column; 1 if it has none."""
+        counts = dict(self.codes.groupBy("feature").count().collect())
+        return {name: counts.get(name, 1) for name in self.features.categorical}
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``features`` and ``encodable``, which is true if the features are complete and the categories known.
+
+        Other rows are kept, but their vector means nothing. ``df`` may be a stream.
+        """
+        encodable, values = self.features.are_complete(), {}
+        for name in self.features.columns:
+            if name in self.sizes:
+                codes = self.codes.where(F.col("feature") == name).select("category_value", "category_index")
+                df = df.join(codes.toDF(name, f"_{name}_code"), name, "left")
+                encodable &= F.col(f"_{name}_code").isNotNull()
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[name]}}
+                values[name] = F.coalesce(f"_{name}_code", F.lit(0.0)).alias(f"_{name}_value", metadata=nominal)
+            else:
+                values[name] = F.when(is_finite(F.col(name)), F.col(name)).otherwise(0.0).alias(f"_{name}_value")
+        rows = df.select("*", encodable.alias("encodable"), *values.values())
+        inputs = {name: f"_{name}_value" for name in values if not self.one_hot or self.sizes.get(name) != 1}
+        if self.one_hot and (slots := {name: f"_{name}_slots" for name in inputs if name in self.sizes}):
+            spreader = OneHotEncoder(inputCols=[inputs[name] for name in slots], outputCols=list(slots.values()))
+            rows, inputs = spreader.fit(rows).transform(rows), inputs | slots
+        return VectorAssembler(inputCols=list(inputs.values()), outputCol="features").transform(rows)
+
+
+def fit_encoder(df: DataFrame, features: Features, one_hot: bool = True) -> Encoder:
+    """Learn category codes from ``df``. They stay a table, so there may be any number of them."""
+    if not features.categorical:
+        return Encoder(features, empty_table(df.sparkSession, "feature string"), one_hot)
+    return Encoder(features, materialize(index_categories(df, features.categorical)), one_hot)
 
 
 def feature_vectors(df: DataFrame, features: Features) -> DataFrame:

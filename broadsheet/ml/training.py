@@ -1,21 +1,26 @@
 """Training input for MLlib's iterative estimators."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.ml.features import Encoder
 from broadsheet.session import partitions_for
 from broadsheet.workspace import checkpointed
 
 
-def training_set(rows: DataFrame, encoder: PipelineModel, row_id: str, label: str) -> DataFrame:
-    """A checkpoint of the rows' ``features`` and ``label``, laid out by their ids alone.
-
-    Estimators sample within partitions, so this layout makes a model independent of how the input files were
-    cut. Few rows get few partitions, because estimators start a job for every iteration.
-    """
+def training_partitions(rows: DataFrame) -> int:
+    """Few rows get few partitions, because estimators start a job for every iteration."""
     size = rows.count()
     if not size:
         raise ValueError("there are no usable rows to train on")
-    laid_out = rows.repartition(partitions_for(rows.sparkSession, size), row_id).sortWithinPartitions(row_id)
-    return checkpointed(encoder.transform(laid_out).select("features", F.col(label).alias("label")))
+    return partitions_for(rows.sparkSession, size)
+
+
+def training_set(rows: DataFrame, encoder: Encoder, row_id: str, label: str) -> DataFrame:
+    """A checkpoint of the rows' ``features`` and ``label``, laid out by their ids alone.
+
+    Trees sample within partitions, so this layout makes them independent of how the input files were cut.
+    """
+    encoded = encoder.transform(rows).select(row_id, "features", F.col(label).alias("label"))
+    laid_out = encoded.repartition(training_partitions(rows), row_id).sortWithinPartitions(row_id)
+    return checkpointed(laid_out.drop(row_id))

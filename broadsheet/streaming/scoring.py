@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.ml.classification import predict
+from broadsheet.ml.classification import Classifier, predict
 from broadsheet.ml.flights import DELAY_FEATURES
 from broadsheet.operators.flights import with_delays
 from broadsheet.streaming.job import FileSinkJob
@@ -24,7 +23,8 @@ class FlightScoring(FileSinkJob):
     schema = "flight_id bigint, label int, late_chance double, prediction int"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return predict(PipelineModel.load(self.model_path), with_delays(stream)).select(
+        model = Classifier.load(self.spark, self.model_path, DELAY_FEATURES)
+        return predict(model, with_delays(stream)).select(
             "flight_id",
             F.when(DELAY_FEATURES.are_complete(), F.col("label")).alias("label"),
             F.col("chance").alias("late_chance"),

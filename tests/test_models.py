@@ -100,10 +100,17 @@ def test_trees_take_over_where_no_line_separates_the_labels(spark):
     ]
 
 
-def test_too_many_categories_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORY_CODES", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        features.learn_categories(spark.range(4).select(F.col("id").cast("string")), ["id"])
+def test_there_may_be_any_number_of_categories(spark):
+    table = spark.range(120_000).select("id", F.lpad(F.col("id").cast("string"), 6, "0").alias("name"))
+    vectors = features.feature_vectors(table, Features(("name",), ("name",))).where("id IN (7, 119999)")
+    found = vectors.select(*features.nonzero_slots("features"))
+    assert_same_rows(found, [(119_999, [7], [1.0]), (119_999, [], [])])
+
+
+def test_boosted_trees_take_as_many_categories_as_rows(spark, tmp_path):
+    flights = [(n, 2006, 1, 2, 3, 900, 1000, "AA", "60", f"O{n}", "D", 100, 0, str(n % 2)) for n in range(30)]
+    predicted = flight_delay_boosted_trees(spark, write_tables(tmp_path, flights=flights))
+    assert sorted(rows(predicted, "flight_id")) == [(n,) for n in range(30)]
 
 
 def test_biases_beat_movie_means_on_the_first_fold(spark, tables):
