@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.jobs.ratings import write_folds
 from broadsheet.ml.ratings import BiasModel, baseline_errors, usable_ratings
 from broadsheet.operators.movies import movie_list, person
-from broadsheet.operators.ratings import top_rated_by_audience
+from broadsheet.operators.ratings import similar_items, top_rated_by_audience
 from broadsheet.operators.sequence import with_sequence_number
 from broadsheet.operators.sketches import approx_distinct_by_key
 from broadsheet.operators.splits import holdout_flag, kfold_split
@@ -104,3 +104,24 @@ def approx_movie_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each movie's rating rows, and an estimate of how many different users they come from."""
     audiences = approx_distinct_by_key(load_table(spark, tables_dir, "ratings"), "movie_id", "user_id")
     return audiences.toDF("movie_id", "rating_rows", "raters")
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every rated movie, the ``k`` movies most like it, judged by who rated them and how."""
+    return similar_items(usable_ratings(load_table(spark, tables_dir, "ratings")), k)
+
+
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+    SELECT user_id, movie_id, arg_max(rating, line_no) AS rating FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY ALL),
+normed AS (SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY movie_id)) AS norm FROM latest),
+cosines AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS common_raters,
+           sum(a.rating * b.rating) / any_value(a.norm * b.norm) AS similarity
+    FROM normed a JOIN normed b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) > 1)
+SELECT movie_id, similar_movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_movie_id)::INT AS place,
+       common_raters, similarity
+FROM cosines QUALIFY place <= 10
+"""

@@ -9,8 +9,6 @@ from broadsheet.filesystem import drafted
 from broadsheet.schemas import RATING_RECORD
 from broadsheet.session import partitions_for
 from broadsheet.sources.formats import TSV
-from broadsheet.sources.text_files import write_text_parts
-from broadsheet.workspace import cached
 
 _SET_ORDER = ["user_id", "movie_id", "line_no"]
 _SET_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "line_no"]
@@ -25,18 +23,19 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output: str) -
     """Write ``split=<name>/role=test`` and ``role=train`` for each named test condition, to a new folder.
 
     Lines keep the input's layout, followed by ``line_no``. A set's part files, taken in name order, are sorted
-    by user and movie. The ratings are sorted and formatted once for all sets.
+    by user and movie. The ratings are shuffled and formatted once, and all sets are written in one pass.
     """
     spark = ratings.sparkSession
     ranges = ratings.repartitionByRange(partitions_for(spark, ratings.count()), *_SET_ORDER)
     line = F.concat_ws("\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _SET_COLUMNS))
-    flags = [is_test.alias(f"in_{name}") for name, is_test in tests.items()]
-    ordered = ranges.sortWithinPartitions(*_SET_ORDER).select(line.alias("line"), *flags)
-    with drafted(spark, output) as draft, cached(ordered):
-        for name in tests:
-            is_test = F.col(f"in_{name}")
-            write_text_parts(ordered.where(is_test), f"{draft}/split={name}/role=test", "line")
-            write_text_parts(ordered.where(~is_test), f"{draft}/split={name}/role=train", "line")
+    sets = [
+        F.struct(F.lit(name).alias("split"), F.when(is_test, "test").when(~is_test, "train").alias("role"))
+        for name, is_test in tests.items()
+    ]
+    lines = ranges.withColumn("line", line).select("line", *_SET_ORDER, F.inline(F.array(*sets))).dropna(subset="role")
+    ordered = lines.sortWithinPartitions("split", "role", *_SET_ORDER).drop(*_SET_ORDER)
+    with drafted(spark, output) as draft:
+        ordered.write.partitionBy("split", "role").text(draft)
 
 
 def read_splits(spark: SparkSession, path: str, role: str) -> DataFrame:
