@@ -45,6 +45,7 @@ QUERIES = [
     (ratings.rating_user_holdouts, ratings.USER_HOLDOUTS_SQL),
     (ratings.fold_baseline_errors, ratings.FOLD_BASELINE_ERRORS_SQL),
     (ratings.ratings_by_audience, ratings.RATINGS_BY_AUDIENCE_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
     (heroes.hero_degrees, heroes.HERO_DEGREES_SQL),
     (heroes.hero_separation, heroes.HERO_SEPARATION_SQL),
     (heroes.hero_components, heroes.HERO_COMPONENTS_SQL),
@@ -74,7 +75,6 @@ QUERIES = [
     (streams.stream_out_of_order_articles, streams.OUT_OF_ORDER_MESSAGES_SQL),
     (streams.stream_late_articles, streams.LATE_MESSAGES_SQL),
     (streams.stream_keyword_windows, streams.KEYWORD_WINDOWS_SQL),
-    (streams.stream_keyword_windows_evicting, streams.CLOSED_KEYWORD_WINDOWS_SQL),
     (streams.stream_upsert_articles, streams.LATEST_ARTICLES_SQL),
     (streams.monitor_article_feed, streams.MONITOR_SUMMARY_SQL),
 ]
