@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from broadsheet.llm import role_repair as repair
 from broadsheet.llm.columns import readable
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.operators.sequence import with_position
 from broadsheet.workspace import materialize
 
@@ -81,16 +82,18 @@ def format_conversations(
         readable(text_column).alias("text"),
     )
     long_ids = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
-    parts = _gathered(rows.join(long_ids, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    short, long = (join_hot_keys_in_place(rows, long_ids, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    parts = _gathered(short.withColumn("part", F.lit(0).cast("long")))
     parts = parts.withColumns({"first": F.lit(repair.START), "last": F.lit(None).cast("int")})
     if not long_ids.isEmpty():
-        parts = parts.unionByName(_long_parts(rows.join(long_ids, "conversation", "left_semi"), costs, part_turns))
+        parts = parts.unionByName(_long_parts(long, costs, part_turns))
     table, closing = repair.turn_costs(costs), repair.closing_costs(costs)
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (chunk for batch in batches for chunk in pa.table(batch).to_batches(_PARTS_AT_ONCE)):
             rendered = [_render(part, costs, table, closing, template) for part in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rendered, _RENDERED).add_column(0, id_column, batch["conversation"].field(0))
+            ids = batch["conversation"].field(0)
+            yield pa.RecordBatch.from_pylist(rendered, _RENDERED).add_column(0, id_column, ids)
 
     id_field = StructType().add(id_column, turns.schema[id_column].dataType)
     return parts.mapInArrow(render, StructType([*id_field, *from_arrow_schema(_RENDERED)]))
@@ -110,8 +113,9 @@ def _gathered(rows: DataFrame) -> DataFrame:
 def _long_parts(rows: DataFrame, costs: repair.RepairCosts, part_turns: int) -> DataFrame:
     """Long conversations in parts, each with the ``first`` and ``last`` state of the cheapest overall repair."""
     numbered = with_position(rows.distinct(), rows.columns)
-    starts = materialize(numbered.groupBy("conversation").agg(F.min("position").alias("start")))
-    placed = numbered.join(starts, "conversation").withColumn("part", F.expr(f"(position - start) div {part_turns}"))
+    starts = numbered.groupBy("conversation").agg(F.min("position").alias("start"), F.count("*").alias("count"))
+    placed = join_hot_keys_in_place(numbered, materialize(starts), ["conversation"])
+    placed = placed.withColumn("part", F.expr(f"(position - start) div {part_turns}"))
     parts, table = materialize(_gathered(placed)), repair.turn_costs(costs)
 
     def part_costs(roles: pa.Array) -> pa.Array:

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.operators.traversal import component_leaders
 from broadsheet.workspace import materialize
 
 
 def smallest_reachable_ids(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked ``vertex`` with its ``component_id``, the smallest ``id`` among the ``vertices`` that it reaches.
-
-    Both sides of the last join are stored, which lets Spark split a component that holds most of the rows.
-    """
+    """Each linked ``vertex`` with its ``component_id``, the smallest ``id`` among the ``vertices`` it reaches."""
     leaders = component_leaders(links)
     members = leaders.join(vertices.select("vertex", "id"), "vertex")
-    smallest = materialize(members.groupBy("leader").agg(F.min("id").alias("component_id")))
-    return leaders.join(smallest, "leader").select("vertex", "component_id")
+    smallest = members.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("count"))
+    return join_hot_keys_in_place(leaders, materialize(smallest), ["leader"]).select("vertex", "component_id")

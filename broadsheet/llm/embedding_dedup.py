@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.arrays import scramble
 from broadsheet.llm.columns import bounded_sample, digest
 from broadsheet.llm.components import smallest_reachable_ids
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.llm.tiles import NO_CLIQUE, TILE_ROWS, compare_within
 from broadsheet.llm.vectors import as_matrix, as_units, cosines, has_direction, norms
 from broadsheet.workspace import materialize
@@ -28,6 +29,7 @@ _BUCKET_ROWS = 256
 _GRID = 2.0**20
 _MIN_CLIQUE_SAMPLES = 4
 _ROUNDING_SLACK = 1e-9
+_FINDING = "vertex long, links long, reached long"
 
 
 def collision_probability(cell_over_distance: float) -> float:
@@ -111,10 +113,14 @@ def embedding_components(
     counts = findings.groupBy("vertex").agg(F.sum("links").alias("links"))
     components = smallest_reachable_ids(distinct, findings.selectExpr("vertex AS src", "reached AS dst"))
     verdicts = distinct.join(counts, "vertex", "left").join(components, "vertex", "left").selectExpr(
-        "key", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component_id, id) AS component_id"
+        "key",
+        "coalesce(links, 0) + copies - 1 AS n_links",
+        "coalesce(component_id, id) AS component_id",
+        "copies AS count",
     )
-    linked = rows.where(usable).join(materialize(verdicts), "key").select("id", "n_links", "component_id")
-    everything = linked.union(rows.where(~usable).selectExpr("id", "0L", "id"))
+    keyed = materialize(rows.select("id", F.when(usable, F.col("key")).alias("key")))
+    linked = join_hot_keys_in_place(keyed.where("key IS NOT NULL"), materialize(verdicts), ["key"]).drop("key")
+    everything = linked.union(keyed.where("key IS NULL").selectExpr("id", "0L", "id"))
     return everything.withColumn("kept", F.expr("id <=> component_id")).withColumnRenamed("id", id_column)
 
 
@@ -147,11 +153,12 @@ def _find_links(
     located = materialize(located.toDF("id", "group", "vector", "copies", "codes", "clique"))
     bucketed = located.select("*", F.posexplode("codes").alias("table", "code")).drop("codes")
     check = partial(_check_tile, tables=tables, threshold=threshold)
-    checked = compare_within(bucketed, ["group", "table", "code"], check, "vertex long, links long, reached long", tile_rows)
+    checked = compare_within(bucketed, ["group", "table", "code"], check, _FINDING, tile_rows)
 
     members = located.where(F.col("clique") != NO_CLIQUE)
-    cliques = members.groupBy("group", "clique").agg(F.sum("copies").alias("size"), F.min("id").alias("first"))
-    implied = members.join(materialize(cliques), ["group", "clique"]).selectExpr("id", "size - copies", "first")
+    totals = F.sum("copies").alias("size"), F.min("id").alias("first"), F.count("*").alias("count")
+    cliques = materialize(members.groupBy("group", "clique").agg(*totals))
+    implied = join_hot_keys_in_place(members, cliques, ["group", "clique"]).selectExpr("id", "size - copies", "first")
     return materialize(checked.union(implied))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.columns import ASCII_SPACE, ascii_lower, digest, or_empty, restored
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.workspace import materialize
 
 
@@ -33,7 +34,8 @@ def drop_common_lines(
     hashed = _hashed_lines(docs.select(document, _lines(F.col(text_column))), min_length)
     dropped = _common_positions(hashed, min_documents).hint("shuffle_hash")
     marked = docs.select(document, F.struct("*").alias("row")).join(dropped, "document", "left")
-    marked = marked.select("row", _lines(F.col("row")[text_column]), F.coalesce("positions", F.array()).alias("dropped"))
+    positions = F.coalesce("positions", F.array()).alias("dropped")
+    marked = marked.select("row", _lines(F.col("row")[text_column]), positions)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     results = {
         text_column: F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"),
@@ -56,11 +58,9 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _common_positions(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The ``positions`` of the common lines of each ``document`` that has any.
-
-    The common hashes are stored before the join. Spark then broadcasts them if they prove to be few, and
-    otherwise splits the partition of a line that most documents have.
-    """
-    counts = lines.select("hash", "document.id").distinct().groupBy("hash").count()
-    common = materialize(counts.where(F.col("count") >= min_documents).select("hash"))
-    return lines.join(common, "hash", "left_semi").groupBy("document").agg(F.collect_set("position").alias("positions"))
+    """The ``positions`` of the common lines of each ``document`` that has any."""
+    per_document = lines.groupBy("hash", "document.id").count()
+    counts = per_document.groupBy("hash").agg(F.count("*").alias("documents"), F.sum("count").alias("count"))
+    common = materialize(counts.where(F.col("documents") >= min_documents).drop("documents"))
+    dropped = join_hot_keys_in_place(lines, common, ["hash"], "left_semi")
+    return dropped.groupBy("document").agg(F.collect_set("position").alias("positions"))

@@ -11,6 +11,8 @@ from xxhash import xxh64_intdigest
 
 from broadsheet.llm.columns import or_empty
 from broadsheet.llm.components import smallest_reachable_ids
+from broadsheet.llm.skew import join_hot_keys_in_place
+from broadsheet.session import shuffle_partitions
 from broadsheet.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -56,7 +58,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """
     flips = range((max_distance + 1) // 2 + 1)
     masks = [sum(1 << bit for bit in bits) for count in flips for bits in combinations(range(64), count)]
-    flipped = fingerprints.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    flipped = spread.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
     variants = flipped.selectExpr("fingerprint ^ mask AS variant", "mask")
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask")
     fingerprint = F.expr("variant ^ mask")
@@ -84,13 +87,12 @@ def simhash_components(
     """
     fingerprint = simhash(text_column, shingle_words)
     prints = materialize(docs.select(F.col(id_column).alias("id"), fingerprint.alias("vertex")))
-    distinct = materialize(prints.groupBy("vertex").agg(F.min("id").alias("id")))
+    distinct = materialize(prints.groupBy("vertex").agg(F.min("id").alias("id"), F.count("*").alias("count")))
     links = fingerprint_links(distinct.selectExpr("vertex AS fingerprint"), max_distance)
     groups = distinct.join(smallest_reachable_ids(distinct, links), "vertex", "left")
-    groups = materialize(groups.select("vertex", F.coalesce("component_id", "id").alias("component_id")))
-    return prints.join(groups, "vertex").select("id", "vertex", "component_id").toDF(
-        id_column, "fingerprint", "component_id"
-    )
+    groups = materialize(groups.select("vertex", "count", F.coalesce("component_id", "id").alias("component_id")))
+    labelled = join_hot_keys_in_place(prints, groups, ["vertex"])
+    return labelled.select(F.col("id").alias(id_column), F.col("vertex").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import runs
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.workspace import materialize
 
 TILE_ROWS = 1024
@@ -25,13 +26,14 @@ Comparison = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 def compare_across(
     left: DataFrame, right: DataFrame, keys: Sequence[str], compare: Comparison, schema: str, tile_rows: int
 ) -> DataFrame:
-    """Apply ``compare`` to the left and the right rows of each bucket. Both sides have the same columns and an ``id``."""
+    """Apply ``compare`` to the left and the right rows of each bucket. The sides have equal columns, with an ``id``."""
     rows = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
     sides = {"left": F.col("is_left"), "right": ~F.col("is_left")}
     sizes = rows.groupBy(*keys).agg(
-        *(F.ceil(F.count_if(member) / tile_rows).alias(f"{side}_parts") for side, member in sides.items())
+        *(F.ceil(F.count_if(member) / tile_rows).alias(f"{side}_parts") for side, member in sides.items()),
+        F.count("*").alias("count"),
     )
-    rows = rows.join(materialize(sizes.where("left_parts > 1 OR right_parts > 1")), list(keys), "left")
+    rows = join_hot_keys_in_place(rows, materialize(sizes.where("left_parts > 1 OR right_parts > 1")), keys, "left")
     for side, member in sides.items():
         parts = F.greatest(f"{side}_parts", F.lit(1))
         wanted = F.when(member, F.array(F.pmod(F.xxhash64("id"), parts))).otherwise(_span(F.lit(0), parts))
@@ -50,12 +52,13 @@ def compare_within(rows: DataFrame, keys: Sequence[str], compare: Comparison, sc
     layout = sizes.select(
         *keys,
         "clique",
+        "count",
         "parts",
         (F.sum("parts").over(bucket.orderBy("clique")) - F.col("parts")).alias("first"),
         F.sum("parts").over(bucket).alias("end"),
         (F.sum("count").over(bucket) > tile_rows).alias("large"),
     )
-    placed = rows.join(materialize(layout.where("large")), [*keys, "clique"], "left")
+    placed = join_hot_keys_in_place(rows, materialize(layout.where("large")), [*keys, "clique"], "left")
     placed = placed.fillna({"parts": 1, "first": 0, "end": 1})
     part = F.col("first") + F.pmod(F.xxhash64("id"), "parts")
     foreign_parts = F.concat(_span(F.lit(0), F.col("first")), _span(F.expr("first + parts"), F.col("end")))

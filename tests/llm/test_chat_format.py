@@ -16,9 +16,8 @@ from tests.support import frame, read_records, rows, sample_tables
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 LEGAL = re.compile("s?ua([ut]a)*")
 MESSAGE = re.compile(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", re.DOTALL)
-LEGAL_ORDERS = [
-    f"{start}ua{''.join(rest)}" for start in ("", "s") for more in range(5) for rest in product(["ua", "ta"], repeat=more)
-]
+EXCHANGES = ["".join(rest) for count in range(5) for rest in product(["ua", "ta"], repeat=count)]
+LEGAL_ORDERS = [start + rest for start in ("ua", "sua") for rest in EXCHANGES]
 
 
 def messages_of(text):
@@ -34,7 +33,8 @@ def cost_by_brute_force(given, order, costs, current=None):
         return len(order) * costs.insert
 
     def naming(label):
-        return 0 if label == given[0] else np.inf if label in "st" else costs.guess if given[0] == "?" else costs.relabel
+        change = costs.guess if given[0] == "?" else costs.relabel
+        return 0 if label == given[0] else np.inf if label in "st" else change
 
     ways = [costs.merge + naming(current) + cost_by_brute_force(given[1:], order, costs, current)] if current else []
     if order:
@@ -65,7 +65,8 @@ def test_merges_relabels_and_insertions_are_rendered(spark):
 def test_long_conversations_are_repaired_in_parts_as_cheaply_as_whole(spark):
     rng = random.Random(0)
     roles = [*role_repair.ROLES, "user", "assistant", None]
-    turns = [(chat, n // 9, rng.choice(roles), f"[{n}]") for chat, size in [(None, 70), (1, 5), (2, 3)] for n in range(size)]
+    sizes = {None: 70, 1: 5, 2: 3}
+    turns = [(chat, n // 9, rng.choice(roles), f"[{n}]") for chat, size in sizes.items() for n in range(size)]
     table = frame(spark, TURNS, turns)
     parts = format_conversations(table, part_turns=4).orderBy("part").collect()
     assert max(part.n_turns for part in parts) == 4
@@ -79,7 +80,7 @@ def test_long_conversations_are_repaired_in_parts_as_cheaply_as_whole(spark):
 
 def test_nulls_ties_repeated_rows_long_texts_and_no_rows(spark):
     long_text = "a" * 2_000_000
-    turns = [(1, 1, "assistant", "b"), (1, 1, "assistant", "b"), (1, 1, "assistant", long_text), (1, None, "user", None)]
+    turns = [(1, 1, "assistant", "b")] * 2 + [(1, 1, "assistant", long_text), (1, None, "user", None)]
     table = frame(spark, f"{TURNS}, part int, conversation int", turns)
     ((text,),) = rows(format_conversations(table), "text")
     assert messages_of(text) == [("user", ""), ("assistant", f"{long_text}\n\nb")]

@@ -56,7 +56,8 @@ def test_a_large_clique_meets_only_outsiders_and_in_small_tiles(spark):
 
 def test_odd_rows(spark):
     same = [(5, [1.0, 0.0], 0), (5, [1.0, 0.0], 0), (None, [2.0], 0), (3, [1.0, 0.1], 0)]
-    apart = [(6, [1.0], None), (7, [1.0], None), (8, [1.0], 1), *((n, v, 0) for n, v in enumerate(UNUSABLE_VECTORS * 2, 9))]
+    apart = [(6, [1.0], None), (7, [1.0], None), (8, [1.0], 1)]
+    apart += [(number, vector, 0) for number, vector in enumerate(UNUSABLE_VECTORS * 2, 9)]
     table = frame(spark, f"{VECTORS}, kept string, key string", same + apart)
     expected = [(row[0], 3, 3, row[0] == 3) for row in same] + [(row[0], 0, row[0], True) for row in apart]
     assert_same_rows(embedding_components(table, group_column="label"), expected)
