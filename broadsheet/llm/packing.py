@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.columns import restored
+from broadsheet.llm.skew import join_hot_keys_in_place
 from broadsheet.workspace import materialize
 
 CAPACITY = 2048
@@ -17,11 +18,12 @@ GROUP_PIECES = 20_000
 _NO_FIT = np.iinfo(np.int32).max
 
 
-def sum_of_squares_pack(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares_pack(lengths: Sequence[int], capacity: int, thrifty: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset of each item, when the items are placed in the given order.
 
     With ``n[gap]`` open bins of each residual gap, an item goes where the sum of all ``n[gap] ** 2`` becomes
-    smallest. Full bins do not count. Ties go to the tightest fit, so a new bin is the last choice.
+    smallest. Full bins do not count. Ties go to the tightest fit, so a new bin is the last choice. If ``thrifty``,
+    a new bin is no choice at all while an open one fits.
     """
     counts = np.zeros(capacity, np.int32)
     open_bins: list[list[int]] = [[] for _ in range(capacity)]
@@ -30,6 +32,7 @@ def sum_of_squares_pack(lengths: Sequence[int], capacity: int) -> tuple[np.ndarr
         # The change of the sum for each gap that the item could leave; the last entry stands for a new bin.
         change = 2 * counts[: capacity - length + 1] + 1
         change[0] = 0
+        change[-1] = _NO_FIT - 1 if thrifty else change[-1]
         change[:-1] = np.where(counts[length:] > 0, change[:-1] - 2 * counts[length:] + 1, _NO_FIT)
         left = int(change.argmin())
         gap = left + length
@@ -54,7 +57,8 @@ def pack_pieces(
     """Add to each piece the ``sequence_id`` that it joins and its ``offset`` there, without gaps from 0.
 
     Pieces are dealt by a hash of ``key_columns`` into groups of about ``group_pieces``, each a fair sample of all
-    lengths, and each group is packed longest first. Only the lengths reach the packing tasks.
+    lengths, and each group is packed longest first. The plain rule opens spare bins for items that may never come, so
+    the thrifty one is tried too, and the fewer sequences win. Only the lengths reach the packing tasks.
 
     A ``length`` that is null or not from 1 to ``capacity`` fits nowhere: both results are null. Repeated rows are
     each placed. Other columns pass through, except that the two results replace columns of their names.
@@ -67,7 +71,8 @@ def pack_pieces(
 
     def pack_group(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("key", "ascending"), ("serial", "ascending")])
-        bins, offsets = sum_of_squares_pack(table["length"].to_pylist(), capacity)
+        packings = (sum_of_squares_pack(table["length"].to_pylist(), capacity, thrifty) for thrifty in (False, True))
+        bins, offsets = min(packings, key=lambda packing: packing[0].max())
         return pa.table({"serial": table["serial"], "sequence_id": bins * groups + group[0].as_py(), "offset": offsets})
 
     dealt = _with_group(items, groups, group_pieces)
@@ -79,8 +84,9 @@ def pack_pieces(
 def _with_group(items: DataFrame, groups: int, group_pieces: int) -> DataFrame:
     """Deal items by their key, except that the rows of a key which would swell its group are dealt singly."""
     hot = materialize(items.groupBy("key").count().where(F.col("count") > max(1, group_pieces // 100)))
-    lot = F.when(F.col("count").isNull(), F.col("key")).otherwise(F.xxhash64("serial"))
-    return items.join(hot, "key", "left").select(*items.columns, F.pmod(lot, F.lit(groups)).alias("group"))
+    lot = F.when(F.col("hot"), F.xxhash64("serial")).otherwise(F.col("key"))
+    marked = join_hot_keys_in_place(items, hot.withColumn("hot", F.lit(True)), ["key"], "left")
+    return marked.select(*items.columns, F.pmod(lot, F.lit(groups)).alias("group"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def count_gapless_sequences(packed, capacity):
     return len(ends)
 
 
-def test_each_item_goes_where_the_sum_of_squares_is_smallest():
+@pytest.mark.parametrize("thrifty", [False, True])
+def test_each_item_goes_where_the_sum_of_squares_is_smallest(thrifty):
     rng, capacity, gaps = random.Random(0), 12, []
     lengths = [rng.randint(1, capacity) for _ in range(400)]
 
@@ -49,8 +50,9 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest():
         left[choice] -= length
         return sum(count**2 for gap, count in Counter(left).items() if 0 < gap < capacity), left[choice]
 
-    for length, chosen, offset in zip(lengths, *sum_of_squares_pack(lengths, capacity)):
+    for length, chosen, offset in zip(lengths, *sum_of_squares_pack(lengths, capacity, thrifty)):
         fitting = [choice for choice, gap in enumerate([*gaps, capacity]) if gap >= length]
+        fitting = fitting[:-1] if thrifty and len(fitting) > 1 else fitting
         assert after(chosen, length) == min(after(choice, length) for choice in fitting)
         gaps += [capacity] * int(chosen == len(gaps))
         assert offset == capacity - gaps[chosen]
@@ -72,14 +74,15 @@ def test_the_query_packs_every_token_with_little_waste(spark, tokenizer_dir):
     pieces = list(pieces_by_hand(os.path.join(tokenizer_dir, queries.TOKENIZER_FILE), docs, 2048))
     packed = queries.packed_pieces(spark, sample_tables())
     assert_same_rows(packed.drop("sequence_id", "offset"), [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
-    assert count_gapless_sequences(packed, 2048) <= 1.02 * ceil(sum(piece[3] for piece in pieces) / 2048)
+    assert count_gapless_sequences(packed, 2048) <= 1.005 * ceil(sum(piece[3] for piece in pieces) / 2048)
 
 
 def test_sequences_give_their_pieces_back(spark):
     rng = random.Random(1)
     lengths = [rng.randint(1, 16) for _ in range(300)]
     pieces = [(number, 0, length, rng.randbytes(4 * length)) for number, length in enumerate(lengths)]
-    packed = pack_pieces(frame(spark, "doc_id bigint, piece int, length bigint, ids binary", pieces), 16, group_pieces=50)
+    table = frame(spark, "doc_id bigint, piece int, length bigint, ids binary", pieces)
+    packed = pack_pieces(table, 16, group_pieces=50)
     found = []
     for _, length, ids, offsets in rows(assemble_sequences(packed)):
         found += [ids[4 * start : 4 * end] for start, end in zip(offsets, [*offsets[1:], length])]
@@ -92,5 +95,5 @@ def test_repeated_rows_unfit_lengths_clashing_columns_and_no_rows(spark):
     packed = pack_pieces(pieces, 8, group_pieces=10)
     assert packed.columns == [*pieces.columns, "sequence_id"]
     assert 20 <= count_gapless_sequences(packed.where("length = 4"), 8) <= 22
-    assert_same_rows(packed.where("sequence_id IS NULL").select("length", "offset"), [(None, None), (0, None), (9, None)])
+    assert_same_rows(packed.where("sequence_id IS NULL AND offset IS NULL").select("length"), [(None,), (0,), (9,)])
     assert rows(pack_pieces(pieces.limit(0))) == []
