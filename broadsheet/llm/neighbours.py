@@ -70,7 +70,7 @@ class CrossPolytopeTables:
             axes = min(self.width, 2 ** (bits_left - 1))
             along = np.vstack([rotated[:axes], -rotated[:axes]]).T
             combined = (promise[:, :, None] + along[:, None, :]).reshape(len(codes), -1)
-            best = combined.argmax(axis=1, keepdims=True) if count == 1 else np.argsort(-combined, stable=True)[:, :count]
+            best = combined.argmax(axis=1)[:, None] if count == 1 else np.argsort(-combined, stable=True)[:, :count]
             codes = np.take_along_axis(codes, best // (2 * axes), axis=1) * 2 * axes + best % (2 * axes)
             promise = np.take_along_axis(combined, best, axis=1)
         return codes
@@ -93,6 +93,7 @@ def nearest_neighbours(
     All rows are hashed into ``tables`` tables. Queries meet them in the probed buckets, where candidates are
     ranked by their exact cosine in double precision. The probes are set so that a sample of at most
     ``tuning_queries`` queries reaches ``target_recall`` against brute force; ``sample_recall`` is what it reached.
+    A query whose buckets hold fewer than ``k`` rows is then compared with all rows, in tiles.
 
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, and vectors that are null,
     zero or hold a null or non-finite value, take no part. Shorter vectors are padded with zeros. An id that is
@@ -106,9 +107,16 @@ def nearest_neighbours(
     members, asked = materialize(_first_copies(usable(vectors), k + 1)), materialize(usable(queries))
     hashing = tune_tables(members, asked, k, tables, target_recall, tuning_queries, seed)
     probes, index = _hashed(asked, hashing, hashing.probes), _hashed(members, hashing, 1)
-    found = compare_across(probes, index, ["bucket"], partial(_rerank, k=k, width=hashing.width), _SCORED, tile_rows)
+    rerank = partial(_rerank, k=k, width=hashing.width)
+    found = materialize(_ranked(compare_across(probes, index, ["bucket"], rerank, _SCORED, tile_rows), k))
+    served = found.where(F.col("rank") == k).select("query_id")
+    starved = materialize(asked.join(served.toDF("id"), "id", "left_anti"))
+    if not starved.isEmpty():
+        one_bucket = (rows.withColumn("bucket", F.lit(0)) for rows in (starved, members))
+        completed = _ranked(compare_across(*one_bucket, ["bucket"], rerank, _SCORED, tile_rows), k)
+        found = found.join(served, "query_id", "left_semi").unionByName(completed)
     recall = F.lit(hashing.recall).cast("double").alias("sample_recall")
-    return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id_column), "score", recall)
+    return found.select("query_id", "rank", F.col("id").alias(id_column), "score", recall)
 
 
 def _first_copies(rows: DataFrame, count: int) -> DataFrame:

@@ -52,11 +52,18 @@ def test_queries_outside_the_tuning_sample_do_as_well_and_tiles_change_nothing(s
 
 
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
-    table = frame(spark, VECTORS, [(number, [0.3 * 2 ** (number % 2), 0.7 * 2 ** (number % 2)]) for number in range(99)])
+    table = frame(spark, VECTORS, enumerate([[0.3, 0.7], [0.6, 1.4], [0.3, 0.7]] * 33))
     found = nearest_neighbours(table, table.where("vec_id IN (1, 98)"), k=3).select("query_id", "rank", "vec_id")
     assert_same_rows(found, [(1, 1, 0), (1, 2, 2), (1, 3, 3), (98, 1, 0), (98, 2, 1), (98, 3, 2)])
 
 
+def test_a_query_far_from_everything_still_gets_all_its_neighbours(spark):
+    vectors = 1 + 0.001 * np.random.default_rng(2).normal(size=(300, 16))
+    vectors[0] *= -1
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    assert recall_of(rows(nearest_neighbours(table, table)), vectors, [0]) == 1
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     records = [(1, [3.0, 4.0, 0.0]), (1, [3.0, 4.0, 0.0]), (2, [-1.0]), (None, [1.0]), *enumerate(UNUSABLE_VECTORS, 3)]
     table = frame(spark, f"{VECTORS}, score string, id string", records)
