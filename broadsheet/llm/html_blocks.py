@@ -97,7 +97,7 @@ class _Splitter:
             if not self._pending:
                 self._lead = None if closing else self._path(self._open[-1][1], name, body)
         elif name not in _FRAME:
-            if name not in _UNSEEN and not any(map(self._open_tags.get, _UNSEEN.intersection(self._open_tags))):
+            if name not in _UNSEEN and not self._open[-1][1].unseen:
                 self._end_block()
             if closing:
                 if self._open_tags[name]:

@@ -15,6 +15,7 @@ from broadsheet.llm.block_labeller import BlockLabeller, train_labeller
 from broadsheet.llm.columns import bounded_sample, readable
 from broadsheet.llm.html_blocks import Blocks, split_pages
 from broadsheet.llm.html_layouts import random_page
+from broadsheet.workspace import materialize
 
 _BATCH_PAGES = 24
 _SLICE_BYTES = 1 << 20
@@ -46,7 +47,7 @@ def self_labelled_pages(
         return pa.array(made, pa.struct({"html": pa.string(), "text": pa.string()}))
 
     page = F.arrow_udf(lay_out, "html string, text string")("id")
-    return pages.sparkSession.range(count).select(page.alias("page")).select("page.*")
+    return materialize(pages.sparkSession.range(count).select(page.alias("page")).select("page.*"))
 
 
 def fit_block_labeller(

@@ -12,7 +12,7 @@ from random import Random
 
 # For each region of a page: the elements, and the words in class, id and role, by which sites commonly mark it.
 REGIONS = {
-    "frame": ("div main section", "page wrapper wrap container site layout row col inner main content main-and-sidebar"),
+    "frame": ("div main section", "page wrapper wrap container site layout row col main content main-and-sidebar"),
     "article": ("article article main", "article post entry story content main main-content post-body blog-post"),
     "title": ("div", "title headline entry-title post-title"),
     "text": ("div section", "entry-content article-body post-content text body story-text prose section lead"),

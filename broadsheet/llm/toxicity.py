@@ -161,7 +161,8 @@ def _trusted_counts(counts: str, contexts: str, toxic_odds: float, smoothing: Sm
     trusted = {}
     for name, other, odds in zip(CLASSES, reversed(CLASSES), (1 / toxic_odds, toxic_odds)):
         against = log((1 + odds) / (1 + smoothing.lift * odds))
-        evidence = F.col(f"{contexts}_{name}") * (log(smoothing.lift) + against) + F.col(f"{contexts}_{other}") * against
+        here, elsewhere = F.col(f"{contexts}_{name}"), F.col(f"{contexts}_{other}")
+        evidence = here * log(smoothing.lift) + (here + elsewhere) * against
         trust = (1 + F.tanh((log(smoothing.prior) + evidence) / 2)) / 2
         discounted = F.greatest(F.col(f"{counts}_{name}") - smoothing.discount, F.lit(0.0))
         trusted[f"own_{name}"] = F.when(trust >= smoothing.min_trust, trust * discounted).otherwise(0.0)
@@ -211,7 +212,7 @@ def _estimate(counts: DataFrame, toxic_odds: float, smoothing: Smoothing) -> Tox
     vocabulary = materialize(vocabulary.withColumns(_trusted_counts("contexts", "contexts", toxic_odds, smoothing)))
     totals = vocabulary.agg(F.count("*").alias("words"), *sums).toArrow().to_pandas().iloc[0]
     pairs = best(counts, "pair").withColumn("first", F.shiftrightunsigned("pair", 32))
-    listed = pairs.select(F.explode(F.array("first", "word")).alias("word")).union(best(vocabulary, "word").select("word"))
+    listed = best(vocabulary, "word").select("word").union(pairs.select(F.explode(F.array("first", "word"))))
     words = vocabulary.join(F.broadcast(listed), "word", "left_semi").toArrow().sort_by("word").to_pandas()
     return _probabilities(words, pairs.toArrow().sort_by("pair").to_pandas(), totals, smoothing.discount)
 
@@ -226,8 +227,8 @@ def _probabilities(words: pd.DataFrame, pairs: pd.DataFrame, totals: pd.Series,
     own_pairs = pairs[_by_class("own")].to_numpy() / words[_by_class("count")].to_numpy().clip(min=1)[firsts]
     backoff = np.ones_like(word_probability)
     np.subtract.at(backoff, firsts, own_pairs)
-    pair_probability = np.vstack([own_pairs, [0.0, 0.0]])
-    return ToxicityModel(words["word"].to_numpy(), word_probability, backoff, pairs["pair"].to_numpy(), pair_probability)
+    own_pairs = np.vstack([own_pairs, [0.0, 0.0]])
+    return ToxicityModel(words["word"].to_numpy(), word_probability, backoff, pairs["pair"].to_numpy(), own_pairs)
 
 
 def _calibrated(model: ToxicityModel, histogram: pd.DataFrame) -> ToxicityModel:

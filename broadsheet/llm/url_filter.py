@@ -42,9 +42,9 @@ class UrlModel:
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and then up to ``?`` or ``#``.
+    """The host, from the first ``://`` up to ``/``, ``?`` or ``#``, and the path, from there up to ``?`` or ``#``.
 
-    Both are empty for a null URL and for one without ``://``.
+    A to Z are lower-cased in the host. Both are empty for a null URL and for one without ``://``.
     """
     return ascii_lower(F.regexp_extract(readable(url), _URL, 1)), F.regexp_extract(readable(url), _URL, 2)
 

@@ -18,14 +18,17 @@ from tests.support import frame, read_records, rows, sample_tables
 LAYOUTS = {
     "landmarks": "<header><a href=/>{w}</a><p>{w}</p></header><main><article><header><h1>{H}</h1></header>{P}"
     "<aside><p>{x}</p></aside><h2>{H}</h2><ul><li>{T}<li>{T}</ul>{P}</article><section id=comments><h2>{w}</h2>"
-    "<article class=comment><p>{x}</article><article class=comment><p>{x}</article></section></main><footer>{x}</footer>",
+    "<article class=comment><p>{x}</article><article class=comment><p>{x}</article></section></main>"
+    "<footer>{x}</footer>",
     "named": "<div id=cookieNotice>{x}<button>OK</button></div><div class='top-menu'><a>{w}</a> <a>{w}</a></div>"
     "<div class=wrap><div class='post clearfix'><h1 class=title>{H}</h1><div class=entry>{P}<div class='ad ad--inline'>"
     "<p>{x}</div>{P}</div></div><div class=comments><div class=comment><b>{w}</b><p>{x}</div></div>"
     "<div class=sidebar-right><h3>{w}</h3><p>{x}</div></div><div class=footer><p>{x}</div>",
-    "nameless": "<div class=k1><a>{w}</a> <a>{w}</a> <a>{w}</a></div><div class=k2><div class=k3><h1>{H}</h1>{P}{P}</div>"
+    "nameless": "<div class=k1><a>{w}</a> <a>{w}</a> <a>{w}</a></div><div class=k2>"
+    "<div class=k3><h1>{H}</h1>{P}{P}</div>"
     "<div class=k4><h3>{w}</h3><div class=k5><span>{w}</span><p>{x}</p></div><div class=k5><span>{w}</span><p>{x}</p>"
-    "</div></div></div><div class=k6><ul><li><a>{w}</a><li><a>{w}</a></ul></div><form><p>{x}<input></form><div>{w}</div>",
+    "</div></div></div><div class=k6><ul><li><a>{w}</a><li><a>{w}</a></ul></div>"
+    "<form><p>{x}<input></form><div>{w}</div>",
     "table": "<table><tr><td colspan=2><a>{w}</a> | <a>{w}</a><tr><td><a>{w}</a><br><a>{w}</a><td><h2>{H}</h2>{P}{P}"
     "<tr><td colspan=2><small>&copy; {w}</small></table>",
 }

@@ -56,7 +56,8 @@ def test_the_query_meets_every_target_to_the_word(spark):
     for doc in docs.values():
         sizes[doc["source"]] += len(doc["text"].encode().split())
     names = sorted(sizes)
-    targets = dict(zip(names, targets_by_hand([sizes[name] for name in names], ([3, 1, 2] * 99)[: len(names)], 1.5 * sizes.total())))
+    weights = [(3, 1, 2)[number % 3] for number in range(len(names))]
+    targets = dict(zip(names, targets_by_hand([sizes[name] for name in names], weights, 1.5 * sizes.total())))
     result = queries.source_mix(spark, sample_tables()).collect()
     assert sorted(row.doc_id for row in result) == sorted(docs)
     for row in result:

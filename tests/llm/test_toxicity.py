@@ -27,7 +27,8 @@ def fit(spark, records, **settings):
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(rows(score_toxicity(frame(spark, TEXTS, enumerate(texts)), model), "doc_id", "score"))]
+    scored = score_toxicity(frame(spark, TEXTS, enumerate(texts)), model)
+    return [score for _, score in sorted(rows(scored, "doc_id", "score"))]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def test_both_models_sum_to_one_after_every_word(model):
 
 def test_odd_texts_get_scores_and_a_long_one_is_read_to_its_end(spark, model):
     clean = prose(random.Random(2), 200_000)
-    null, empty, signs, long_clean, long_toxic = scores(spark, model, [None, "", "?!", clean, clean + " grubnik" * 20_000])
+    texts = [None, "", "?!", clean, clean + " grubnik" * 20_000]
+    null, empty, signs, long_clean, long_toxic = scores(spark, model, texts)
     assert null == empty == signs and 0 <= null < 0.3 and long_clean < 0.3 < long_toxic <= 1
 
 

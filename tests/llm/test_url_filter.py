@@ -53,7 +53,8 @@ def test_the_longest_fitting_rule_overrules_the_model(spark, model):
         ("http://example.net", None, "allow"),
         ("http://jackpot.example/pillz", None, "block"),
     ]
-    assert_same_rows(judge_urls(frame(spark, "url string", cases), model, rules).select("url", "rule", "verdict"), cases)
+    judged = judge_urls(frame(spark, "url string", cases), model, rules)
+    assert_same_rows(judged.select("url", "rule", "verdict"), cases)
 
 
 def test_without_labels_nothing_is_blocked_and_clashing_columns_are_replaced(spark):
