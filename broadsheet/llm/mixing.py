@@ -171,7 +171,10 @@ def _stream(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def _draw_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source_no``."""
+    """The ``shard`` of every ``block`` of every ``source_no``.
+
+    The result is stored. The planner would otherwise take it for as small as the list of shards, and broadcast it.
+    """
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
@@ -183,7 +186,7 @@ def _draw_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
             sources = np.repeat(np.arange(len(own), dtype=np.int32), own)
             yield pa.record_batch({"shard": np.full(len(blocks), shard), "source_no": sources, "block": blocks})
 
-    return spark.range(shards).mapInArrow(draw, "shard long, source_no int, block long")
+    return materialize(spark.range(shards).mapInArrow(draw, "shard long, source_no int, block long"))
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan) -> DataFrame:
