@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
 from typing import Literal, get_args, get_origin
 
@@ -44,10 +44,9 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def add_commands(parser: argparse.ArgumentParser, functions: Iterable[Callable]) -> None:
-    """Give ``parser`` a command for each function."""
+def _add_commands(parser: argparse.ArgumentParser, package: ModuleType) -> None:
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for function in functions:
+    for function in public_functions(package):
         description = inspect.getdoc(function).replace("``", "")
         name = function.__name__.replace("_", "-")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -58,12 +57,14 @@ def add_commands(parser: argparse.ArgumentParser, functions: Iterable[Callable])
         command.set_defaults(function=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: ModuleType = broadsheet, job_source: ModuleType = jobs, query_source: ModuleType = plans
+) -> argparse.ArgumentParser:
     """A parser with one ``job`` command per job and one ``query`` command per query."""
-    parser = argparse.ArgumentParser(prog="broadsheet", description=broadsheet.__doc__)
+    parser = argparse.ArgumentParser(prog=program.__name__, description=program.__doc__)
     groups = parser.add_subparsers(required=True)
-    add_commands(groups.add_parser("job", help="run a batch or streaming job on files"), public_functions(jobs))
-    add_commands(groups.add_parser("query", help="run a query on a folder of Parquet tables"), public_functions(plans))
+    _add_commands(groups.add_parser("job", help="run a job on files"), job_source)
+    _add_commands(groups.add_parser("query", help="run a query on a folder of Parquet tables"), query_source)
     return parser
 
 
