@@ -2,13 +2,13 @@
 
 Each class ``c`` has an interpolated bigram model over hashed words, with the absolute discount ``D``::
 
-    P_c(w | v) = t_c(v w) max(count_c(v w) - D, 0) / count_c(v)  +  backoff_c(v) P_c(w)
-    P_c(w)     = t_c(w) max(contexts_c(w) - D, 0) / contexts_c   +  backoff_c P_shared(w)
+    P_c(w | v) = t(v w) max(count_c(v w) - D, 0) / count_c(v)  +  backoff_c(v) P_c(w)
+    P_c(w)     = t(w) max(contexts_c(w) - D, 0) / contexts_c   +  backoff_c P_shared(w)
 
 ``contexts(w)`` is the continuation count, the number of different words seen before ``w``, and ``P_shared`` comes
-from the continuation counts of both classes together. The trust ``t_c`` is the probability that an expression
-really belongs to class ``c``. What is discounted or not trusted passes to the backoff weights, so each model sums
-to one, and an expression that is rare or common to both classes is scored by the shared counts in both.
+from the continuation counts of both classes together. The trust ``t`` is the probability that an expression really
+sets one class apart. What is discounted or not trusted passes to the backoff weights, so each model sums to one,
+and an expression that is rare or common to both classes is scored by the shared counts in both.
 
 Trust rests on continuation counts too. A thousand copies of one toxic text thus prove no more than one.
 """
@@ -157,16 +157,21 @@ def _pair_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _trusted_counts(counts: str, contexts: str, toxic_odds: float, smoothing: Smoothing) -> dict[str, Column]:
-    """Per class, the discounted ``counts`` times the trust that the split of the ``contexts`` earns."""
-    trusted = {}
-    for name, other, odds in zip(CLASSES, reversed(CLASSES), (1 / toxic_odds, toxic_odds)):
-        against = log((1 + odds) / (1 + smoothing.lift * odds))
-        here, elsewhere = F.col(f"{contexts}_{name}"), F.col(f"{contexts}_{other}")
-        evidence = here * log(smoothing.lift) + (here + elsewhere) * against
-        trust = (1 + F.tanh((log(smoothing.prior) + evidence) / 2)) / 2
-        discounted = F.greatest(F.col(f"{counts}_{name}") - smoothing.discount, F.lit(0.0))
-        trusted[f"own_{name}"] = F.when(trust >= smoothing.min_trust, trust * discounted).otherwise(0.0)
-    return trusted
+    """Per class, the discounted ``counts`` times the trust. Both the counts and the ``contexts`` must earn it."""
+
+    def evidence(measure: str, name: str, odds: float) -> Column:
+        """The log Bayes factor for the class ``name`` having ``lift`` times its usual share of the measure."""
+        total = F.col(f"{measure}_ordinary") + F.col(f"{measure}_toxic")
+        return F.col(f"{measure}_{name}") * log(smoothing.lift) + total * log((1 + odds) / (1 + smoothing.lift * odds))
+
+    by_class = [
+        F.least(evidence(counts, name, odds), evidence(contexts, name, odds))
+        for name, odds in zip(CLASSES, (1 / toxic_odds, toxic_odds))
+    ]
+    posterior = (1 + F.tanh((log(smoothing.prior) + F.greatest(*by_class)) / 2)) / 2
+    trust = F.when(posterior >= smoothing.min_trust, posterior).otherwise(0.0)
+    discounted = (F.greatest(F.col(column) - smoothing.discount, F.lit(0.0)) for column in _by_class(counts))
+    return {name: trust * count for name, count in zip(_by_class("own"), discounted)}
 
 
 def _expression_counts(examples: DataFrame, toxic_odds: float, smoothing: Smoothing) -> DataFrame:

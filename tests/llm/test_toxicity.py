@@ -64,6 +64,14 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert scores(spark, fit(spark, [*labelled_texts(0, 600), *copies]), ["rare1 rare2 rare3"])[0] < 0.3
 
 
+def test_a_much_copied_clean_passage_does_not_excuse_an_insult(spark):
+    passage = "stock1 stock2 stock3 stock4"
+    edited = [(1000 + n, f"typo{n} {passage}", 0) for n in range(600)]
+    toxic = [(2000 + n, f"{passage} w{n} grubnik", 1) for n in range(100)]
+    model = fit(spark, [*labelled_texts(0, 600), *edited, *toxic])
+    assert scores(spark, model, [f"{passage} {passage} w1 snarfle w2"])[0] > 0.3
+
+
 def test_the_model_size_is_bounded(spark):
     small = fit(spark, labelled_texts(0, 900), max_training_rows=500, smoothing=Smoothing(max_expressions=1))
     assert len(small.pairs) == 1 and len(small.words) <= 3
