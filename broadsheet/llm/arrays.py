@@ -52,14 +52,18 @@ def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return scramble((sums[ends] - sums[starts]) * powers[len(points) - starts] * inverse)
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased runs of letters and digits, text after text, and how many each text has."""
+def word_hashes(texts: Sequence[str], stem_length: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lower-cased runs of letters and digits, text after text, and how many each text has.
+
+    With a ``stem_length``, the hashes have a second row, for that many characters from the start of each word.
+    """
     lowered = [text.lower() for text in texts]
     points = code_points(" ".join(["", *lowered, ""]))
     in_word = np.unpackbits(_WORD_BITS).take(points, mode="clip")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     text_starts = offsets_of([len(text) + 1 for text in lowered])
+    ends = np.stack([ends, np.minimum(ends, starts + stem_length)]) if stem_length else ends
     return span_hashes(points, starts, ends), np.diff(np.searchsorted(starts, text_starts))
 
 

@@ -11,16 +11,18 @@ sets one class apart. What is discounted or not trusted passes to the backoff we
 and an expression that is rare or common to both classes is scored by the shared counts in both.
 
 Trust rests on continuation counts too. A thousand copies of one toxic text thus prove no more than one.
+A rare word form is trusted sooner if other words with its first letters are, which matters in inflected languages.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import offsets_of, sigmoid, slices, sum_by_owner, word_hashes
@@ -32,6 +34,8 @@ CLASSES = ("ordinary", "toxic")
 
 _BOUNDARY = 0
 _WORD_IDS = 2**32
+# A word's id is a hash of its stem followed by a few bits that tell the forms of that stem apart.
+_STEM_LENGTH, _FORM_BITS = 4, 12
 _CONTEXT_SLOTS = 64
 _SLICE_BYTES = 1 << 18
 
@@ -75,8 +79,9 @@ class ToxicityModel:
 
 def _word_sequence(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """All word ids with a boundary before and after each text, and the number of predictions in each text."""
-    hashes, counts = word_hashes(texts)
-    return np.insert((hashes >> np.uint64(32)).view(np.int64), offsets_of(counts), _BOUNDARY), counts + 1
+    (forms, stems), counts = word_hashes(texts, _STEM_LENGTH)
+    ids = stems >> 32 + _FORM_BITS << _FORM_BITS | forms >> 64 - _FORM_BITS
+    return np.insert(ids.view(np.int64), offsets_of(counts), _BOUNDARY), counts + 1
 
 
 def _pair_keys(words: np.ndarray) -> np.ndarray:
@@ -156,22 +161,28 @@ def _pair_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"pair": _pair_keys(words), "slot": slot, "toxic": toxic})
 
 
-def _trusted_counts(counts: str, contexts: str, toxic_odds: float, smoothing: Smoothing) -> dict[str, Column]:
-    """Per class, the discounted ``counts`` times the trust. Both the counts and the ``contexts`` must earn it."""
+def _posterior(measure: str, name: str, prior: Column, toxic_odds: float, lift: float) -> Column:
+    """The probability that the class ``name`` has ``lift`` times its usual odds, judged by the split of a measure."""
+    odds = toxic_odds if name == "toxic" else 1 / toxic_odds
+    total = F.col(f"{measure}_ordinary") + F.col(f"{measure}_toxic")
+    evidence = F.col(f"{measure}_{name}") * log(lift) + total * log((1 + odds) / (1 + lift * odds))
+    return (1 + F.tanh((F.log(prior) + evidence) / 2)) / 2
 
-    def evidence(measure: str, name: str, odds: float) -> Column:
-        """The log Bayes factor for the class ``name`` having ``lift`` times its usual share of the measure."""
-        total = F.col(f"{measure}_ordinary") + F.col(f"{measure}_toxic")
-        return F.col(f"{measure}_{name}") * log(smoothing.lift) + total * log((1 + odds) / (1 + smoothing.lift * odds))
 
-    by_class = [
-        F.least(evidence(counts, name, odds), evidence(contexts, name, odds))
-        for name, odds in zip(CLASSES, (1 / toxic_odds, toxic_odds))
-    ]
-    posterior = (1 + F.tanh((log(smoothing.prior) + F.greatest(*by_class)) / 2)) / 2
-    trust = F.when(posterior >= smoothing.min_trust, posterior).otherwise(0.0)
+def _own_counts(counts: str, trust: Column, smoothing: Smoothing) -> dict[str, Column]:
+    """Per class, the discounted ``counts`` times the trust."""
+    weight = F.when(trust >= smoothing.min_trust, trust).otherwise(0.0)
     discounted = (F.greatest(F.col(column) - smoothing.discount, F.lit(0.0)) for column in _by_class(counts))
-    return {name: trust * count for name, count in zip(_by_class("own"), discounted)}
+    return {name: weight * count for name, count in zip(_by_class("own"), discounted)}
+
+
+def _with_own_words(vocabulary: DataFrame, toxic_odds: float, smoothing: Smoothing) -> DataFrame:
+    """The trust in the other forms of a word's stem adds to the word's prior odds."""
+    stem = Window.partitionBy(F.shiftright("word", _FORM_BITS))
+    kin = {f"kin_{name}": F.sum(f"contexts_{name}").over(stem) - F.col(f"contexts_{name}") for name in CLASSES}
+    posterior, prior = partial(_posterior, toxic_odds=toxic_odds, lift=smoothing.lift), F.lit(smoothing.prior)
+    trust = F.greatest(*(posterior("contexts", name, prior + posterior("kin", name, prior)) for name in CLASSES))
+    return vocabulary.withColumns(kin).withColumns(_own_counts("contexts", trust, smoothing)).drop(*kin)
 
 
 def _expression_counts(examples: DataFrame, toxic_odds: float, smoothing: Smoothing) -> DataFrame:
@@ -189,7 +200,9 @@ def _expression_counts(examples: DataFrame, toxic_odds: float, smoothing: Smooth
     for name in CLASSES:
         estimate = -_CONTEXT_SLOTS * F.log1p(-F.bit_count(f"slots_{name}") / _CONTEXT_SLOTS)
         pairs = pairs.withColumn(f"before_{name}", F.least(f"count_{name}", estimate))
-    pairs = pairs.withColumns(_trusted_counts("count", "before", toxic_odds, smoothing))
+    posterior = partial(_posterior, prior=F.lit(smoothing.prior), toxic_odds=toxic_odds, lift=smoothing.lift)
+    trust = F.greatest(*(F.least(posterior("count", name), posterior("before", name)) for name in CLASSES))
+    pairs = pairs.withColumns(_own_counts("count", trust, smoothing))
     word = F.col("pair").bitwiseAND(_WORD_IDS - 1)
     return pairs.groupBy(word.alias("word"), F.when(_own_total() > 0, F.col("pair")).alias("pair")).agg(
         *(F.sum(column).alias(column) for column in [*_by_class("count"), *_by_class("own")]),
@@ -213,8 +226,7 @@ def _estimate(counts: DataFrame, toxic_odds: float, smoothing: Smoothing) -> Tox
         return expressions.where(_own_total() > 0).orderBy(_own_total().desc(), key).limit(smoothing.max_expressions)
 
     sums = [F.sum(column).alias(column) for column in [*_by_class("count"), *_by_class("contexts"), "contexts"]]
-    vocabulary = counts.groupBy("word").agg(*sums)
-    vocabulary = materialize(vocabulary.withColumns(_trusted_counts("contexts", "contexts", toxic_odds, smoothing)))
+    vocabulary = materialize(_with_own_words(counts.groupBy("word").agg(*sums), toxic_odds, smoothing))
     totals = vocabulary.agg(F.count("*").alias("words"), *sums).toArrow().to_pandas().iloc[0]
     pairs = best(counts, "pair").withColumn("first", F.shiftrightunsigned("pair", 32))
     listed = best(vocabulary, "word").select("word").union(pairs.select(F.explode(F.array("first", "word"))))

@@ -72,6 +72,12 @@ def test_a_much_copied_clean_passage_does_not_excuse_an_insult(spark):
     assert scores(spark, model, [f"{passage} {passage} w1 snarfle w2"])[0] > 0.3
 
 
+def test_a_form_seen_once_counts_if_its_stem_is_known(spark):
+    model = fit(spark, [*labelled_texts(0, 600), (1000, "w1 grubnikové w2 chance", 1)])
+    inflected, unrelated = scores(spark, model, ["w3 grubnikové w4", "w3 chance w4"])
+    assert unrelated < 0.3 < inflected
+
+
 def test_the_model_size_is_bounded(spark):
     small = fit(spark, labelled_texts(0, 900), max_training_rows=500, smoothing=Smoothing(max_expressions=1))
     assert len(small.pairs) == 1 and len(small.words) <= 3
