@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,9 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="broadsheet-"))
+    own_folder = tempfile.mkdtemp(prefix="broadsheet-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -47,11 +51,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table, which cuts its lineage and gives it true size statistics."""
     spark = df.sparkSession
     path = path or scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
