@@ -247,11 +247,16 @@ class _Page(_Surroundings):
     def page(self) -> str:
         if self.in_table:
             return self.table()
+        if self.chance(0.08):
+            self.paragraph_tag = self.pick("p p div div br")
+            return self.article() if self.chance(0.5) else self.repeat(self.paragraph, 1, 3)
         advert, notice = (partial(self.insert, region) for region in ("advert", "notice"))
 
         def framed(inside: str) -> str:
             return self.region("frame", inside) if self.chance(0.35) else inside
 
+        if self.chance(0.08):
+            return self.some((0.7, self.menu), (0.3, self.header)) + self.article() + self.some((0.5, self.footer))
         middle = self.some((0.2, self.menu), (0.2, advert)) + self.article()
         middle += self.some((0.35, self.comments), (0.25, self.teasers), (0.2, advert), (0.15, self.form))
         columns = self.some((0.25, self.sidebar)) + framed(middle) + self.some((0.45, self.sidebar))

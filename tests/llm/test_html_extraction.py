@@ -31,6 +31,8 @@ LAYOUTS = {
     "<form><p>{x}<input></form><div>{w}</div>",
     "table": "<table><tr><td colspan=2><a>{w}</a> | <a>{w}</a><tr><td><a>{w}</a><br><a>{w}</a><td><h2>{H}</h2>{P}{P}"
     "<tr><td colspan=2><small>&copy; {w}</small></table>",
+    "fragment": "{P}",
+    "bare article": "<HTML><BODY><ARTICLE><P>{H}",
 }
 
 
