@@ -1,4 +1,8 @@
-"""Operators that turn raw documents, pages, chats and embeddings into training data for language models."""
+"""Operators that turn raw documents, pages, chats and embeddings into training data for language models.
+
+All of them read texts of any length to their end, and give an empty result for an empty table. Intermediate tables
+go to the cluster's shared folder, so that a lost executor costs only its running tasks.
+"""
 
 import sys
 

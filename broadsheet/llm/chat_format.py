@@ -71,7 +71,8 @@ def format_conversations(
     No task holds it whole, and yet the repair is the cheapest for the whole.
 
     Turns are ordered by number, nulls first, and ties by role and text. A row that is repeated counts once. A null
-    text is empty, a null or unknown role is guessed, and a null id is an id. Other columns are ignored.
+    text is empty, a null or unknown role is guessed, and a null id is an id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if part_turns < 2:
         raise ValueError("a part must hold at least two turns")

@@ -92,7 +92,7 @@ def embedding_components(
 
     Vectors that are null, zero or hold a null or non-finite value link with nothing. Shorter vectors are padded
     with zeros. Every row is returned and counts as a vector, whether its id is repeated or null. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")

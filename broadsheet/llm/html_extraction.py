@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html_column: st
 
     A page that is null, empty or without main text gives an empty text; broken markup is read as far as it goes.
     Repeated rows are each returned. Other columns pass through, except that the two results replace columns of
-    their names.
+    their names. An empty table stays empty.
     """
 
     def main_texts(batch: pa.Array) -> pa.Array:

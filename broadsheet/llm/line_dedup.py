@@ -26,7 +26,8 @@ def drop_common_lines(
 
     A null or empty text is one empty line and comes back empty, as does a text that loses every line. Rows with
     the same id, null included, count as one document, but each is cleaned and returned. Other columns pass
-    through, except that the two counts replace columns of their names.
+    through, except that the two counts replace columns of their names. Texts may be of any length, and an empty
+    table stays empty.
 
     Lines are counted by their hashes, so the texts are shuffled only once, to meet the positions that they lose.
     """

@@ -110,6 +110,7 @@ def plan_mix(
 
     A null source is a source, and a null id an id. Texts without words have size 0 and are never drawn. Rows that
     agree in id, source and text are one document. Other columns are ignored; an empty table gives an empty plan.
+    A document longer than a block goes whole to the shard of the block in which it begins.
     """
     spark = docs.sparkSession
     source = F.col(source_column).cast("string").alias("source")

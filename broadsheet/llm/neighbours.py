@@ -97,7 +97,7 @@ def nearest_neighbours(
 
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, and vectors that are null,
     zero or hold a null or non-finite value, take no part. Shorter vectors are padded with zeros. An id that is
-    repeated appears once, with its best score. Other columns are ignored.
+    repeated appears once, with its best score. Other columns are ignored, and an empty table gives no rows.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

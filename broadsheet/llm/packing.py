@@ -61,7 +61,8 @@ def pack_pieces(
     the thrifty one is tried too, and the fewer sequences win. Only the lengths reach the packing tasks.
 
     A ``length`` that is null or not from 1 to ``capacity`` fits nowhere: both results are null. Repeated rows are
-    each placed. Other columns pass through, except that the two results replace columns of their names.
+    each placed. Other columns pass through, except that the two results replace columns of their names. Equal
+    lengths are taken in the order of their keys' hashes, so reruns agree. An empty table stays empty.
     """
     key = F.xxhash64(*key_columns).alias("key")
     serial = F.monotonically_increasing_id().alias("serial")

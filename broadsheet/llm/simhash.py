@@ -83,7 +83,8 @@ def simhash_components(
 
     Null and blank texts have the fingerprint 0 and form a group like any other. Every row is returned and judged
     by its own text, whether its id is repeated or null; a group without any id has a null ``component_id``.
-    Other columns are ignored.
+    Long texts are hashed to their end, and a tied vote clears its bit. Other columns are ignored, and an empty table
+    gives no rows.
     """
     fingerprint = simhash(text_column, shingle_words)
     prints = materialize(docs.select(F.col(id_column).alias("id"), fingerprint.alias("vertex")))

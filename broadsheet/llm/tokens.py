@@ -67,7 +67,7 @@ def token_pieces(
     but each executor process then tokenizes a word once and not at every occurrence.
 
     A null or empty text gives one piece that holds ``end_id``. Every row is tokenized, whether its id is
-    repeated or null. Other columns are ignored.
+    repeated or null, and however long it is. Other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()

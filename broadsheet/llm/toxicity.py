@@ -111,7 +111,8 @@ def score_toxicity(
     """Add to every row a ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
     Only the text is read, and nothing is shuffled. A null text scores as an empty one, and equal texts score
-    alike. Other columns pass through, except that the two results replace columns of their names.
+    alike. Other columns pass through, except that the two results replace columns of their names. A long text is
+    scored to its end, and an empty table stays empty.
     """
     logit = model.slope * log_likelihood_ratio(text_column, model) + model.intercept
     scored = docs.withColumn("score", (1 + F.tanh(logit / 2)) / 2)

@@ -126,7 +126,8 @@ def judge_urls(
     above ``threshold`` blocks. Nothing is shuffled.
 
     A null or schemeless URL has an empty host and path, and is judged by the model. Repeated rows are each
-    returned. Other columns pass through, except that the five results replace columns of their names.
+    returned. Other columns pass through, except that the five results replace columns of their names. A long URL is
+    read to its end, and an empty table stays empty.
     """
     host, path = host_and_path(url_column)
     parsed = pages.withColumns({"host": host, "path": path})
