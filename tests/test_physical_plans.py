@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from broadsheet.operators import traversal
 from broadsheet.operators.corpus import filter_period
 from broadsheet.operators.messages import busy_articles, valid_articles
 from broadsheet.plans import corpus, crawl, flights, graph_reads, ratings, weather, words
 from broadsheet.sources.article_store import ArticleStore
 from broadsheet.sources.tables import load_table
+from broadsheet.workspace import materialize
 from tests.support import sample_tables, write_tables
 
 
@@ -72,19 +74,49 @@ def test_one_year_of_the_store_prunes_folders(spark, plan_of, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*pub_year#\d+ = 2022", plan_of(store.read(2022)))
 
 
-@pytest.mark.parametrize(
-    "query", [graph_reads.actor_movie_counts, graph_reads.movie_scorecard, graph_reads.average_actor_earnings]
-)
-def test_joins_on_a_hub_are_split(spark, plan_of, configure, tmp_path, query):
+@pytest.fixture
+def hub_edges(spark, configure):
+    """Acting edges that all start at node 1, under settings that make so few rows count as skewed."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
-    tables = write_tables(tmp_path, graph_nodes=[(1, ["Person", "Movie"])], ratings=[(1, 1, 1, 5)])
-    edges = spark.range(20_000, numPartitions=4).selectExpr(
+    return spark.range(20_000, numPartitions=4).selectExpr(
         "id AS edge_id", "1L AS src", "id AS dst", "'ACTED_IN' AS edge_type", "id AS earnings"
     )
-    edges.write.parquet(f"{tables}/graph_edges.parquet")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        graph_reads.actor_movie_counts,
+        graph_reads.movie_scorecard,
+        graph_reads.average_actor_earnings,
+        graph_reads.shared_movies,
+    ],
+)
+def test_joins_on_a_hub_are_split(spark, plan_of, hub_edges, tmp_path, query):
+    nodes = [(1, ["Person", "Movie"], "Orvik Talmesku"), (2, ["Person"], "Sella-Mir Vorquen")]
+    tables = write_tables(tmp_path, graph_nodes=nodes, ratings=[(1, 1, 1, 5)])
+    hub_edges.write.parquet(f"{tables}/graph_edges.parquet")
     result = query(spark, tables)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda links, vertices: traversal._follow(vertices, links),
+        lambda links, vertices: traversal._choose_leaders(links, seed=0),
+        lambda links, vertices: traversal._contract(links, vertices.selectExpr("id", "id % 7")),
+    ],
+    ids=["following links", "choosing leaders", "contracting"],
+)
+def test_traversal_steps_split_a_hub(spark, plan_of, hub_edges, as_if_large, configure, step):
+    # A partition is split between the tasks that wrote it, so stored tables must have several files.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    result = step(materialize(hub_edges.select("src", "dst")), spark.range(500))
+    result.collect()
+    assert "skew=true" in plan_of(result)
