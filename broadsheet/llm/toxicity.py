@@ -37,6 +37,8 @@ _WORD_IDS = 2**32
 # A word's id is a hash of its stem followed by a few bits that tell the forms of that stem apart.
 _STEM_LENGTH, _FORM_BITS = 4, 12
 _CONTEXT_SLOTS = 64
+# Where a handful of examples earn no word any trust, about this many words are assumed to be telling all the same.
+_FEWEST_TELLING_WORDS = 3
 _SLICE_BYTES = 1 << 18
 
 
@@ -227,7 +229,11 @@ def _estimate(counts: DataFrame, toxic_odds: float, smoothing: Smoothing) -> Tox
         return expressions.where(_own_total() > 0).orderBy(_own_total().desc(), key).limit(smoothing.max_expressions)
 
     sums = [F.sum(column).alias(column) for column in [*_by_class("count"), *_by_class("contexts"), "contexts"]]
-    vocabulary = materialize(_with_own_words(counts.groupBy("word").agg(*sums), toxic_odds, smoothing))
+    by_word = counts.groupBy("word").agg(*sums)
+    vocabulary = materialize(_with_own_words(by_word, toxic_odds, smoothing))
+    if vocabulary.where(_own_total() > 0).isEmpty():
+        hopeful = replace(smoothing, prior=_FEWEST_TELLING_WORDS / vocabulary.count())
+        vocabulary = materialize(_with_own_words(by_word, toxic_odds, hopeful))
     totals = vocabulary.agg(F.count("*").alias("words"), *sums).toArrow().to_pandas().iloc[0]
     pairs = best(counts, "pair").withColumn("first", F.shiftrightunsigned("pair", 32))
     listed = best(vocabulary, "word").select("word").union(pairs.select(F.explode(F.array("first", "word"))))

@@ -78,6 +78,13 @@ def test_a_form_seen_once_counts_if_its_stem_is_known(spark):
     assert unrelated < 0.3 < inflected
 
 
+def test_a_handful_of_examples_is_enough_for_a_small_vocabulary(spark):
+    examples = [("you grubnik", 1), ("what a grubnik", 1), ("you are kind", 0), ("what a day", 0)]
+    model = fit(spark, [(number, *example) for number, example in enumerate(examples * 3)])
+    toxic, clean = scores(spark, model, ["that grubnik", "kind day"])
+    assert clean < 0.3 < toxic
+
+
 def test_the_model_size_is_bounded(spark):
     small = fit(spark, labelled_texts(0, 900), max_training_rows=500, smoothing=Smoothing(max_expressions=1))
     assert len(small.pairs) == 1 and len(small.words) <= 3
