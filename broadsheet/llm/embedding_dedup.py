@@ -46,6 +46,10 @@ class StableTables:
     shifts: np.ndarray
     cell: float
 
+    @property
+    def width(self) -> int:
+        return self.directions.shape[1]
+
     @classmethod
     def design(cls, width: int, rows: int, threshold: float, miss_rate: float, seed: int) -> "StableTables":
         """Enough projections to part ``rows`` unrelated vectors into small buckets, and enough tables to miss a
@@ -55,16 +59,16 @@ class StableTables:
         projections = max(2, ceil(log(_BUCKET_ROWS / max(rows, 1)) / log(far)))
         tables = ceil(log(miss_rate) / log(1 - near**projections))
         random = np.random.default_rng(seed)
-        directions = _on_grid(random.standard_normal((width, tables, projections)))
-        return cls(directions, random.uniform(0, cell, (tables, projections)), cell)
+        directions = _on_grid(random.standard_normal((projections, width, tables)))
+        return cls(directions, random.uniform(0, cell, (projections, tables)), cell)
 
     def codes(self, matrix: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
-        projected = np.tensordot(_on_grid(matrix / norms(matrix)[:, None]), self.directions, 1)
-        cells = np.floor((projected + self.shifts) / self.cell).astype(np.int64).view(np.uint64)
-        codes = np.ones(cells.shape[:2], np.uint64)
-        for projection in range(cells.shape[2]):
-            codes = scramble(codes) + cells[:, :, projection]
+        units = _on_grid(matrix / norms(matrix)[:, None])
+        codes = np.ones((len(matrix), self.shifts.shape[1]), np.uint64)
+        for directions, shifts in zip(self.directions, self.shifts):
+            cells = np.floor((units @ directions + shifts) / self.cell)
+            codes = scramble(codes) + cells.astype(np.int64).view(np.uint64)
         return codes.view(np.int64)
 
 
@@ -142,7 +146,7 @@ def _find_links(
     half_angle = sqrt((1 + threshold) / 2) + _ROUNDING_SLACK
 
     def locate(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors, len(tables.directions))
+        matrix = as_matrix(vectors, tables.width)
         codes = tables.codes(matrix)
         closeness = np.column_stack([np.full(len(matrix), half_angle), cosines(matrix, spots)])
         code_lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
@@ -165,7 +169,7 @@ def _find_links(
 def _check_tile(left: pa.Table, right: pa.Table, tables: StableTables, threshold: float) -> Iterator[pa.RecordBatch]:
     """Find the tile's links outside cliques. A pair counts only in the first table in which it collides."""
     both, shift = (left, 0) if left is right else (pa.concat_tables([left, right]), len(left))
-    matrix = as_matrix(both["vector"], len(tables.directions))
+    matrix = as_matrix(both["vector"], tables.width)
     pairs = np.argwhere(cosines(matrix[: len(left)], matrix[shift:]) >= threshold) + [0, shift]
     cliques = both["clique"].to_numpy()[pairs]
     pairs = pairs[(pairs[:, 0] < pairs[:, 1]) & ((cliques[:, 0] != cliques[:, 1]) | (cliques[:, 0] == NO_CLIQUE))]

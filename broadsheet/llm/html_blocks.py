@@ -17,6 +17,9 @@ PATH_FEATURES = 2**14
 WORD_FEATURES = 2**12
 SHAPE_FEATURES = 15
 
+# A path with this many features hands no further ones down, so that endless nesting costs only linear memory.
+_RICH_PATH = 256
+
 # Elements that continue a block, elements whose text no reader sees, and elements that frame every page.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
@@ -130,7 +133,7 @@ class _Splitter:
             names = [f".{word.lower()[:size]}" for word in _NAME_WORD.findall(naming) for size in (4, 7)]
             hidden = tag in _UNSEEN or "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
             own = _hashed([f">{tag}", f"{parent.tag}>{tag}", *(f">{name}" for name in names)])
-            inherited = parent.inherited | _hashed([tag, *names])
+            inherited = parent.inherited | _hashed([tag, *names] if len(parent.inherited) < _RICH_PATH else [])
             self.paths[key] = _Path(len(self.paths), tag, inherited, own, parent.unseen or bool(hidden))
         return self.paths[key]
 
