@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import strict_id
 
-_NAME_FIELDS = "id string, name string"
-_NAME_DIALECT = {"sep": " ", "escape": '"'}
+_NAME_LINE = r'(?s)\A[^ ]* (?:"(.*)"(?: |\z)|([^ ]*))'
 
 
 def adjacency_degree(lines: DataFrame) -> DataFrame:
@@ -33,12 +32,12 @@ def adjacency_links(lines: DataFrame) -> DataFrame:
 
 
 def parse_names(lines: DataFrame) -> DataFrame:
-    """``name_line_id, hero_id, hero_name`` from numbered lines. An unquoted name ends at the next space."""
-    fields = lines.select("line_id", F.inline(F.array(F.from_csv("line", _NAME_FIELDS, _NAME_DIALECT))))
-    names = fields.select(
+    """``name_line_id, hero_id, hero_name`` from numbered lines. A name not enclosed in quotes ends at a space."""
+    quoted, bare = (F.regexp_extract("line", _NAME_LINE, group) for group in (1, 2))
+    names = lines.select(
         F.col("line_id").alias("name_line_id"),
-        strict_id(F.col("id")).alias("hero_id"),
-        F.col("name").alias("hero_name"),
+        strict_id(F.substring_index("line", " ", 1)).alias("hero_id"),
+        F.nullif(F.concat(quoted, bare), F.lit("")).alias("hero_name"),
     )
     return names.where(F.col("hero_id").isNotNull())
 

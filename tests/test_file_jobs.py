@@ -82,3 +82,8 @@ def test_hero_jobs(spark, tmp_path):
     assert rows(heroes.best_connected(spark, *paths)) == [(1, "FIRST", 3)]
     obscure = [(listing, *name, 1) for listing in ("one", "fewest") for name in [(1, 2, "B, THE"), (4, 2, None)]]
     assert_same_rows(heroes.least_connected(spark, *paths), obscure)
+
+
+def test_a_name_with_an_unclosed_quote_ends_at_the_next_space(spark, tmp_path):
+    folder = write_files(tmp_path, {"network": "1 2\n", "names": '1 "ABC DEF\n'})
+    assert rows(heroes.best_connected(spark, f"{folder}/network", f"{folder}/names")) == [(1, '"ABC', 1)]
