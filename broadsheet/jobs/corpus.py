@@ -10,12 +10,12 @@ from broadsheet.operators import reports
 from broadsheet.operators.corpus import BUSY_COMMENTS, LONG_WORD_LENGTH, PUBLISHED, publication_year
 from broadsheet.operators.ranking import DEFAULT_SEED
 from broadsheet.operators.words import top_words
-from broadsheet.schemas import ARTICLE_FIELDS, TABLES
+from broadsheet.schemas import ARTICLE_FIELDS
 from broadsheet.sources.article_store import ArticleStore
-from broadsheet.sources.articles import read_articles
+from broadsheet.sources.articles import article_schema, read_articles
 from broadsheet.sources.json_audit import audit_json_files
 from broadsheet.sources.json_files import read_collection, to_json_messages
-from broadsheet.sources.text_files import with_ids, write_text_parts
+from broadsheet.sources.text_files import write_text_parts
 from broadsheet.workspace import materialize
 
 
@@ -43,8 +43,9 @@ def report_collection(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Report on the JSON Lines export of a document collection."""
-    articles = read_collection(spark, export, TABLES["articles"]).drop("content", "original_created_date")
-    return reports.collection_report(with_ids(articles, "article_id"), path_year, busy_threshold, seed)
+    schema = article_schema(["article_id", "title", "category", "img_count", PUBLISHED, "discussion_count"])
+    articles = read_collection(spark, export, schema, "article_id")
+    return reports.collection_report(articles, path_year, busy_threshold, seed)
 
 
 def top_article_words(spark: SparkSession, articles: str, k: int = 20, min_length: int = LONG_WORD_LENGTH) -> DataFrame:

@@ -15,6 +15,11 @@ from broadsheet.sources.text_files import with_ids
 _COLUMNS = {"article_id": "bigint"} | ARTICLE_FIELDS
 
 
+def article_schema(columns: Sequence[str]) -> str:
+    """The declared types of some of an article's columns."""
+    return ", ".join(f"{name} {_COLUMNS[name]}" for name in columns)
+
+
 def read_articles(spark: SparkSession, path: str, columns: Sequence[str] = tuple(_COLUMNS)) -> DataFrame:
     """The ``columns`` of all articles in a crawled corpus, a store by year, a Parquet table or JSON files.
 
@@ -32,6 +37,5 @@ def read_articles(spark: SparkSession, path: str, columns: Sequence[str] = tuple
         if needs_ids and ("article_id" not in articles.columns or not articles.where("article_id IS NULL").isEmpty()):
             articles = with_ids(articles, "article_id")
     else:
-        schema = ", ".join(f"{name} {_COLUMNS[name]}" for name in columns)
-        articles = read_json_records(spark, path, schema, "article_id" if needs_ids else None)
+        articles = read_json_records(spark, path, article_schema(columns), "article_id" if needs_ids else None)
     return articles.select(*columns)

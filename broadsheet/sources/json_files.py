@@ -15,6 +15,7 @@ from broadsheet.functions.json_text import JSON_SPACE, compact_json
 from broadsheet.operators.sequence import MARKS, fill_ids
 from broadsheet.sources.formats import JSON_LINES, FileFormat
 from broadsheet.sources.json_segments import FILE_START, json_segments
+from broadsheet.sources.text_files import with_ids
 
 RECORDS_PER_FILE = 3600
 
@@ -45,10 +46,12 @@ def _is_in_place() -> Column:
 
 
 def read_collection(
-    spark: SparkSession, path: str, schema: str, file_format: FileFormat = JSON_LINES
+    spark: SparkSession, path: str, schema: str, id_column: str, file_format: FileFormat = JSON_LINES
 ) -> DataFrame:
-    """Read the export of a document collection. Fields outside ``schema`` are ignored."""
-    return file_format.read(spark, path, schema)
+    """Read the export of a document collection, and give every document an id. Other fields are ignored."""
+    if file_format == JSON_LINES:
+        return read_json_records(spark, path, schema, id_column)
+    return with_ids(file_format.read(spark, path, schema), id_column)
 
 
 def write_json_batches(df: DataFrame, path: str, batch_size: int = RECORDS_PER_FILE) -> None:
