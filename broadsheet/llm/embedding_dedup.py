@@ -148,9 +148,10 @@ def _find_links(
     def locate(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors, tables.width)
         codes = tables.codes(matrix)
-        closeness = np.column_stack([np.full(len(matrix), half_angle), cosines(matrix, spots)])
+        # The first spot in reach wins, so that a small spot at the edge of a large one does not split it.
+        in_reach = np.column_stack([np.zeros(len(matrix), bool), cosines(matrix, spots) >= half_angle])
         code_lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
-        return pa.StructArray.from_arrays([code_lists, closeness.argmax(axis=1) + NO_CLIQUE], ["codes", "clique"])
+        return pa.StructArray.from_arrays([code_lists, in_reach.argmax(axis=1) + NO_CLIQUE], ["codes", "clique"])
 
     place = F.arrow_udf(locate, "codes array<long>, clique long")("vector")
     located = distinct.select(F.col("vertex").alias("id"), "group", "vector", "copies", place.codes, place.clique)
