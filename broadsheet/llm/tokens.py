@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from broadsheet.llm.arrays import offsets_of, slices
 from broadsheet.llm.columns import readable
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _TEXTS_AT_ONCE = 256
 _REMEMBERED_BYTES = 80 << 20
 _KNOWN_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.uint32())})
@@ -86,6 +86,7 @@ def token_pieces(
             else:
                 encoded = _encode_texts(local.tokenizer, batch["text"])
             yield _cut(batch["id"], encoded, max_length, end_id)
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
