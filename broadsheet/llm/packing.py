@@ -66,7 +66,7 @@ def pack_pieces(
     """
     key = F.xxhash64(*key_columns).alias("key")
     serial = F.monotonically_increasing_id().alias("serial")
-    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", key, serial))
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", key, serial), compression="zstd")
     items = stored.drop("row").where(F.col("length").between(1, capacity))
     groups = max(1, ceil(items.count() / group_pieces))
 
