@@ -27,7 +27,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Iterable[float]]
 MAX_SOURCES = 1_000_000
 
 _MIN_SHARDS = 16
-_SHARD_BLOCKS = 4096
+_SHARD_BLOCKS = 512
 # NumPy's hypergeometric sampler takes fewer than a billion items.
 _MAX_BLOCKS = 900_000_000
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
