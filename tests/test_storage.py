@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from broadsheet import workspace
 from broadsheet.filesystem import drafted
+from broadsheet.operators.keyed import latest_per_key
 from broadsheet.sources import versions
+from broadsheet.sources.formats import CSV
 from broadsheet.sources.versions import AppendTable, KeyedTable
 from tests.support import assert_same_rows, frame, rows
 
@@ -69,3 +71,13 @@ def test_a_lookup_reads_only_the_parts_that_it_hits(spark, tmp_path):
     next(tmp_path.glob("version=0/part=b/*.parquet")).write_text("damaged")
     table.merge(frame(spark, SCHEMA, [("a1", 10)]), 1, lambda both: both.groupBy("key").agg(F.expr("sum(value) value")))
     assert_same_rows(table.read(matching=frame(spark, "key string", [("a1",), ("a2",)])), [("a1", 11), ("a2", 2)])
+
+
+def test_parts_survive_empty_versions_and_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "SNAPSHOT_INTERVAL", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], CSV, F.upper("key")), {}
+    for version, keys in enumerate(["", "ab", "b", "", "c"]):
+        changes = dict.fromkeys(keys, version)
+        table.merge(frame(spark, SCHEMA, changes.items()), version, lambda both: latest_per_key(both, ["key"], "value"))
+        expected |= changes
+        assert_same_rows(table.read(), expected.items())
