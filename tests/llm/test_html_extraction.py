@@ -7,11 +7,11 @@ import re
 import numpy as np
 import pytest
 
+from broadsheet.llm import queries
 from broadsheet.llm.block_labeller import BlockLabeller
 from broadsheet.llm.html_blocks import split_pages
 from broadsheet.llm.html_extraction import extract_main_text, fit_block_labeller, self_labelled_pages
 from broadsheet.llm.html_layouts import random_page
-from broadsheet.llm.queries import corpus_table
 from tests.support import frame, read_records, rows, sample_tables
 
 # H is a heading of the article, T one of its paragraphs and P several; w is a few other words and x other prose.
@@ -38,7 +38,7 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def labeller(session):
-    return fit_block_labeller(self_labelled_pages(corpus_table("pages", session, sample_tables())))
+    return fit_block_labeller(self_labelled_pages(queries.corpus_table("pages", session, sample_tables())))
 
 
 def article_by_pattern(page):
@@ -99,9 +99,11 @@ def test_a_block_is_judged_by_both_sides_of_its_page_and_by_no_other_page():
     assert together[:3] == pytest.approx(untrained.logits(split_pages(pages[:1])), abs=1e-5)
 
 
-def test_the_sample_pages_give_their_articles(spark, labeller):
-    extracted = rows(extract_main_text(corpus_table("pages", spark, sample_tables("sf0.1")), labeller), "html", "text")
-    assert np.mean([text == article_by_pattern(page) for page, text in extracted]) >= 0.995
+def test_the_query_gives_the_articles_of_the_sample_pages(spark, labeller, monkeypatch):
+    monkeypatch.setattr(queries, "fit_block_labeller", lambda _: labeller)
+    found = {page_id: rest for page_id, *rest in rows(queries.main_text(spark, sample_tables("sf0.1")))}
+    pages = [(page, article_by_pattern(page["html"])) for page in read_records(sample_tables("sf0.1"), "pages")]
+    assert np.mean([found[page["page_id"]] == [page["url"], text, len(text)] for page, text in pages]) >= 0.995
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
