@@ -22,7 +22,7 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import offsets_of, sigmoid, slices, sum_by_owner, word_hashes
@@ -180,12 +180,18 @@ def _own_counts(counts: str, trust: Column, smoothing: Smoothing) -> dict[str, C
 
 
 def _with_own_words(vocabulary: DataFrame, toxic_odds: float, smoothing: Smoothing) -> DataFrame:
-    """The trust in the other forms of a word's stem adds to the word's prior odds."""
-    stem = Window.partitionBy(F.shiftright("word", _FORM_BITS))
-    kin = {f"kin_{name}": F.sum(f"contexts_{name}").over(stem) - F.col(f"contexts_{name}") for name in CLASSES}
+    """The trust in the other forms of a word's stem adds to the word's prior odds.
+
+    The telling stems are broadcast; their ids have 20 bits, which bounds their number.
+    """
     posterior, prior = partial(_posterior, toxic_odds=toxic_odds, lift=smoothing.lift), F.lit(smoothing.prior)
+    words = vocabulary.withColumn("stem", F.shiftright("word", _FORM_BITS))
+    stems = words.groupBy("stem").agg(*(F.sum(f"contexts_{name}").alias(f"kin_{name}") for name in CLASSES))
+    telling = stems.where(F.greatest(*(posterior("kin", name, prior) for name in CLASSES)) >= smoothing.min_trust)
+    kin = {f"kin_{name}": F.expr(f"coalesce(kin_{name} - contexts_{name}, 0)") for name in CLASSES}
     trust = F.greatest(*(posterior("contexts", name, prior + posterior("kin", name, prior)) for name in CLASSES))
-    return vocabulary.withColumns(kin).withColumns(_own_counts("contexts", trust, smoothing)).drop(*kin)
+    related = words.join(F.broadcast(telling), "stem", "left").withColumns(kin)
+    return related.withColumns(_own_counts("contexts", trust, smoothing)).drop("stem", *kin)
 
 
 def _expression_counts(examples: DataFrame, toxic_odds: float, smoothing: Smoothing) -> DataFrame:
