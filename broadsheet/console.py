@@ -1,23 +1,40 @@
 """Print results and stream batches: every row and every value whole, unless the caller sets a limit."""
 
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CODEC = "zstd"
+
 
 def print_rows(df: DataFrame, limit: int = 0) -> None:
     """Print the column names and then one line per row, in order; with a ``limit``, only that many.
 
-    Rows are fetched one partition at a time, so a result need not fit into memory.
+    The text is fetched compressed, one partition at a time, so a result need not fit into memory.
     """
+    print("", *df.columns, "", sep="|")
+    for size, packed in text_blocks(df.limit(limit) if limit else df).toLocalIterator():
+        sys.stdout.write(pa.decompress(packed, size, _CODEC, asbytes=True).decode(errors="replace"))
+    sys.stdout.flush()
+
+
+def text_blocks(df: DataFrame) -> DataFrame:
+    """The rows' lines in order, in blocks that the executors compress: the text's ``size`` and its ``packed`` bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = b"".join(batch["line"].to_numpy(zero_copy_only=False))
+            yield pa.record_batch({"size": [len(text)], "packed": [pa.compress(text, _CODEC, asbytes=True)]})
+
     cells = [F.coalesce(df[index].cast("string"), F.lit("NULL")) for index in range(len(df.columns))]
     line = F.concat_ws("|", F.lit(""), *cells, F.lit(""))
     for line_break, escaped in {"\n": r"\n", "\r": r"\r"}.items():
         line = F.replace(line, F.lit(line_break), F.lit(escaped))
-    print("", *df.columns, "", sep="|")
-    sys.stdout.writelines(f"{text}\n" for (text,) in (df.limit(limit) if limit else df).select(line).toLocalIterator())
-    sys.stdout.flush()
+    lines = df.select(F.concat(line, F.lit("\n")).cast("binary").alias("line"))
+    return lines.mapInArrow(pack, "size bigint, packed binary")
 
 
 def print_batch(batch: DataFrame, batch_id: int, limit: int = 0) -> None:
