@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.cosines import leading_cosines
 from broadsheet.operators.ranking import top_k, top_k_per_group
-from broadsheet.session import shuffle_partitions
 from broadsheet.workspace import materialize
 
 TOP_SCORE = 5
-RATINGS_PER_BLOCK = 256
+RATINGS_PER_BLOCK = 6_000_000
 
 
 def rating_totals(ratings: DataFrame, keys: list[str], score: int = TOP_SCORE) -> DataFrame:
@@ -58,43 +58,12 @@ def similar_items(
     """Each movie's ``k`` most similar movies with ``min_raters`` in common, by the cosine of their rating vectors.
 
     Of a user's ratings of one movie, that with the greatest ``line_no`` counts. Similarities that agree to nine
-    decimals tie, and the smaller id wins.
+    decimals tie, and the smaller id wins. Movies are compared in blocks of up to about ``block_size`` ratings, which
+    bounds a task's memory and never changes the result.
     """
     latest = materialize(ratings.groupBy("user_id", "movie_id").agg(F.max_by("rating", "line_no").alias("rating")))
     totals = latest.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(rating * rating)) AS norm"))
-    norms = materialize(totals.where(F.col("raters") >= min_raters).drop("raters"))
-    products = _rating_products(latest.join(norms, "movie_id", "left_semi"), block_size)
-    cosines = (
-        products.where(F.col("common_raters") >= min_raters)
-        .join(norms.toDF("low", "low_norm"), "low")
-        .join(norms.toDF("high", "high_norm"), "high")
-        .selectExpr(
-            "stack(2, low, high, high, low) AS (movie_id, similar_movie_id)",
-            "common_raters",
-            "product / (low_norm * high_norm) AS similarity",
-        )
-    )
+    norms = totals.where((F.col("raters") >= min_raters) & (F.col("norm") > 0)).drop("raters")
+    cosines = leading_cosines(latest, norms, k, min_raters, block_size)
     ranked = top_k_per_group(cosines, ["movie_id"], k, [F.round("similarity", 9).desc(), "similar_movie_id"])
     return ranked.select("movie_id", "similar_movie_id", "place", "common_raters", "similarity")
-
-
-def _rating_products(ratings: DataFrame, block_size: int) -> DataFrame:
-    """The sparse product of the rating matrix with itself, for movies ``low < high``.
-
-    A user's ratings are cut into blocks, and each two blocks are multiplied by whichever task they fall to.
-    """
-    sizes = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    block = F.pmod(F.xxhash64("movie_id"), F.coalesce("blocks", F.lit(1))).alias("block")
-    placed = ratings.join(materialize(sizes.where("blocks > 1")), "user_id", "left")
-    blocks = materialize(placed.groupBy("user_id", block).agg(F.expr("collect_list((movie_id, rating)) AS rated")))
-    later = blocks.selectExpr("user_id", "block AS own", "rated AS own_rated", "explode(sequence(0, block)) AS block")
-    terms = (
-        later.join(blocks, ["user_id", "block"])
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "own", "block")
-        .selectExpr("own = block AS same", "rated", "inline(own_rated) AS (one, one_rating)")
-        .selectExpr("same", "one", "one_rating", "inline(rated) AS (other, other_rating)")
-        .where("NOT same OR one < other")
-    )
-    return terms.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).agg(
-        F.count("*").alias("common_raters"), F.expr("sum(one_rating * other_rating) AS product")
-    )
