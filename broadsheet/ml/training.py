@@ -1,5 +1,7 @@
 """Training input for MLlib's iterative estimators."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,21 @@ from broadsheet.ml.features import Encoder
 from broadsheet.session import partitions_for
 from broadsheet.workspace import checkpointed
 
+# Common numbers of cores divide this step, so few of them idle at the end of a pass.
+_PARTITION_STEP = 24
+_FULL_PARTITION_ROWS = 500_000
+
 
 def training_partitions(rows: DataFrame) -> int:
-    """Few rows get few partitions, because estimators start a job for every iteration."""
+    """Keep partitions few, because estimators start a task for each of them in every one of hundreds of passes.
+
+    Beyond the first two dozen, more are added only when those are full.
+    """
     size = rows.count()
     if not size:
         raise ValueError("there are no usable rows to train on")
-    return partitions_for(rows.sparkSession, size)
+    steps = ceil(size / (_PARTITION_STEP * _FULL_PARTITION_ROWS))
+    return min(partitions_for(rows.sparkSession, size), steps * _PARTITION_STEP)
 
 
 def training_set(rows: DataFrame, encoder: Encoder, row_id: str, label: str) -> DataFrame:

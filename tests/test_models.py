@@ -11,6 +11,7 @@ from broadsheet.jobs.watch import watch_flights
 from broadsheet.ml import classification, features
 from broadsheet.ml.features import Features
 from broadsheet.ml.ratings import BiasModel
+from broadsheet.ml.training import training_partitions
 from broadsheet.plans.flights import flight_delay_boosted_trees, flight_train_test_split, stream_flight_scoring
 from broadsheet.plans.ratings import rating_prediction
 from broadsheet.sources.formats import CSV
@@ -113,6 +114,12 @@ def test_boosted_trees_take_as_many_categories_as_rows(spark, tmp_path):
     assert sorted(rows(predicted, "flight_id")) == [(n,) for n in range(30)]
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(100, 1), (70_000, 3), (7_000_000, 24), (42_000_000, 96)])
+def test_training_partitions_fill_up_before_more_are_added(spark, configure, size, partitions):
+    configure("spark.sql.shuffle.partitions", 200)
+    assert training_partitions(spark.range(size)) == partitions
+
+
 def test_biases_beat_movie_means_on_the_first_fold(spark, tables):
     ratings = sorted(read_records(tables, "ratings"), key=lambda row: row["line_no"])
     cut = math.ceil(len(ratings) / 5)
