@@ -47,7 +47,10 @@ def fit_logistic(training: DataFrame, features: Features, row_id: str | None = N
     """Unpenalized logistic regression with one-hot categories. It draws no sample, so it needs no ``row_id``."""
     partitions, encoder = training_partitions(training), fit_encoder(training, features)
     examples = encoder.transform(training).select("features", "label").coalesce(partitions)
-    return Classifier(encoder, LogisticRegression(family="binomial").fit(examples))
+    model = LogisticRegression(family="binomial").fit(examples)
+    # The training summary holds the session, which cannot be sent to executors once it has observed any metric.
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return Classifier(encoder, model)
 
 
 def fit_boosted_trees(

@@ -4,6 +4,7 @@ from functools import partial
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from broadsheet.jobs import models as jobs
@@ -101,6 +102,13 @@ def test_trees_take_over_where_no_line_separates_the_labels(spark):
     ]
 
 
+def test_a_logistic_model_predicts_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = frame(spark, "x int, label int", [(0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (1, 1)])
+    model = classification.fit_logistic(examples, Features(("x",)))
+    assert set(rows(classification.predict(model, examples.repartition(2)), "x", "prediction")) == {(0, 0), (1, 1)}
+
+
 def test_there_may_be_any_number_of_categories(spark):
     table = spark.range(120_000).select("id", F.lpad(F.col("id").cast("string"), 6, "0").alias("name"))
     vectors = features.feature_vectors(table, Features(("name",), ("name",))).where("id IN (7, 119999)")
